@@ -8,6 +8,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def score_bands_column(
+    base_num: int = 3,
+    base_den: int = 2,
+    k_lo: int = -18,
+    k_hi: int = 20,
+    top: float = 1e9,
+) -> Column:
+    """Array of score bands of a ratio, as ``struct(band, lo, hi, score)``.
+
+    Edges are 0 and (base_num/base_den)^k for k in [k_lo, k_hi]; ``hi`` is the
+    next edge, or ``top`` for the last band; the score is the midpoint, or
+    ``2 * lo`` in the last band. Each power is an exact integer power divided
+    once, which gives the correctly rounded edge. Built from expressions, so it
+    can be attached to any row without a join.
+    """
+    n_bands = k_hi - k_lo + 2
+
+    def edge(k: Column) -> Column:
+        num = F.pow(F.lit(float(base_num)), F.abs(k))
+        den = F.pow(F.lit(float(base_den)), F.abs(k))
+        return F.when(k >= 0, num / den).otherwise(den / num)
+
+    def band(b: Column) -> Column:
+        lo = F.when(b == 1, F.lit(0.0)).otherwise(edge(b + (k_lo - 2)))
+        hi = F.when(b == n_bands, F.lit(float(top))).otherwise(edge(b + (k_lo - 1)))
+        score = F.when(b == n_bands, F.lit(2.0) * lo).otherwise((lo + hi) / F.lit(2.0))
+        return F.struct(b.alias("band"), lo.alias("lo"), hi.alias("hi"), score.alias("score"))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(n_bands)), band)
+
+
 def score_band_table(
     spark: SparkSession,
     base_num: int = 3,
@@ -16,30 +47,9 @@ def score_band_table(
     k_hi: int = 20,
     top: float = 1e9,
 ) -> DataFrame:
-    """Bands of a ratio with edges 0 and (base_num/base_den)^k for k in [k_lo, k_hi].
-
-    Columns ``band`` (1.. in edge order), ``lo``, ``hi`` (the next edge, or
-    ``top``) and ``score`` (the midpoint, or ``2 * lo`` in the last band). Each
-    power is an exact integer power divided once, which gives the correctly
-    rounded edge.
-    """
-    ks = spark.range(k_lo, k_hi + 1).select(F.col("id").cast("int").alias("k"))
-    num = F.pow(F.lit(float(base_num)), F.abs(F.col("k")))
-    den = F.pow(F.lit(float(base_den)), F.abs(F.col("k")))
-    edge = F.when(F.col("k") >= 0, num / den).otherwise(den / num)
-    edges = ks.select((F.col("k") - k_lo + 2).alias("band"), edge.alias("lo")).unionByName(
-        spark.range(1).select(F.lit(1).cast("long").alias("band"), F.lit(0.0).alias("lo"))
-    )
-    w = Window.orderBy("band")
-    with_hi = edges.withColumn("hi", F.lead("lo", 1, top).over(w))
-    return with_hi.select(
-        F.col("band").cast("int").alias("band"),
-        "lo",
-        "hi",
-        F.when(F.col("hi") == F.lit(top), F.lit(2.0) * F.col("lo"))
-        .otherwise((F.col("lo") + F.col("hi")) / F.lit(2.0))
-        .alias("score"),
-    )
+    """The score bands as a table: ``band, lo, hi, score``."""
+    bands = score_bands_column(base_num, base_den, k_lo, k_hi, top)
+    return spark.range(1).select(F.explode(bands).alias("_b")).select("_b.*")
 
 
 def trailing_sums(

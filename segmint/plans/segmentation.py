@@ -26,8 +26,8 @@ from ..operators.joins import (
     priority_union,
     settings,
 )
-from ..operators.windows import score_band_table
-from ..sources.sinks import materialize, table_path
+from ..operators.windows import score_band_table, score_bands_column
+from ..sources.sinks import materialize, table_path, write_database
 from ..sources.tables import Warehouse, scan_period
 
 AMOUNT = "decimal(28,2)"
@@ -256,6 +256,16 @@ class Segmentation:
         c = self.cfg
         return score_band_table(self.wh.spark, c.band_base_num, c.band_base_den, c.band_k_lo, c.band_k_hi, c.band_top)
 
+    @cached_property
+    def score_bands(self) -> DataFrame:
+        """The bet-ratio score bands of every segment named in the rules."""
+        c = self.cfg
+        bands = score_bands_column(c.band_base_num, c.band_base_den, c.band_k_lo, c.band_k_hi, c.band_top)
+        segs = self.wh.segment_rules.select("segment").where(F.col("segment").isNotNull()).distinct()
+        return segs.select("segment", F.explode(bands).alias("_b")).select(
+            F.col("segment").cast("int").alias("segment"), "_b.band", "_b.lo", "_b.hi", "_b.score"
+        )
+
     @cached_property
     def play_scores(self) -> DataFrame:
         """Play of each payer inside the payer's peak window; zeros for payers without play."""
@@ -496,6 +506,39 @@ def run_segment_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_segments(_seg(spark, base_dir), spark, base_dir)
 
 
+def run_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bet-ratio score bands of each segment."""
+    return _seg(spark, base_dir).score_bands
+
+
+PUBLISH_URL_KEY = "segmint.publish.url"
+
+
+def publish_segments(spark: SparkSession, segments: DataFrame, url: str, table: str = "PROMO_SEGMENT_USERS",
+                     batch_size: int = 1024) -> DataFrame:
+    """Replace the promotion's database table with the segment table and read it back."""
+    write_database(segments, url, table, batch_size)
+    return spark.read.format("jdbc").option("url", url).option("dbtable", table).load().select(
+        F.col("user_id").cast("long").alias("user_id"), F.col("segment").cast("int").alias("segment"),
+        F.col("decayed_amount").cast("double").alias("decayed_amount"),
+        F.col("target").cast("double").alias("target"),
+    )
+
+
+def run_publish_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write each user's segment and target to the promotion's database table.
+
+    The database is ``segmint.publish.url`` when set; otherwise an embedded
+    Derby database under the tables folder, which only this Spark process can
+    open (executors of other machines cannot reach it).
+    """
+    url = spark.conf.get(PUBLISH_URL_KEY, None)
+    if not url:
+        url = f"jdbc:derby:{table_path(spark, base_dir, 'promotion_db')};create=true"
+    segments = store_segments(_seg(spark, base_dir), spark, base_dir)
+    return publish_segments(spark, segments, url)
+
+
 def run_segment_size_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, multiplier spread and unassigned count of each final segment."""
     return _seg(spark, base_dir).segment_size_report
