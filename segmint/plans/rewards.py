@@ -105,10 +105,16 @@ def match_spin_band(spins: DataFrame, bands: DataFrame) -> DataFrame:
 
 
 def trigger_odds(odds: DataFrame, trigger: str) -> DataFrame:
-    """Tier odds of one trigger keyed by its segment."""
-    return settings(
-        odds.where(F.col("trigger") == trigger).select(F.col("segment_lo").alias("segment"), *TIERS)
+    """Tier odds of one trigger keyed by its segment.
+
+    A segment listed twice keeps one row (the smallest odds in column order), so
+    each event gets exactly one tier.
+    """
+    rows = odds.where((F.col("trigger") == trigger) & F.col("segment_lo").isNotNull())
+    one = rows.groupBy(F.col("segment_lo").alias("segment")).agg(
+        F.min(F.struct(*TIERS)).alias("_odds")
     )
+    return settings(one.select("segment", *[F.col(f"_odds.{t}").alias(t) for t in TIERS]))
 
 
 def assign_tier(df: DataFrame, odds: DataFrame, cfg: PromotionSettings, key: str = "event_id") -> DataFrame:

@@ -282,14 +282,13 @@ class Segmentation:
         totals = play_totals(attach_ratio_score(inside, self.wh.levels, self.bands, self.cfg))
         payers = self.peak_window.select("user_id", "decay")
         out = payers.join(totals, "user_id", "left")
-        played = F.col("bet_count").isNotNull()
         return out.select(
             "user_id",
             F.coalesce("bet_count", F.lit(0)).cast("long").alias("bet_count"),
             F.coalesce("wager", F.lit(0)).cast("long").alias("wager"),
-            F.when(played, F.col("ratio_sum")).otherwise(F.lit(0.0)).alias("ratio_sum"),
-            F.when(played, F.col("play_score")).otherwise(F.lit(0.0)).alias("play_score"),
-            (F.when(played, F.col("play_score")).otherwise(F.lit(0.0)) * F.col("decay")).alias("decayed_play_score"),
+            F.coalesce(F.col("ratio_sum"), F.lit(0.0)).alias("ratio_sum"),
+            F.coalesce(F.col("play_score"), F.lit(0.0)).alias("play_score"),
+            (F.coalesce(F.col("play_score"), F.lit(0.0)) * F.col("decay")).alias("decayed_play_score"),
             F.col("median_ratio"),
             F.coalesce("unmatched_bets", F.lit(0)).cast("long").alias("unmatched_bets"),
         )
