@@ -87,32 +87,36 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, value: str, o
 def global_row_number(
     df: DataFrame,
     order: Sequence[str],
-    partitions: int,
+    time_col: str,
+    bucket_seconds: int = 60,
     out: str = "row_number",
 ) -> DataFrame:
     """Number all rows 1..n in the total order of ``order`` without a single-task sort.
 
-    The rows are range partitioned on the full order (which must be unique), so
-    each partition holds one contiguous slice of the order and the slices are
-    balanced by sampling, even when many rows share the leading column. Each
-    partition is then numbered locally and shifted by the row count of the
-    partitions before it: the counts are one row per partition, so their prefix
-    sum is a tiny window. The result does not depend on how the input was
-    partitioned.
+    ``order`` must start with the timestamp ``time_col`` and be unique. Rows
+    are cut into time buckets of ``bucket_seconds``; the row count of each
+    bucket is a table of at most one row per bucket of the covered period, so
+    its prefix sum is a tiny window and it is broadcast. Each bucket is then
+    numbered on its own, in parallel, and shifted by the rows of the buckets
+    before it. The numbering depends only on the values, never on
+    partitioning or on the order rows arrive in, so recomputing any part
+    gives the same numbers.
     """
-    ranged = df.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna({"_offset": 0})
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    step = F.lit(int(bucket_seconds) * 1_000_000)
+    bucket = F.coalesce(
+        F.floor(F.unix_micros(F.col(time_col).cast("timestamp")) / step), F.lit(-(2**62))
+    ).cast("long")
+    staged = df.withColumn("_bucket", bucket)
+    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = staged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     )
     return (
-        local.join(F.broadcast(offsets), "_part", "inner")
+        local.join(F.broadcast(offsets), "_bucket", "inner")
         .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_part", "_offset", "_local")
+        .drop("_bucket", "_offset", "_local")
     )
 
 

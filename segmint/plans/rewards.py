@@ -319,8 +319,7 @@ class Rewards:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        parts_n = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions"))
-        numbered = global_row_number(rows, ["ts", "source", "event_id", "copy"], parts_n, "_r")
+        numbered = global_row_number(rows, ["ts", "source", "event_id", "copy"], "ts", out="_r")
         slotted = numbered.withColumn("slot", cyclic_index("_r", self.cfg.pool_slots)).drop("_r")
         contents = settings(chest_contents(self.wh.chest_pool))
         out = slotted.join(contents, ["tier", "slot"], "left")
@@ -337,8 +336,7 @@ class Rewards:
     @cached_property
     def pool_slots(self) -> DataFrame:
         """Cyclic chest slot of every bonus reward in time order."""
-        parts_n = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions"))
-        numbered = global_row_number(self.bonus_rewards.select("event_id", "ts"), ["ts", "event_id"], parts_n, "_r")
+        numbered = global_row_number(self.bonus_rewards.select("event_id", "ts"), ["ts", "event_id"], "ts", out="_r")
         return numbered.select("event_id", cyclic_index("_r", self.cfg.pool_slots).alias("slot"))
 
 
