@@ -70,7 +70,7 @@ class Backtest:
             F.sum(F.col("bet_count") * F.col("avg_bet")).alias("wager"),
             F.floor(F.median("level")).cast("int").alias("median_level"),
             F.max("_median_candidate").alias("median_ratio"),
-            F.sum(F.col("bet_count") * F.col("score")).alias("play_score"),
+            F.coalesce(F.sum(F.col("bet_count") * F.col("score")), F.lit(0.0)).alias("play_score"),
         )
         w = self.cfg.level_bucket_width
         return per_user.withColumn("level_bucket", (F.col("median_level") - F.pmod("median_level", F.lit(w))).cast("int"))

@@ -67,7 +67,7 @@ def expand_bundles(offers: DataFrame) -> DataFrame:
 
 def expand_spin_odds(odds: DataFrame) -> DataFrame:
     """Spin odds bands spread to one row per segment of their segment range."""
-    spin = odds.where(F.col("trigger") == "spin")
+    spin = odds.where(F.col("trigger") == "spin").distinct()
     return expand_ranges(spin, "segment_lo", "segment_hi", "segment").select(
         F.col("segment").cast("int").alias("segment"), "ratio_lo", "ratio_hi", "hit_rate", *TIERS
     )
@@ -77,11 +77,14 @@ def exclusive_spin_bands(odds: DataFrame) -> DataFrame:
     """Spin bands per segment, each carrying the bands that outrank it.
 
     Bands are closed and may share an edge; a ratio on a shared edge belongs to
-    the band with the larger lower bound. Each band lists the bands of its
+    the band with the larger lower bound. Rows listing the same lower bound for
+    a segment twice keep one of them. Each band lists the bands of its
     segment with a larger lower bound, so a broadcast join can test the rule in
     its condition and never needs a second pass over the spins.
     """
-    per_segment = expand_spin_odds(odds)
+    spread = expand_spin_odds(odds)
+    one = spread.groupBy("segment", "ratio_lo").agg(F.min(F.struct("ratio_hi", "hit_rate", *TIERS)).alias("_b"))
+    per_segment = one.select("segment", "ratio_lo", *[F.col(f"_b.{c}").alias(c) for c in ("ratio_hi", "hit_rate", *TIERS)])
     w = Window.partitionBy("segment")
     return per_segment.withColumn(
         "_higher",

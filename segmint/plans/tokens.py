@@ -115,7 +115,10 @@ class Tokens:
         )
 
     def spin_tokens_of(self, spin_rewards: DataFrame) -> DataFrame:
-        ts = settings(self.wh.token_settings.select("segment", "tier", "token_probability", "tokens"))
+        ts = settings(
+            self.wh.token_settings.select("segment", "tier", "token_probability", "tokens")
+            .dropDuplicates(["segment", "tier"])
+        )
         j = spin_rewards.join(ts, ["segment", "tier"], "inner")
         won = j.where(uniform_draw("event_id", "token", self.cfg.seed) < F.col("token_probability"))
         return won.select("event_id", "user_id", "day", "segment", "tier", "tokens")
