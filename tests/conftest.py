@@ -40,6 +40,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return data_dir()
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{data_dir()}/sf0.001"
@@ -47,4 +52,10 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return f"{data_dir()}/../odd" if not os.path.isdir(f"{data_dir()}/odd") else f"{data_dir()}/odd"
+    return f"{data_dir()}/odd"
+
+
+@pytest.fixture()
+def scratch() -> str:
+    """A fresh folder for the files one test writes."""
+    return tempfile.mkdtemp(prefix="segmint-case-", dir="/tmp")
