@@ -24,7 +24,14 @@ from ..operators.aggregates import (
 from ..operators.joins import lookup_with_default, price_lookup, settings
 from ..sources.tables import Warehouse
 from .rewards import Rewards, with_bet_ratio
-from .segmentation import AMOUNT, Segmentation, attach_ratio_score, bet_groups, successful_purchases
+from .segmentation import (
+    AMOUNT,
+    Segmentation,
+    attach_ratio_score,
+    bet_groups,
+    stored_segments,
+    successful_purchases,
+)
 
 TOP_PROGRESS_Q = [round(0.80 + 0.01 * i, 2) for i in range(21)]
 DECILES = [round(0.1 * i, 1) for i in range(11)]
@@ -34,12 +41,12 @@ class Backtest:
     """Promotion play and purchases measured against each user's segment target."""
 
     def __init__(self, wh: Warehouse, cfg: PromotionSettings = DEFAULT_SETTINGS,
-                 segmentation: Segmentation | None = None):
+                 segmentation: Segmentation | None = None, segments: DataFrame | None = None):
         self.wh = wh
         self.cfg = cfg
         self.cal = cfg.calendar
         self.seg = segmentation or Segmentation(wh, cfg)
-        self.rewards = Rewards(wh, cfg, self.seg)
+        self.rewards = Rewards(wh, cfg, self.seg, segments=segments)
 
     @cached_property
     def bet_histogram(self) -> DataFrame:
@@ -94,7 +101,7 @@ class Backtest:
     def backtest_segments(self) -> DataFrame:
         """Per promotion player: play, purchases, segment target and progress."""
         c = self.cfg
-        seg = self.seg.segment_users.select("user_id", "segment")
+        seg = self.rewards.segments
         targets = settings(self.seg.segment_settings.select("segment", "target"))
         j = self.player_play.join(self.player_purchases, "user_id", "left")
         j = lookup_with_default(j, seg, "user_id", "segment", c.default_segment).join(targets, "segment", "left")
@@ -168,7 +175,7 @@ class Backtest:
     @cached_property
     def approx_segment_medians(self) -> DataFrame:
         """Approximate medians of bets and bet ratios per segment."""
-        r = lookup_with_default(self.rewards.bet_ratios, self.seg.segment_users.select("user_id", "segment"),
+        r = lookup_with_default(self.rewards.bet_ratios, self.rewards.segments,
                                 "user_id", "segment", self.cfg.default_segment)
         return r.groupBy("segment").agg(
             F.count(F.lit(1)).alias("n"),
@@ -186,6 +193,11 @@ def _bt(spark: SparkSession, base_dir: str) -> Backtest:
     return Backtest(Warehouse(spark, base_dir))
 
 
+def backtest_job(spark: SparkSession, base_dir: str) -> Backtest:
+    """The back-test over the stored segment table."""
+    return Backtest(Warehouse(spark, base_dir), segments=stored_segments(spark, base_dir))
+
+
 def run_bet_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bet counts per user, day, level and average bet over the promotion."""
     return _bt(spark, base_dir).bet_histogram
@@ -198,27 +210,27 @@ def run_weighted_median_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_backtest_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per promotion player: play, purchases, target and progress."""
-    return _bt(spark, base_dir).backtest_segments
+    return backtest_job(spark, base_dir).backtest_segments
 
 
 def run_backtest_progress_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median progress and play share by segment for spenders."""
-    return _bt(spark, base_dir).backtest_progress_report
+    return backtest_job(spark, base_dir).backtest_progress_report
 
 
 def run_backtest_level_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median play share by level bucket for spenders."""
-    return _bt(spark, base_dir).backtest_level_share
+    return backtest_job(spark, base_dir).backtest_level_share
 
 
 def run_backtest_top_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upper progress quantiles per segment."""
-    return _bt(spark, base_dir).backtest_top_progress
+    return backtest_job(spark, base_dir).backtest_top_progress
 
 
 def run_backtest_ratio_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread of median bet ratio by segment."""
-    return _bt(spark, base_dir).backtest_ratio_spread
+    return backtest_job(spark, base_dir).backtest_ratio_spread
 
 
 def run_level_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,7 +245,7 @@ def run_ratio_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_approx_segment_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate medians of bets and ratios per segment."""
-    return _bt(spark, base_dir).approx_segment_medians
+    return backtest_job(spark, base_dir).approx_segment_medians
 
 
 def run_profile_purchases(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from ..operators.aggregates import unpivot_items
 from ..operators.joins import lookup_with_default, settings
 from ..sources.sinks import materialize, table_path
 from ..sources.tables import Warehouse
-from .rewards import ITEMS, Rewards, daily_grants, stored_ledger
-from .segmentation import segment_settings
+from .rewards import ITEMS, daily_grants, stored_ledger
+from .segmentation import segment_settings, stored_segments
 
 
 def rarity_of(item: str = "item_id") -> F.Column:
@@ -127,10 +127,11 @@ def run_cumulative_medals(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_progression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage per user, figure and reward day; stores the daily progress and the stage tables."""
     wh = Warehouse(spark, base_dir)
-    rewards = Rewards(wh)
-    cumulative = materialize(cumulative_medals(_stored_grants(spark, base_dir)),
-                             table_path(spark, base_dir, "daily_progress"))
-    stages = progression(cumulative, rewards.segments, derive_thresholds(wh.segment_rules, wh.chest_pool))
+    segments = stored_segments(spark, base_dir)
+    grants = daily_grants(stored_ledger(spark, base_dir, segments))
+    cumulative = materialize(cumulative_medals(grants), table_path(spark, base_dir, "daily_progress"))
+    stages = progression(cumulative, segments.select("user_id", "segment"),
+                         derive_thresholds(wh.segment_rules, wh.chest_pool))
     return materialize(stages, table_path(spark, base_dir, "stages"))
 
 

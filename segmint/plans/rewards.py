@@ -10,6 +10,7 @@ user's segment.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from ..operators.joins import expand_ranges, level_multipliers, lookup_with_defa
 from ..operators.windows import cyclic_index, global_row_number
 from ..sources.sinks import materialize, table_path, write_period
 from ..sources.tables import Warehouse, day_key, month_key, scan_period
-from .segmentation import Segmentation
+from .segmentation import Segmentation, stored_segments
 
 ITEMS = sorted(FIGURE_RARITY)
 LEDGER_SOURCES = ("collect_or_wheel", "level_up", "spin", "deposit")
@@ -139,12 +140,14 @@ class Rewards:
     """Rewards of one promotion for the events of one warehouse."""
 
     def __init__(self, wh: Warehouse, cfg: PromotionSettings = DEFAULT_SETTINGS,
-                 segmentation: Segmentation | None = None, segments: DataFrame | None = None):
+                 segmentation: Segmentation | None = None, segments: DataFrame | None = None,
+                 stage: Callable[[str], str] | None = None):
         self.wh = wh
         self.cfg = cfg
         self.cal = cfg.calendar
         self.seg = segmentation or Segmentation(wh, cfg)
         self._segments = segments
+        self._stage = stage
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -322,6 +325,9 @@ class Rewards:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
+        if self._stage is not None:
+            # Numbering reads the rows twice (bucket counts, then rows); stage them once.
+            rows = materialize(rows, self._stage("reward_events"))
         numbered = global_row_number(rows, ["ts", "source", "event_id", "copy"], "ts", out="_r")
         slotted = numbered.withColumn("slot", cyclic_index("_r", self.cfg.pool_slots)).drop("_r")
         contents = settings(chest_contents(self.wh.chest_pool))
@@ -377,13 +383,19 @@ def _rewards(spark: SparkSession, base_dir: str) -> Rewards:
     return Rewards(Warehouse(spark, base_dir))
 
 
+def rewards_job(spark: SparkSession, base_dir: str, segments: DataFrame | None = None) -> Rewards:
+    """Rewards over the stored segment table, staging intermediate tables in the tables folder."""
+    seg = stored_segments(spark, base_dir) if segments is None else segments
+    return Rewards(Warehouse(spark, base_dir), segments=seg, stage=lambda name: table_path(spark, base_dir, name))
+
+
 def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame, **kw) -> DataFrame:
     return materialize(df, table_path(spark, base_dir, name), **kw)
 
 
-def stored_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+def stored_ledger(spark: SparkSession, base_dir: str, segments: DataFrame | None = None) -> DataFrame:
     """The reward ledger, written once and read back for all its readers."""
-    return _stored(spark, base_dir, "reward_ledger", _rewards(spark, base_dir).reward_ledger)
+    return _stored(spark, base_dir, "reward_ledger", rewards_job(spark, base_dir, segments).reward_ledger)
 
 
 def run_bet_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -423,27 +435,27 @@ def run_daily_cap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_bonus_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tiers of each user's first bonus collections or mini-games per day, stored."""
-    return _stored(spark, base_dir, "bonus_rewards", _rewards(spark, base_dir).bonus_rewards)
+    return _stored(spark, base_dir, "bonus_rewards", rewards_job(spark, base_dir).bonus_rewards)
 
 
 def run_level_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tiers of qualifying level-ups, stored."""
-    return _stored(spark, base_dir, "level_rewards", _rewards(spark, base_dir).level_rewards)
+    return _stored(spark, base_dir, "level_rewards", rewards_job(spark, base_dir).level_rewards)
 
 
 def run_spin_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Winning spins with tiers, stored."""
-    return _stored(spark, base_dir, "spin_rewards", _rewards(spark, base_dir).spin_rewards)
+    return _stored(spark, base_dir, "spin_rewards", rewards_job(spark, base_dir).spin_rewards)
 
 
 def run_purchase_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
     """One reward per chest bought in the promotion, stored."""
-    return _stored(spark, base_dir, "purchase_rewards", _rewards(spark, base_dir).purchase_rewards)
+    return _stored(spark, base_dir, "purchase_rewards", rewards_job(spark, base_dir).purchase_rewards)
 
 
 def run_pool_slots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cyclic chest slot of every bonus reward in time order."""
-    return _rewards(spark, base_dir).pool_slots
+    return rewards_job(spark, base_dir).pool_slots
 
 
 def run_reward_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -450,6 +450,15 @@ def _seg(spark: SparkSession, base_dir: str) -> Segmentation:
     return Segmentation(Warehouse(spark, base_dir))
 
 
+def stored_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compute the segment table once, store it, and return it read back.
+
+    Reward, token and back-test jobs read the stored table instead of
+    recomputing the segmentation for each of their sources.
+    """
+    return store_segments(_seg(spark, base_dir), spark, base_dir)
+
+
 def run_peak_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payer's best recency-weighted purchase window of the history year."""
     return _seg(spark, base_dir).peak_window
@@ -502,7 +511,7 @@ def run_apply_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_segment_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final segment, decayed amount and target per user, stored as the segment table."""
-    return store_segments(_seg(spark, base_dir), spark, base_dir)
+    return stored_segments(spark, base_dir)
 
 
 def run_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -534,8 +543,7 @@ def run_publish_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     url = spark.conf.get(PUBLISH_URL_KEY, None)
     if not url:
         url = f"jdbc:derby:{table_path(spark, base_dir, 'promotion_db')};create=true"
-    segments = store_segments(_seg(spark, base_dir), spark, base_dir)
-    return publish_segments(spark, segments, url)
+    return publish_segments(spark, stored_segments(spark, base_dir), url)
 
 
 def run_segment_size_report(spark: SparkSession, base_dir: str) -> DataFrame:

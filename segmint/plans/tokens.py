@@ -17,7 +17,7 @@ from ..operators.joins import level_multipliers, lookup_with_default, settings
 from ..sources.schemas import schema_of
 from ..sources.sinks import materialize, table_path, write_delimited
 from ..sources.tables import Warehouse, scan_period
-from .rewards import Rewards
+from .rewards import Rewards, rewards_job
 
 RANKUP_COLUMNS = ["segment", "item_id", "rank", "tokens"]
 
@@ -229,18 +229,23 @@ def _tokens(spark: SparkSession, base_dir: str) -> Tokens:
     return Tokens(Warehouse(spark, base_dir))
 
 
+def tokens_job(spark: SparkSession, base_dir: str) -> Tokens:
+    """Token grants over the stored segment table."""
+    return Tokens(Warehouse(spark, base_dir), rewards=rewards_job(spark, base_dir))
+
+
 def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
     return materialize(df, table_path(spark, base_dir, name))
 
 
 def run_purchase_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens and coins of each successful promotion purchase."""
-    return _tokens(spark, base_dir).purchase_tokens
+    return tokens_job(spark, base_dir).purchase_tokens
 
 
 def run_spin_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens granted to winning spins."""
-    return _tokens(spark, base_dir).spin_tokens
+    return tokens_job(spark, base_dir).spin_tokens
 
 
 def run_rankup_token_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,12 +255,12 @@ def run_rankup_token_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_rankup_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of the current promotion's rank-ups."""
-    return _tokens(spark, base_dir).rankup_tokens
+    return tokens_job(spark, base_dir).rankup_tokens
 
 
 def run_token_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """All token grants; stores each source's grant table and the union."""
-    t = _tokens(spark, base_dir)
+    t = tokens_job(spark, base_dir)
     purchase = _stored(spark, base_dir, "purchase_tokens", t.purchase_tokens)
     spin = _stored(spark, base_dir, "spin_tokens", t.spin_tokens)
     rankup = _stored(spark, base_dir, "rankup_tokens", t.rankup_tokens)
@@ -269,12 +274,12 @@ def run_active_wagers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_payout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread by segment of spin-token value relative to wager."""
-    return _tokens(spark, base_dir).payout_report
+    return tokens_job(spark, base_dir).payout_report
 
 
 def run_discount_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median token value relative to purchases and wager by segment."""
-    return _tokens(spark, base_dir).discount_report
+    return tokens_job(spark, base_dir).discount_report
 
 
 def run_token_settings_checks(spark: SparkSession, base_dir: str) -> DataFrame:

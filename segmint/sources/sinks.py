@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,22 @@ TABLES_DIR_KEY = "segmint.tables.dir"
 
 
 def tables_root(spark: SparkSession) -> str:
-    """Folder that holds result tables, from the session's settings."""
+    """Folder that holds result tables, from the session's settings.
+
+    On a cluster the folder must be shared, so it comes from ``segmint.tables.dir``
+    or ``spark.checkpoint.dir``. A local-mode session with neither set gets a
+    fresh temporary folder, recorded as its ``spark.checkpoint.dir``.
+    """
     root = spark.conf.get(TABLES_DIR_KEY, None)
     if not root:
         checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if not checkpoint:
-            raise ValueError(
-                f"set {TABLES_DIR_KEY} or spark.checkpoint.dir to a folder shared by the cluster"
-            )
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError(
+                    f"set {TABLES_DIR_KEY} or spark.checkpoint.dir to a folder shared by the cluster"
+                )
+            checkpoint = tempfile.mkdtemp(prefix="segmint-")
+            spark.conf.set("spark.checkpoint.dir", checkpoint)
         root = checkpoint.rstrip("/") + "/segmint-tables"
     return root.rstrip("/")
 
