@@ -126,3 +126,25 @@ def nonneg_greatest(*cols: str | Column) -> Column:
     for c in cs:
         any_null = c.isNull() if any_null is None else (any_null | c.isNull())
     return F.when(~any_null, F.greatest(*cs))
+
+
+def sample_by_rate(draw: str | Column, probability: str | Column) -> Column:
+    """True when the row's draw falls below its own probability (NULL never samples)."""
+    return F.coalesce(col(draw) < col(probability), F.lit(False))
+
+
+def effort_score(purchase: str | Column, play: str | Column, uplift: float = 1.2) -> Column:
+    """``greatest(uplift * purchase, purchase + play)``, with missing play counted as 0."""
+    p = col(purchase)
+    return F.greatest(F.lit(uplift) * p, p + F.coalesce(col(play), F.lit(0.0)))
+
+
+def effort_target(base: str | Column, uplift: str | Column, extra: str | Column) -> Column:
+    """Effort target of a segment: ``base * (1 + uplift + extra)``."""
+    return col(base) * (F.lit(1.0) + col(uplift) + col(extra))
+
+
+def level_bucket(level: str | Column, width: int = 50) -> Column:
+    """The level rounded down to a multiple of ``width``."""
+    lv = col(level)
+    return (lv - F.pmod(lv, F.lit(width))).cast("int")

@@ -160,3 +160,29 @@ def unpivot_items(df: DataFrame, ids: Sequence[str], items: Sequence[int], prefi
             F.struct(F.lit(i).alias(id_col), F.col(f"{prefix}{i}").alias(value_col)) for i in items
         ])).alias("_it"),
     ).select(*ids, f"_it.{id_col}", f"_it.{value_col}")
+
+
+def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct combinations of ``columns`` (NULL-free rows only)."""
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.select(*columns).where(cond).distinct()
+
+
+def active_totals(df: DataFrame, key: str, value: str, minimum: int,
+                  count_out: str = "bets", total_out: str = "wager") -> DataFrame:
+    """Row count and sum of ``value`` per key, keeping keys with more than ``minimum`` rows.
+
+    Counting combines on the map side, so a key holding a large share of the
+    rows sends one partial row per task.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_out), F.sum(value).alias(total_out))
+    return per_key.where(F.col(count_out) > minimum)
+
+
+def order_report(df: DataFrame, order: Sequence[tuple[str, bool]]) -> DataFrame:
+    """Sort a report on several keys, each ascending (True) or descending, missing values last."""
+    return df.orderBy(*[
+        F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c, ascending in order
+    ])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,3 +40,22 @@ def fill_defaults(df: DataFrame, values: Mapping[str, object], marker: str) -> D
         name: F.when(F.col(marker).isNull(), F.lit(value)).otherwise(F.col(name))
         for name, value in values.items()
     })
+
+
+def union_events(sources: Mapping[str, DataFrame], columns: Sequence[str], tag: str = "source",
+                 types: Mapping[str, str] | None = None) -> DataFrame:
+    """Concatenate several event tables into one, keeping every row.
+
+    Each source is tagged with its name in ``tag``; a column a source lacks is
+    NULL there, and ``types`` casts columns so the sources line up.
+    """
+    types = dict(types or {})
+    out = None
+    for name, df in sources.items():
+        cols = []
+        for c in columns:
+            value = F.col(c) if c in df.columns else F.lit(None)
+            cols.append((value.cast(types[c]) if c in types else value).alias(c))
+        part = df.select(F.lit(name).alias(tag), *cols)
+        out = part if out is None else out.unionByName(part)
+    return out

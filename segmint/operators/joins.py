@@ -211,3 +211,12 @@ def dedupe_first(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
 def expand_ranges(df: DataFrame, lo: str, hi: str, out: str) -> DataFrame:
     """One row for every integer in ``[lo, hi]``; empty or NULL ranges give none."""
     return df.where(F.col(lo) <= F.col(hi)).withColumn(out, F.explode(F.sequence(F.col(lo), F.col(hi))))
+
+
+def assign_from_pool(df: DataFrame, pool: DataFrame, keys: Sequence[str] = ("tier", "slot")) -> DataFrame:
+    """Attach the contents listed in a fixed-size pool table for each row's keys.
+
+    A left join on the keys: rows without a pool entry (a NULL or unlisted tier)
+    keep NULL contents. The pool is one row per key and is broadcast.
+    """
+    return df.join(settings(pool.dropDuplicates(list(keys))), list(keys), "left")

@@ -73,6 +73,11 @@ def trailing_sums(
     } | {"window_start": F.when(full, F.min(order).over(frame))})
 
 
+def attach_group_max(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Put the largest ``value`` of each key group on every row of the group."""
+    return df.withColumn(out, F.max(value).over(Window.partitionBy(*keys)))
+
+
 def recency_rank(df: DataFrame, key: str, order: str, out: str = "recency") -> DataFrame:
     """Number the rows of a key from the newest, starting at 1."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).desc())))

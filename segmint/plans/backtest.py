@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, PromotionSettings
+from ..functions.expressions import level_bucket
 from ..operators.aggregates import (
     approx_median,
     exact_quantiles,
@@ -79,8 +80,7 @@ class Backtest:
             F.max("_median_candidate").alias("median_ratio"),
             F.coalesce(F.sum(F.col("bet_count") * F.col("score")), F.lit(0.0)).alias("play_score"),
         )
-        w = self.cfg.level_bucket_width
-        return per_user.withColumn("level_bucket", (F.col("median_level") - F.pmod("median_level", F.lit(w))).cast("int"))
+        return per_user.withColumn("level_bucket", level_bucket("median_level", self.cfg.level_bucket_width))
 
     @cached_property
     def player_purchases(self) -> DataFrame:

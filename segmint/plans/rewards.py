@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import BUNDLE_TIERS, DEFAULT_SETTINGS, FIGURE_RARITY, TIERS, PromotionSettings
-from ..functions.expressions import baseline_bet, is_milestone, tier_from_draw, uniform_draw
-from ..operators.facts import dedupe_events
-from ..operators.joins import expand_ranges, level_multipliers, lookup_with_default, settings
+from ..functions.expressions import baseline_bet, is_milestone, sample_by_rate, tier_from_draw, uniform_draw
+from ..operators.facts import dedupe_events, union_events
+from ..operators.joins import assign_from_pool, expand_ranges, level_multipliers, lookup_with_default, settings
 from ..operators.windows import cyclic_index, global_row_number
 from ..sources.sinks import materialize, table_path, write_period
 from ..sources.tables import Warehouse, day_key, month_key, scan_period
@@ -202,7 +202,9 @@ class Rewards:
         rated = with_bet_ratio(paid, self.wh.levels, c).drop("baseline")
         with_seg = self.with_segment(rated)
         banded = match_spin_band(with_seg, exclusive_spin_bands(self.wh.reward_odds))
-        hits = banded.where(uniform_draw("event_id", "hit", c.seed) < F.try_divide(F.lit(1.0), F.col("hit_rate")))
+        hits = banded.where(
+            sample_by_rate(uniform_draw("event_id", "hit", c.seed), F.try_divide(F.lit(1.0), F.col("hit_rate")))
+        )
         return hits.withColumn("tier", tier_from_draw(uniform_draw("event_id", "tier", c.seed))).select(
             "event_id", "user_id", "ts", "day", "level", F.col("segment").cast("int").alias("segment"),
             "tier", "bet_ratio",
@@ -315,23 +317,24 @@ class Rewards:
 
     def ledger_of(self, bonus: DataFrame, level: DataFrame, spin: DataFrame, purchase: DataFrame) -> DataFrame:
         """Union the four reward sources, number them in time order and attach chest contents."""
-        cols = ["source", "event_id", "copy", "user_id", "ts", "day", "level", "segment", "tier"]
-        parts = [
-            bonus.withColumns({"source": F.lit("collect_or_wheel"), "copy": F.lit(1)}).select(*cols),
-            level.withColumns({"source": F.lit("level_up"), "copy": F.lit(1)}).select(*cols),
-            spin.withColumns({"source": F.lit("spin"), "copy": F.lit(1)}).select(*cols),
-            self.with_segment(purchase).withColumn("source", F.lit("deposit")).select(*cols),
-        ]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
+        cols = ["event_id", "copy", "user_id", "ts", "day", "level", "segment", "tier"]
+        one = F.lit(1)
+        rows = union_events(
+            {
+                "collect_or_wheel": bonus.withColumn("copy", one),
+                "level_up": level.withColumn("copy", one),
+                "spin": spin.withColumn("copy", one),
+                "deposit": self.with_segment(purchase),
+            },
+            cols,
+            types={"copy": "int", "segment": "int"},
+        )
         if self._stage is not None:
             # Numbering reads the rows twice (bucket counts, then rows); stage them once.
             rows = materialize(rows, self._stage("reward_events"))
         numbered = global_row_number(rows, ["ts", "source", "event_id", "copy"], "ts", out="_r")
         slotted = numbered.withColumn("slot", cyclic_index("_r", self.cfg.pool_slots)).drop("_r")
-        contents = settings(chest_contents(self.wh.chest_pool))
-        out = slotted.join(contents, ["tier", "slot"], "left")
+        out = assign_from_pool(slotted, chest_contents(self.wh.chest_pool), ["tier", "slot"])
         return out.select(
             "source", "event_id", F.col("copy").cast("int").alias("copy"), "user_id", "ts", "day", "level",
             F.col("segment").cast("int").alias("segment"), "tier", "slot",

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, PromotionSettings
-from ..functions.expressions import baseline_bet, bucket_of, logistic_decay
+from ..functions.expressions import baseline_bet, bucket_of, effort_score, effort_target, logistic_decay
 from ..operators.aggregates import exact_quantiles, with_weighted_median_candidate
 from ..operators.facts import dedupe_events
 from ..operators.joins import (
     apply_overrides,
     band_join,
     classify_by_rules,
+    drop_members,
     level_multipliers,
     price_lookup,
     priority_union,
@@ -208,6 +209,24 @@ def play_totals(scored: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
+def select_cohorts(snapshot: DataFrame, cfg: PromotionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Label snapshot users ``non_payer`` or ``churned_payer``; users in neither are dropped.
+
+    Non-payers have reached ``nonpayer_min_level`` and either never paid, or
+    still log in but last paid more than ``lapse_days`` ago. Churned payers paid
+    once and have not logged in for more than ``lapse_days``. The first label
+    wins; a NULL value fails its test.
+    """
+    c = cfg
+    non_payer = (F.col("level") >= c.nonpayer_min_level) & (
+        (F.col("purchase_count") == 0)
+        | ((F.col("login_recency") <= c.lapse_days) & (F.col("purchase_recency") > c.lapse_days))
+    )
+    churned = (F.col("purchase_count") > 0) & (F.col("login_recency") > c.lapse_days)
+    cohort = F.when(non_payer, F.lit("non_payer")).when(churned, F.lit("churned_payer"))
+    return snapshot.withColumn("cohort", cohort).where(F.col("cohort").isNotNull())
+
+
 def segment_settings(rules: DataFrame) -> DataFrame:
     """Per segment, the settings of its rule with the lowest ``rule_order`` and its effort target."""
     first = rules.groupBy("segment").agg(
@@ -219,7 +238,7 @@ def segment_settings(rules: DataFrame) -> DataFrame:
         F.col("r.name").alias("name"),
         F.col("r.base_effort").alias("base_effort"),
         F.col("r.effort_platinum").alias("effort_platinum"),
-        (F.col("r.base_effort") * (F.lit(1.0) + F.col("r.uplift_buffer") + F.col("r.extra_buffer"))).alias("target"),
+        effort_target("r.base_effort", "r.uplift_buffer", "r.extra_buffer").alias("target"),
     )
 
 
@@ -300,10 +319,9 @@ class Segmentation:
         p = self.peak_window.select("user_id", "score", "decayed_score")
         s = self.play_scores.select("user_id", "play_score", "decayed_play_score")
         j = p.join(s, "user_id", "left")
-        dps = F.coalesce(F.col("decayed_play_score"), F.lit(0.0))
         return j.select(
             "user_id",
-            F.greatest(F.lit(c.play_uplift) * F.col("decayed_score"), F.col("decayed_score") + dps).alias("effort"),
+            effort_score("decayed_score", "decayed_play_score", c.play_uplift).alias("effort"),
             (F.col("decayed_score") / F.lit(c.money_to_score)).alias("base_coins"),
             F.when((F.col("play_score") > 0) & (F.col("score") > 0), F.col("play_score") / F.col("score"))
             .alias("play_to_purchase"),
@@ -326,18 +344,8 @@ class Segmentation:
     @cached_property
     def churn_cohorts(self) -> DataFrame:
         """Non-payers and churned payers of the snapshot who did not pay in the history."""
-        c = self.cfg
-        s = self.snapshot
-        non_payer = (F.col("level") >= c.nonpayer_min_level) & (
-            (F.col("purchase_count") == 0)
-            | ((F.col("login_recency") <= c.lapse_days) & (F.col("purchase_recency") > c.lapse_days))
-        )
-        churned = (F.col("purchase_count") > 0) & (F.col("login_recency") > c.lapse_days)
-        cohort = F.when(non_payer, F.lit("non_payer")).when(churned, F.lit("churned_payer"))
-        labelled = s.select("user_id", cohort.alias("cohort"), "level", "login_recency").where(
-            F.col("cohort").isNotNull()
-        )
-        return labelled.join(self.history_payers.select("user_id"), "user_id", "left_anti")
+        labelled = select_cohorts(self.snapshot, self.cfg).select("user_id", "cohort", "level", "login_recency")
+        return drop_members(labelled, self.history_payers, "user_id")
 
     @cached_property
     def loyalty_overrides(self) -> DataFrame:

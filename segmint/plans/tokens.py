@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, FIGURE_RARITY, PromotionSettings
-from ..functions.expressions import uniform_draw
-from ..operators.aggregates import approx_median, exact_quantiles
-from ..operators.facts import dedupe_events
+from ..functions.expressions import sample_by_rate, uniform_draw
+from ..operators.aggregates import active_totals, approx_median, exact_quantiles
+from ..operators.calibration import allocate_budget
+from ..operators.facts import dedupe_events, union_events
 from ..operators.joins import level_multipliers, lookup_with_default, settings
 from ..sources.schemas import schema_of
 from ..sources.sinks import materialize, table_path, write_delimited
@@ -36,32 +37,33 @@ def rankup_token_table(token_settings: DataFrame, cfg: PromotionSettings = DEFAU
 
     ``tokens = ceil(weight / total weight * rankup_plays * bet_2)``, with a floor
     of ``ceil(bet_1 / 3)`` on rank 1 of the floor figures. Rows are generated
-    per segment with ``explode``; no join is needed.
+    per segment with ``explode``; no join is needed, and the budget is shared
+    with the window allocator of :mod:`segmint.operators.calibration`.
     """
     weights = dict(cfg.rank_weight)
     figures = F.array(*[
         F.struct(F.lit(i).alias("item_id"), F.lit(weights[r]).alias("w")) for i, r in sorted(FIGURE_RARITY.items())
     ])
-    total_weight = sum(weights[r] for r in FIGURE_RARITY.values()) * sum(range(1, cfg.ranks + 1))
     vals = segment_values(token_settings)
     rows = vals.select(
         "segment", "rankup_plays", "bet_1", "bet_2", F.explode(figures).alias("_f"),
     ).select("segment", "rankup_plays", "bet_1", "bet_2", "_f.item_id", "_f.w").withColumn(
         "rank", F.explode(F.sequence(F.lit(1), F.lit(cfg.ranks)))
+    ).withColumns({
+        "weight": F.col("rank").cast("double") * F.col("w"),
+        "_budget": F.col("rankup_plays") * F.col("bet_2"),
+    })
+    floor = F.when(
+        (F.col("rank") == 1) & F.col("item_id").isin(*cfg.floor_figures),
+        F.ceil(F.col("bet_1") / F.lit(cfg.floor_divisor)),
     )
-    weight = F.col("rank").cast("double") * F.col("w")
-    budget = F.col("rankup_plays") * F.col("bet_2")
-    base = F.ceil(weight / F.lit(float(total_weight)) * budget)
-    floor = F.ceil(F.col("bet_1") / F.lit(cfg.floor_divisor))
-    floored = F.when(
-        (F.col("rank") == 1) & F.col("item_id").isin(*cfg.floor_figures), F.greatest(base, floor)
-    ).otherwise(base)
-    return rows.select(
+    shared = allocate_budget(rows, ["segment"], "weight", "_budget", floor, out="tokens")
+    return shared.select(
         F.col("segment").cast("int").alias("segment"),
         F.col("item_id").cast("int").alias("item_id"),
         F.col("rank").cast("int").alias("rank"),
-        weight.alias("weight"),
-        floored.cast("long").alias("tokens"),
+        "weight",
+        F.col("tokens").cast("long").alias("tokens"),
     )
 
 
@@ -120,7 +122,7 @@ class Tokens:
             .dropDuplicates(["segment", "tier"])
         )
         j = spin_rewards.join(ts, ["segment", "tier"], "inner")
-        won = j.where(uniform_draw("event_id", "token", self.cfg.seed) < F.col("token_probability"))
+        won = j.where(sample_by_rate(uniform_draw("event_id", "token", self.cfg.seed), "token_probability"))
         return won.select("event_id", "user_id", "day", "segment", "tier", "tokens")
 
     @cached_property
@@ -147,13 +149,10 @@ class Tokens:
                         "item_id", "rank", "tokens")
 
     def ledger_of(self, purchase: DataFrame, spin: DataFrame, rankup: DataFrame) -> DataFrame:
-        cols = ["source", "event_id", "user_id", "day", "segment", "tokens", "price", "coins"]
-        none_int, none_dbl = F.lit(None).cast("int"), F.lit(None).cast("double")
-        return (
-            purchase.withColumn("source", F.lit("deposit")).select(*cols)
-            .unionByName(spin.withColumns({"source": F.lit("spin"), "price": none_int, "coins": none_dbl}).select(*cols))
-            .unionByName(rankup.withColumns({"source": F.lit("rank_up"), "price": none_int, "coins": none_dbl})
-                         .select(*cols))
+        return union_events(
+            {"deposit": purchase, "spin": spin, "rank_up": rankup},
+            ["event_id", "user_id", "day", "segment", "tokens", "price", "coins"],
+            types={"price": "int", "coins": "double"},
         )
 
     @cached_property
@@ -165,8 +164,7 @@ class Tokens:
     def active_wagers(self) -> DataFrame:
         """Bets and wager of users with more than the minimum of paid promotion spins."""
         spins = self.rewards.promo_spins.where(F.col("bet") > 0)
-        per_user = spins.groupBy("user_id").agg(F.count(F.lit(1)).alias("bets"), F.sum("bet").alias("wager"))
-        return per_user.where(F.col("bets") > self.cfg.active_min_bets)
+        return active_totals(spins, "user_id", "bet", self.cfg.active_min_bets)
 
     def payout_report_of(self, spin_tokens: DataFrame) -> DataFrame:
         """Spread by segment of spin-token value relative to wager for active players."""
