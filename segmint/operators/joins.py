@@ -54,20 +54,52 @@ def drop_members(df: DataFrame, cohort: DataFrame, key: str = "user_id") -> Data
     return df.join(cohort.select(key), key, "left_anti")
 
 
+def hot_keys(df: DataFrame, key: str, share: float, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Keys that hold at least ``share`` of the rows, estimated from a sample.
+
+    At most ``1 / share`` keys can qualify, so the result has a proven size
+    bound and can be broadcast. Only one number (the sample size) reaches the
+    driver. A key missed by the sample is still joined correctly, only
+    without the split.
+    """
+    sampled = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    total = sampled.count()
+    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") >= F.lit(max(1.0, share * total))).select(key)
+
+
 def lookup_with_default(
     facts: DataFrame,
     members: DataFrame,
     key: str = "user_id",
     value: str = "segment",
     default: object = 1,
+    hot: DataFrame | None = None,
+    salts: int = 32,
 ) -> DataFrame:
-    """Attach each row's ``value`` from a one-row-per-key table, or ``default``."""
+    """Attach each row's ``value`` from a one-row-per-key table, or ``default``.
+
+    With ``hot`` (a small table of keys that hold a large share of the facts,
+    see :func:`hot_keys`), the rows of those keys are spread over ``salts``
+    join partitions by a hash of the whole row, and their member rows are
+    repeated once per salt; other keys join as usual. A key holding a third of
+    all rows then costs ``salts`` tasks instead of one.
+    """
     found = members.select(key, F.col(value).alias("_found"))
-    return (
-        facts.join(found, key, "left")
-        .withColumn(value, F.coalesce(F.col("_found"), F.lit(default)))
-        .drop("_found")
-    )
+    if hot is None:
+        joined = facts.join(found, key, "left")
+    else:
+        tag = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+        row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
+        salted = facts.join(tag, key, "left").withColumn(
+            "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+        ).drop("_hot")
+        spread = found.join(tag, key, "left").withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        ).drop("_hot")
+        joined = salted.join(spread, [key, "_salt"], "left").drop("_salt")
+    return joined.withColumn(value, F.coalesce(F.col("_found"), F.lit(default))).drop("_found")
 
 
 def price_lookup(

@@ -176,7 +176,7 @@ class Backtest:
     def approx_segment_medians(self) -> DataFrame:
         """Approximate medians of bets and bet ratios per segment."""
         r = lookup_with_default(self.rewards.bet_ratios, self.rewards.segments,
-                                "user_id", "segment", self.cfg.default_segment)
+                                "user_id", "segment", self.cfg.default_segment, hot=self.rewards.hot_spin_users)
         return r.groupBy("segment").agg(
             F.count(F.lit(1)).alias("n"),
             approx_median("bet").alias("median_bet"),

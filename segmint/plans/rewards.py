@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from ..config import BUNDLE_TIERS, DEFAULT_SETTINGS, FIGURE_RARITY, TIERS, PromotionSettings
 from ..functions.expressions import baseline_bet, is_milestone, sample_by_rate, tier_from_draw, uniform_draw
 from ..operators.facts import dedupe_events, union_events
-from ..operators.joins import assign_from_pool, expand_ranges, level_multipliers, lookup_with_default, settings
+from ..operators.joins import (
+    assign_from_pool,
+    expand_ranges,
+    hot_keys,
+    level_multipliers,
+    lookup_with_default,
+    settings,
+)
 from ..operators.windows import cyclic_index, global_row_number
 from ..sources.sinks import materialize, table_path, write_period
 from ..sources.tables import Warehouse, day_key, month_key, scan_period
@@ -156,8 +163,16 @@ class Rewards:
             return self._segments.select("user_id", "segment")
         return self.seg.segment_users.select("user_id", "segment")
 
-    def with_segment(self, df: DataFrame) -> DataFrame:
-        return lookup_with_default(df, self.segments, "user_id", "segment", self.cfg.default_segment)
+    def with_segment(self, df: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+        return lookup_with_default(df, self.segments, "user_id", "segment", self.cfg.default_segment, hot=hot)
+
+    @cached_property
+    def hot_spin_users(self) -> DataFrame:
+        """Users holding a large share of the promotion's spins (at most four per shuffle partition's share)."""
+        parts = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Sampling the raw scan is enough for an estimate and needs no shuffle of the spins.
+        raw = scan_period(self.wh.spins.select("user_id", "day"), self.cal.promo_start, self.cal.promo_end)
+        return hot_keys(raw, "user_id", share=1.0 / (4 * parts))
 
     def promo_events(self, df: DataFrame) -> DataFrame:
         return dedupe_events(scan_period(df, self.cal.promo_start, self.cal.promo_end))
@@ -195,12 +210,16 @@ class Rewards:
             uniform_draw("event_id", "token", s).alias("token"),
         )
 
-    def spin_rewards_of(self, spins: DataFrame) -> DataFrame:
-        """Winning spins with their tier, from odds by segment and bet ratio."""
+    def spin_rewards_of(self, spins: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+        """Winning spins with their tier, from odds by segment and bet ratio.
+
+        ``hot`` lists users whose spins are split over several tasks when the
+        segment is looked up.
+        """
         c = self.cfg
         paid = spins.where(F.col("bet") > 0)
         rated = with_bet_ratio(paid, self.wh.levels, c).drop("baseline")
-        with_seg = self.with_segment(rated)
+        with_seg = self.with_segment(rated, hot)
         banded = match_spin_band(with_seg, exclusive_spin_bands(self.wh.reward_odds))
         hits = banded.where(
             sample_by_rate(uniform_draw("event_id", "hit", c.seed), F.try_divide(F.lit(1.0), F.col("hit_rate")))
@@ -212,7 +231,7 @@ class Rewards:
 
     @cached_property
     def spin_rewards(self) -> DataFrame:
-        return self.spin_rewards_of(self.promo_spins)
+        return self.spin_rewards_of(self.promo_spins, self.hot_spin_users)
 
     # Play events -------------------------------------------------------------
 

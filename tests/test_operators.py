@@ -232,3 +232,19 @@ def test_peak_window_matches_dense_grid(spark):
     assert grid.count() == 4 * 365
     rolled = rolling_window_totals(grid, cfg).where(F.col("user_id") == 2)
     assert rolled.where(F.col("amount_67").isNull()).count() == 66
+
+
+def test_salted_lookup_equals_plain_lookup(spark):
+    from segmint.operators.joins import hot_keys, lookup_with_default
+
+    # One key holds most rows, as an automated account would.
+    facts = spark.createDataFrame(
+        [(i, 7 if i % 3 else (i % 50), i % 5) for i in range(3000)], "event_id long, user_id long, bet long"
+    )
+    members = spark.createDataFrame([(7, 4), (1, 2), (2, None)], "user_id long, segment int")
+    hot = hot_keys(facts, "user_id", share=0.1, fraction=0.5)
+    assert [r.user_id for r in hot.collect()] == [7]
+    plain = sorted(tuple(r) for r in lookup_with_default(facts, members).collect())
+    split = lookup_with_default(facts, members, hot=hot, salts=8)
+    assert sorted(tuple(r) for r in split.collect()) == plain
+    assert split.columns == ["user_id", "event_id", "bet", "segment"]
