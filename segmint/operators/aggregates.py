@@ -186,3 +186,108 @@ def order_report(df: DataFrame, order: Sequence[tuple[str, bool]]) -> DataFrame:
     return df.orderBy(*[
         F.col(c).asc_nulls_last() if ascending else F.col(c).desc_nulls_last() for c, ascending in order
     ])
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL keys match each other; keeps the left key columns."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    if not keys:
+        return left.join(F.broadcast(r), how=how) if how == "inner" else left.join(r, how=how)
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def ranked_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    x: str,
+    probs: Sequence[float],
+    out: str = "q",
+    count_out: str = "n",
+    buckets: int = 1000,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Exact quantiles of ``x`` per group for groups of any size; NULLs skipped.
+
+    Gives the same values as :func:`exact_quantiles` (linear interpolation at
+    ``p * (n - 1)``) without holding a group in one task. Approximate cut
+    points split each group's values into about ``buckets`` ranges; rows are
+    counted per distinct value (ties collapse), the counts of the ranges give
+    each range's first rank, and a window inside each range gives every
+    distinct value its rank interval. Only the values at the ranks the
+    quantiles need are kept and interpolated. A task holds one range of one
+    group, about ``n / buckets`` distinct values.
+
+    Returns the keys, ``count_out`` (non-NULL rows) and ``out``, an array with
+    one quantile per probability.
+    """
+    keys = list(keys)
+    v = df.select(*keys, F.col(x).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    cut_probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    cuts = v.groupBy(*keys).agg(
+        F.percentile_approx("_x", cut_probs, accuracy).alias("_cuts"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    ranged = join_null_safe(v, cuts.select(*keys, "_cuts"), keys).withColumn(
+        "_b", F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_x")))
+    )
+    per_value = ranged.groupBy(*keys, "_b", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    per_range = per_value.groupBy(*keys, "_b").agg(F.sum("_c").alias("_rc"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(*keys, "_b", F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(*keys, "_b").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    spans = join_null_safe(per_value, offsets, [*keys, "_b"]).withColumn(
+        "_last", F.col("_off") + F.sum("_c").over(inside) - 1
+    ).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+
+    wanted = cuts.select(
+        *keys, "_n",
+        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "_p"),
+    ).withColumn("_pos", F.col("_p") * (F.col("_n") - 1)).withColumns({
+        "_lo": F.floor("_pos").cast("long"), "_hi": F.ceil("_pos").cast("long"),
+    })
+    ends = wanted.select(*keys, "_i", F.explode(F.array(
+        F.struct(F.lit(0).alias("_end"), F.col("_lo").alias("_rank")),
+        F.struct(F.lit(1).alias("_end"), F.col("_hi").alias("_rank")),
+    )).alias("_e")).select(*keys, "_i", "_e._end", "_e._rank")
+    ends = ends.select(*[F.col(k).alias(f"_w_{k}") for k in keys], "_i", "_end", "_rank")
+    cond_keys = [spans[k].eqNullSafe(ends[f"_w_{k}"]) for k in keys]
+    hit = spans.join(
+        F.broadcast(ends),
+        cond_keys + [ends["_rank"].between(spans["_first"], spans["_last"])],
+        "inner",
+    ).select(*keys, "_i", "_end", "_x")
+    values = hit.groupBy(*keys, "_i").agg(
+        F.max(F.when(F.col("_end") == 0, F.col("_x"))).alias("_xlo"),
+        F.max(F.when(F.col("_end") == 1, F.col("_x"))).alias("_xhi"),
+    )
+    q = join_null_safe(wanted.select(*keys, "_i", "_pos", "_lo", "_hi"), values, [*keys, "_i"])
+    interp = F.when(F.col("_lo") == F.col("_hi"), F.col("_xlo")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_xlo") + (F.col("_pos") - F.col("_lo")) * F.col("_xhi")
+    )
+    arrays = q.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_i", interp.alias("_v")))), lambda s: s["_v"]).alias(out)
+    )
+    return join_null_safe(cuts.select(*keys, F.col("_n").alias(count_out)), arrays, keys, "left")
+
+
+def quantile_report(
+    df: DataFrame,
+    keys: Sequence[str],
+    quantiles: Sequence[tuple[str, Sequence[float], Sequence[str]]],
+    extra: Sequence[Column] = (),
+) -> DataFrame:
+    """One row per group: the ``extra`` aggregates and exact quantile columns.
+
+    ``quantiles`` lists ``(column, probabilities, output names)``; each is
+    computed with :func:`ranked_quantiles`, so a group of any size is spread
+    over many tasks. A group whose values are all NULL gets NULL quantiles.
+    """
+    keys = list(keys)
+    out = df.groupBy(*keys).agg(*extra) if extra else df.select(*keys).distinct()
+    for x, probs, names in quantiles:
+        q = ranked_quantiles(df, keys, x, probs, out="_q", count_out="_qn")
+        cols = q.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+        out = join_null_safe(out, cols, keys, "left")
+    return out

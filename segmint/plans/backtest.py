@@ -19,6 +19,8 @@ from ..operators.aggregates import (
     exact_quantiles,
     profile_columns,
     quantile_grid,
+    quantile_report,
+    ranked_quantiles,
     weighted_median,
     with_weighted_median_candidate,
 )
@@ -127,34 +129,37 @@ class Backtest:
     @cached_property
     def backtest_progress_report(self) -> DataFrame:
         """Median progress and play share by segment for players who spent over the minimum."""
-        return self.spenders().groupBy("segment").agg(
-            F.count(F.lit(1)).alias("players"),
-            F.median("progress").alias("median_progress"),
-            F.median("play_share").alias("median_play_share"),
+        return quantile_report(
+            self.spenders(), ["segment"],
+            [("progress", [0.5], ["median_progress"]), ("play_share", [0.5], ["median_play_share"])],
+            [F.count(F.lit(1)).alias("players")],
         )
 
     @cached_property
     def backtest_level_share(self) -> DataFrame:
         """Median play share by level bucket for players who spent over the minimum."""
-        return self.spenders().groupBy("level_bucket").agg(
-            F.count(F.lit(1)).alias("players"),
-            F.median("play_share").alias("median_play_share"),
+        return quantile_report(
+            self.spenders(), ["level_bucket"], [("play_share", [0.5], ["median_play_share"])],
+            [F.count(F.lit(1)).alias("players")],
         )
 
     @cached_property
     def backtest_top_progress(self) -> DataFrame:
         """Upper progress quantiles per segment."""
-        return quantile_grid(self.backtest_segments, ["segment"], "progress", TOP_PROGRESS_Q, "q", "progress")
+        q = ranked_quantiles(self.backtest_segments, ["segment"], "progress", TOP_PROGRESS_Q, out="_q")
+        probs = F.array(*[F.lit(p) for p in TOP_PROGRESS_Q])
+        return q.select(
+            "segment", F.posexplode(F.arrays_zip(probs.alias("p"), F.col("_q").alias("v"))).alias("_i", "_pv")
+        ).select("segment", F.col("_pv.p").alias("q"), F.col("_pv.v").alias("progress"))
 
     @cached_property
     def backtest_ratio_spread(self) -> DataFrame:
         """Spread of players' median bet ratio by segment."""
-        q = exact_quantiles("median_ratio", [0.05, 0.10, 0.90, 0.95])
-        agg = self.backtest_segments.groupBy("segment").agg(
-            F.count(F.lit(1)).alias("players"), q.alias("_q"), F.max("median_ratio").alias("max_ratio")
-        )
-        return agg.select("segment", "players", *[F.col("_q")[i].alias(n) for i, n in
-                                                    enumerate(["p05", "p10", "p90", "p95"])], "max_ratio")
+        return quantile_report(
+            self.backtest_segments, ["segment"],
+            [("median_ratio", [0.05, 0.10, 0.90, 0.95], ["p05", "p10", "p90", "p95"])],
+            [F.count(F.lit(1)).alias("players"), F.max("median_ratio").alias("max_ratio")],
+        ).select("segment", "players", "p05", "p10", "p90", "p95", "max_ratio")
 
     @cached_property
     def level_quantiles(self) -> DataFrame:

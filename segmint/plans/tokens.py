@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, FIGURE_RARITY, PromotionSettings
 from ..functions.expressions import sample_by_rate, uniform_draw
-from ..operators.aggregates import active_totals, approx_median, exact_quantiles
+from ..operators.aggregates import active_totals, approx_median, quantile_report
 from ..operators.calibration import allocate_budget
 from ..operators.facts import dedupe_events, union_events
 from ..operators.joins import level_multipliers, lookup_with_default, settings
@@ -178,11 +178,12 @@ class Tokens:
                          F.col("wager").cast("double")),
             c.payout_digits,
         )
-        q = exact_quantiles(payout, [0.05, 0.5, 0.95, 0.99])
-        return j.groupBy("segment").agg(F.count(F.lit(1)).alias("users"), q.alias("_q")).select(
-            F.col("segment").cast("int").alias("segment"), "users",
-            *[F.col("_q")[i].alias(n) for i, n in enumerate(["p05", "p50", "p95", "p99"])],
+        report = quantile_report(
+            j.withColumn("payout", payout), ["segment"],
+            [("payout", [0.05, 0.5, 0.95, 0.99], ["p05", "p50", "p95", "p99"])],
+            [F.count(F.lit(1)).alias("users")],
         )
+        return report.select(F.col("segment").cast("int").alias("segment"), "users", "p05", "p50", "p95", "p99")
 
     @cached_property
     def payout_report(self) -> DataFrame:

@@ -248,3 +248,29 @@ def test_salted_lookup_equals_plain_lookup(spark):
     split = lookup_with_default(facts, members, hot=hot, salts=8)
     assert sorted(tuple(r) for r in split.collect()) == plain
     assert split.columns == ["user_id", "event_id", "bet", "segment"]
+
+
+def test_ranked_quantiles_equal_exact_percentiles(spark):
+    import random
+
+    from segmint.operators.aggregates import ranked_quantiles
+
+    rng = random.Random(5)
+    rows = []
+    for g, n in ((1, 4000), (2, 1), (None, 250), (4, 2), (5, 777)):
+        for _ in range(n):
+            pick = rng.random()
+            v = None if pick < 0.05 else (0.0 if pick < 0.3 else (rng.random() * 100 if g != 5 else float(rng.randint(0, 9))))
+            rows.append((g, v))
+    rows.append((6, None))
+    df = spark.createDataFrame(rows, "g int, x double")
+    probs = [0.0, 0.05, 0.1, 0.33, 0.5, 0.9, 0.95, 0.99, 1.0]
+    got = {r.g: (r.n, r.q) for r in ranked_quantiles(df, ["g"], "x", probs, buckets=40).collect()}
+    want = {r.g: (r.n, r.q) for r in df.groupBy("g").agg(F.count("x").alias("n"),
+                                                         exact_quantiles("x", probs).alias("q")).collect()}
+    assert set(got) == {k for k, (n, _) in want.items() if n > 0}
+    for k, (n, q) in got.items():
+        assert n == want[k][0]
+        assert q == pytest.approx(want[k][1], rel=1e-12, abs=1e-12)
+    whole = ranked_quantiles(df, [], "x", probs, buckets=13).first().q
+    assert whole == pytest.approx(df.agg(exact_quantiles("x", probs).alias("q")).first().q, rel=1e-12)
