@@ -77,6 +77,22 @@ def progression(cumulative: DataFrame, segments: DataFrame, units: DataFrame,
     )
 
 
+def stage_distribution(stages: DataFrame) -> DataFrame:
+    """Users at each stage per segment and figure, taking each user's last reward day.
+
+    Each user's final stage per figure is picked with ``max_by`` on the day (a
+    per-key aggregate that combines on the map side), then users are counted
+    per segment, figure and stage. A NULL stage (no unit for the segment) is
+    its own group.
+    """
+    last = stages.groupBy("user_id", "item_id").agg(
+        F.max_by(F.struct("segment", "stage"), F.col("day")).alias("_s")
+    )
+    return last.groupBy(
+        F.col("_s.segment").alias("segment"), "item_id", F.col("_s.stage").alias("stage")
+    ).agg(F.count(F.lit(1)).alias("users"))
+
+
 def pool_presence_histogram(pool: DataFrame) -> DataFrame:
     """Chests per tier and pattern of positive figure counts per rarity."""
     def positives(rarity: str) -> F.Column:
@@ -135,6 +151,11 @@ def run_progression(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(stages, table_path(spark, base_dir, "stages"))
 
 
+def run_stage_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users per segment, figure and final stage of the promotion."""
+    return stage_distribution(run_progression(spark, base_dir))
+
+
 def run_pool_presence_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chests per tier and pattern of positive figures per rarity."""
     return pool_presence_histogram(Warehouse(spark, base_dir).chest_pool)

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, FIGURE_RARITY, PromotionSettings
@@ -166,6 +166,27 @@ class Tokens:
         spins = self.rewards.promo_spins.where(F.col("bet") > 0)
         return active_totals(spins, "user_id", "bet", self.cfg.active_min_bets)
 
+    def heaviest_accounts(self, k: int = 20) -> DataFrame:
+        """The ``k`` accounts with the most promotion spins, with their share of spins and wager.
+
+        Spins and wager are summed per user with map-side combining; the top
+        ``k`` is taken per partition and merged, so no task sees more than its
+        own users. The two table totals reach the driver as numbers only.
+        """
+        spins = self.rewards.promo_spins
+        per_user = spins.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("spins"), F.sum("bet").alias("wager")
+        )
+        totals = per_user.agg(F.sum("spins").alias("s"), F.sum("wager").alias("w")).first()
+        top = per_user.orderBy(F.desc("spins"), F.asc("user_id")).limit(k)
+        order = Window.orderBy(F.desc("spins"), F.asc("user_id"))
+        return top.select(
+            F.row_number().over(order).cast("int").alias("rank"),
+            "user_id", "spins", F.col("wager").cast("long").alias("wager"),
+            F.try_divide(F.col("spins").cast("double"), F.lit(float(totals["s"] or 0))).alias("spin_share"),
+            F.try_divide(F.col("wager").cast("double"), F.lit(float(totals["w"] or 0))).alias("wager_share"),
+        )
+
     def payout_report_of(self, spin_tokens: DataFrame) -> DataFrame:
         """Spread by segment of spin-token value relative to wager for active players."""
         c = self.cfg
@@ -271,6 +292,11 @@ def run_active_wagers(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tokens(spark, base_dir).active_wagers
 
 
+def run_hot_user_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 accounts with the most promotion spins and their share of spins and wager."""
+    return _tokens(spark, base_dir).heaviest_accounts(20)
+
+
 def run_payout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread by segment of spin-token value relative to wager."""
     return tokens_job(spark, base_dir).payout_report

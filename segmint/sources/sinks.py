@@ -46,11 +46,14 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{tables_root(spark)}/{tag}/{name}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                rows_per_file: int | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 

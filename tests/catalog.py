@@ -50,6 +50,7 @@ BATCH_QUERIES = {
     "derive_thresholds": progress.run_derive_thresholds,
     "cumulative_medals": progress.run_cumulative_medals,
     "progression": progress.run_progression,
+    "stage_distribution": progress.run_stage_distribution,
     "pool_presence_histogram": progress.run_pool_presence_histogram,
     "pool_positive_stats": progress.run_pool_positive_stats,
     "pool_mean_pivot": progress.run_pool_mean_pivot,
@@ -59,6 +60,7 @@ BATCH_QUERIES = {
     "rankup_tokens": tokens.run_rankup_tokens,
     "token_ledger": tokens.run_token_ledger,
     "active_wagers": tokens.run_active_wagers,
+    "hot_user_share": tokens.run_hot_user_share,
     "payout_report": tokens.run_payout_report,
     "discount_report": tokens.run_discount_report,
     "token_settings_checks": tokens.run_token_settings_checks,

@@ -66,3 +66,15 @@ def test_jdbc_round_trip(spark, scratch):
     back = read_database(spark, url, "EVENTS", split_column="EVENT_ID", bounds=(0, 200), partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert back.count() == 200
+
+
+def test_import_stores_facts_by_day(spark, small_dir, scratch):
+    from segmint.plans.loading import import_warehouse_tables
+    from segmint.sources.tables import Warehouse
+
+    wh = Warehouse(spark, small_dir)
+    counts = import_warehouse_tables(spark, wh, lambda name: f"{scratch}/{name}", facts=("purchases",))
+    got = {r.day: r.rows for r in counts.collect()}
+    cal = __import__("segmint.config", fromlist=["DEFAULT_SETTINGS"]).DEFAULT_SETTINGS.calendar
+    direct = wh.purchases.where(F.col("day").between(cal.history_start, cal.promo_end)).groupBy("day").count()
+    assert got == {r.day: r["count"] for r in direct.collect()}
