@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from segmint.config import DEFAULT_SETTINGS
 from segmint.sources.sinks import materialize, write_database, write_delimited, write_period
 from segmint.sources.tables import check_settings, read_database, read_delimited
 
@@ -75,6 +76,6 @@ def test_import_stores_facts_by_day(spark, small_dir, scratch):
     wh = Warehouse(spark, small_dir)
     counts = import_warehouse_tables(spark, wh, lambda name: f"{scratch}/{name}", facts=("purchases",))
     got = {r.day: r.rows for r in counts.collect()}
-    cal = __import__("segmint.config", fromlist=["DEFAULT_SETTINGS"]).DEFAULT_SETTINGS.calendar
+    cal = DEFAULT_SETTINGS.calendar
     direct = wh.purchases.where(F.col("day").between(cal.history_start, cal.promo_end)).groupBy("day").count()
     assert got == {r.day: r["count"] for r in direct.collect()}
