@@ -222,16 +222,21 @@ def apply_overrides(
 
 
 def priority_union(frames: Sequence[DataFrame], key: str = "user_id") -> DataFrame:
-    """Union of frames with the same columns; a key keeps the row of the earliest frame."""
-    tagged = None
-    for i, f in enumerate(frames):
-        t = f.withColumn("_priority", F.lit(i))
-        tagged = t if tagged is None else tagged.unionByName(t)
-    cols = [c for c in tagged.columns if c not in (key, "_priority")]
-    best = tagged.groupBy(key).agg(
-        F.min_by(F.struct(*cols), F.col("_priority")).alias("_row")
-    )
-    return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    """Union of frames with the same columns; a key keeps the row of the earliest frame.
+
+    Each frame keeps one row per key (repeats of a key within a frame are
+    copies), and a later frame adds only keys absent from every earlier one,
+    by anti-joins on the key. No rows are sorted or gathered per key.
+    """
+    out = None
+    seen = None
+    for f in frames:
+        one = f.dropDuplicates([key])
+        fresh = one if seen is None else one.join(seen, key, "left_anti")
+        out = fresh if out is None else out.unionByName(fresh)
+        keys = one.select(key)
+        seen = keys if seen is None else seen.unionByName(keys)
+    return out
 
 
 def dedupe_first(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

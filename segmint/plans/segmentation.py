@@ -228,17 +228,19 @@ def select_cohorts(snapshot: DataFrame, cfg: PromotionSettings = DEFAULT_SETTING
 
 
 def segment_settings(rules: DataFrame) -> DataFrame:
-    """Per segment, the settings of its rule with the lowest ``rule_order`` and its effort target."""
-    first = rules.groupBy("segment").agg(
-        F.min_by(F.struct("base_effort", "uplift_buffer", "extra_buffer", "effort_platinum", "name"),
-                 F.col("rule_order")).alias("r")
-    )
-    return first.select(
+    """Per segment, the settings of its rule with the lowest ``rule_order`` and its effort target.
+
+    The rule order is unique, so the first rule is found with a plain minimum
+    and joined back to the (broadcast) rule table.
+    """
+    first = rules.groupBy("segment").agg(F.min("rule_order").alias("rule_order"))
+    picked = first.join(settings(rules.drop("segment")), "rule_order", "inner")
+    return picked.select(
         "segment",
-        F.col("r.name").alias("name"),
-        F.col("r.base_effort").alias("base_effort"),
-        F.col("r.effort_platinum").alias("effort_platinum"),
-        effort_target("r.base_effort", "r.uplift_buffer", "r.extra_buffer").alias("target"),
+        "name",
+        "base_effort",
+        "effort_platinum",
+        effort_target("base_effort", "uplift_buffer", "extra_buffer").alias("target"),
     )
 
 
