@@ -21,7 +21,6 @@ from ..operators.aggregates import (
     quantile_grid,
     quantile_report,
     ranked_quantiles,
-    weighted_median,
     with_weighted_median_candidate,
 )
 from ..operators.joins import lookup_with_default, price_lookup, settings
@@ -257,5 +256,3 @@ def run_profile_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of purchase amounts, coins and levels."""
     return _bt(spark, base_dir).profile_purchases
 
-
-__all__ = ["Backtest", "weighted_median"]
