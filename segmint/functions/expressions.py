@@ -148,3 +148,18 @@ def level_bucket(level: str | Column, width: int = 50) -> Column:
     """The level rounded down to a multiple of ``width``."""
     lv = col(level)
     return (lv - F.pmod(lv, F.lit(width))).cast("int")
+
+
+def epoch_micros(ts: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 of a zone-less timestamp, without any time zone.
+
+    Casting a zone-less timestamp to a zoned one reads it in the session time
+    zone, which skips or repeats an hour at daylight-saving changes and can put
+    two values out of order. The date, hour, minute and second fields of a
+    zone-less value involve no zone, so the offset is built from them.
+    """
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86400 + F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60
+    fraction = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return seconds * 1_000_000 + fraction

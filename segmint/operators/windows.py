@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.expressions import epoch_micros
 
 
 def score_bands_column(
@@ -108,9 +111,11 @@ def global_row_number(
     gives the same numbers.
     """
     step = F.lit(int(bucket_seconds) * 1_000_000)
-    bucket = F.coalesce(
-        F.floor(F.unix_micros(F.col(time_col).cast("timestamp")) / step), F.lit(-(2**62))
-    ).cast("long")
+    if isinstance(df.schema[time_col].dataType, T.TimestampNTZType):
+        micros = epoch_micros(time_col)
+    else:
+        micros = F.unix_micros(F.col(time_col).cast("timestamp"))
+    bucket = F.coalesce(F.floor(micros / step), F.lit(-(2**62))).cast("long")
     staged = df.withColumn("_bucket", bucket)
     counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -274,3 +274,17 @@ def test_ranked_quantiles_equal_exact_percentiles(spark):
         assert q == pytest.approx(want[k][1], rel=1e-12, abs=1e-12)
     whole = ranked_quantiles(df, [], "x", probs, buckets=13).first().q
     assert whole == pytest.approx(df.agg(exact_quantiles("x", probs).alias("q")).first().q, rel=1e-12)
+
+
+def test_global_row_number_ignores_daylight_saving(spark):
+    rows = [(1, dt.datetime(2025, 3, 9, 1, 59)), (2, dt.datetime(2025, 3, 9, 2, 30)),
+            (3, dt.datetime(2025, 3, 9, 3, 15)), (4, dt.datetime(2025, 11, 2, 1, 30)),
+            (5, dt.datetime(2025, 11, 2, 1, 10))]
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = {r.event_id: r.n for r in global_row_number(df, ["ts", "event_id"], "ts", out="n").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {1: 1, 2: 2, 3: 3, 5: 4, 4: 5}
