@@ -22,6 +22,7 @@ from ..operators.joins import (
     band_join,
     classify_by_rules,
     drop_members,
+    interval_join,
     level_multipliers,
     price_lookup,
     priority_union,
@@ -291,15 +292,9 @@ class Segmentation:
     def play_scores(self) -> DataFrame:
         """Play of each payer inside the payer's peak window; zeros for payers without play."""
         cal = self.cal
-        windows = self.peak_window.select(
-            F.col("user_id").alias("_wuser"), "window_start", "window_end", "decay"
-        )
+        windows = self.peak_window.select("user_id", "window_start", "window_end")
         groups = bet_groups(self.wh.spin_totals, cal.history_start, cal.history_end, ("user_id", "day", "level"))
-        inside = groups.join(
-            windows,
-            (F.col("user_id") == F.col("_wuser")) & F.col("day").between(F.col("window_start"), F.col("window_end")),
-            "inner",
-        ).drop("_wuser", "window_start", "window_end", "decay")
+        inside = interval_join(groups, windows, "user_id", "day").drop("window_start", "window_end")
         totals = play_totals(attach_ratio_score(inside, self.wh.levels, self.bands, self.cfg))
         payers = self.peak_window.select("user_id", "decay")
         out = payers.join(totals, "user_id", "left")
