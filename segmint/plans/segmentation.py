@@ -171,13 +171,15 @@ def rolling_window_totals(grid: DataFrame, cfg: PromotionSettings) -> DataFrame:
 def bet_groups(spin_totals: DataFrame, start, end, keys: tuple[str, ...]) -> DataFrame:
     """Distinct daily bet rows of ``[start, end]`` grouped by ``keys`` and average bet.
 
-    The rows are hash partitioned once on (user, day, level); both the removal
-    of repeated rows and the grouping reuse that partitioning, and no task gets
-    more than one user-day-level.
+    The daily totals are already aggregated per user, day, level and bet size,
+    so even the busiest account has only a few rows per day. They are hash
+    partitioned once on the user; the removal of repeated rows, the grouping,
+    the join with per-user windows and the per-user medians all reuse that
+    partitioning.
     """
     rows = (
         scan_period(spin_totals, start, end)
-        .repartition("user_id", "day", "level")
+        .repartition("user_id")
         .distinct()
         .withColumn("avg_bet", F.try_divide(F.col("bet_total").cast("double"), F.col("bet_count").cast("double")))
     )
