@@ -264,7 +264,7 @@ def ranked_quantiles(
     )
     q = join_null_safe(wanted.select(*keys, "_i", "_pos", "_lo", "_hi"), values, [*keys, "_i"])
     interp = F.when(F.col("_lo") == F.col("_hi"), F.col("_xlo")).otherwise(
-        (F.col("_hi") - F.col("_pos")) * F.col("_xlo") + (F.col("_pos") - F.col("_lo")) * F.col("_xhi")
+        F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * (F.col("_pos") - F.col("_lo"))
     )
     arrays = q.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_i", interp.alias("_v")))), lambda s: s["_v"]).alias(out)
