@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -22,9 +23,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if v != v else round(v, 6)
+        return None if v != v else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.isoformat()
     if isinstance(v, dt.date):
@@ -33,7 +34,21 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
+    return tuple((x is None, "" if x is None else (f"{x:.6g}" if isinstance(x, float) else str(x))) for x in row)
+
+
+def same_rows(got: list[tuple], expected: list[tuple], rel: float = 1e-9) -> bool:
+    """Equal row lists, with doubles equal up to a relative ``rel``."""
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(got, expected):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def rows_of_spark(df) -> list[tuple]:
