@@ -7,6 +7,7 @@ work on at most one row per distinct (level, bet size).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from ..operators.aggregates import (
     with_weighted_median_candidate,
 )
 from ..operators.joins import lookup_with_default, price_lookup, settings
+from ..sources.sinks import materialize, table_path
 from ..sources.tables import Warehouse
 from .rewards import Rewards, with_bet_ratio
 from .segmentation import (
@@ -43,12 +45,21 @@ class Backtest:
     """Promotion play and purchases measured against each user's segment target."""
 
     def __init__(self, wh: Warehouse, cfg: PromotionSettings = DEFAULT_SETTINGS,
-                 segmentation: Segmentation | None = None, segments: DataFrame | None = None):
+                 segmentation: Segmentation | None = None, segments: DataFrame | None = None,
+                 stage: Callable[[str], str] | None = None):
         self.wh = wh
         self.cfg = cfg
         self.cal = cfg.calendar
         self.seg = segmentation or Segmentation(wh, cfg)
         self.rewards = Rewards(wh, cfg, self.seg, segments=segments)
+        self._stage = stage
+
+    @cached_property
+    def player_table(self) -> DataFrame:
+        """The per-player back-test, staged once when the reports read it several times."""
+        if self._stage is None:
+            return self.backtest_segments
+        return materialize(self.backtest_segments, self._stage("backtest_players"))
 
     @cached_property
     def bet_histogram(self) -> DataFrame:
@@ -123,7 +134,7 @@ class Backtest:
         )
 
     def spenders(self) -> DataFrame:
-        return self.backtest_segments.where(F.col("amount") > F.lit(self.cfg.backtest_min_amount))
+        return self.player_table.where(F.col("amount") > F.lit(self.cfg.backtest_min_amount))
 
     @cached_property
     def backtest_progress_report(self) -> DataFrame:
@@ -145,7 +156,7 @@ class Backtest:
     @cached_property
     def backtest_top_progress(self) -> DataFrame:
         """Upper progress quantiles per segment."""
-        q = ranked_quantiles(self.backtest_segments, ["segment"], "progress", TOP_PROGRESS_Q, out="_q")
+        q = ranked_quantiles(self.player_table, ["segment"], "progress", TOP_PROGRESS_Q, out="_q")
         probs = F.array(*[F.lit(p) for p in TOP_PROGRESS_Q])
         return q.select(
             "segment", F.posexplode(F.arrays_zip(probs.alias("p"), F.col("_q").alias("v"))).alias("_i", "_pv")
@@ -155,7 +166,7 @@ class Backtest:
     def backtest_ratio_spread(self) -> DataFrame:
         """Spread of players' median bet ratio by segment."""
         return quantile_report(
-            self.backtest_segments, ["segment"],
+            self.player_table, ["segment"],
             [("median_ratio", [0.05, 0.10, 0.90, 0.95], ["p05", "p10", "p90", "p95"])],
             [F.count(F.lit(1)).alias("players"), F.max("median_ratio").alias("max_ratio")],
         ).select("segment", "players", "p05", "p10", "p90", "p95", "max_ratio")
@@ -198,8 +209,9 @@ def _bt(spark: SparkSession, base_dir: str) -> Backtest:
 
 
 def backtest_job(spark: SparkSession, base_dir: str) -> Backtest:
-    """The back-test over the stored segment table."""
-    return Backtest(Warehouse(spark, base_dir), segments=stored_segments(spark, base_dir))
+    """The back-test over the stored segment table, staging the per-player table for the reports."""
+    return Backtest(Warehouse(spark, base_dir), segments=stored_segments(spark, base_dir),
+                    stage=lambda name: table_path(spark, base_dir, name))
 
 
 def run_bet_histogram(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ settings."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,11 +89,13 @@ def token_settings_checks(token_settings: DataFrame, cfg: PromotionSettings = DE
 class Tokens:
     """Token grants and cost reports of one promotion."""
 
-    def __init__(self, wh: Warehouse, cfg: PromotionSettings = DEFAULT_SETTINGS, rewards: Rewards | None = None):
+    def __init__(self, wh: Warehouse, cfg: PromotionSettings = DEFAULT_SETTINGS, rewards: Rewards | None = None,
+                 stage: Callable[[str], str] | None = None):
         self.wh = wh
         self.cfg = cfg
         self.cal = cfg.calendar
         self.rewards = rewards or Rewards(wh, cfg)
+        self._stage = stage
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -198,8 +201,11 @@ class Tokens:
                          F.col("wager").cast("double")),
             c.payout_digits,
         )
+        per_user = j.select("segment", payout.alias("payout"))
+        if self._stage is not None:
+            per_user = materialize(per_user, self._stage("payouts"))
         report = quantile_report(
-            j.withColumn("payout", payout), ["segment"],
+            per_user, ["segment"],
             [("payout", [0.05, 0.5, 0.95, 0.99], ["p05", "p50", "p95", "p99"])],
             [F.count(F.lit(1)).alias("users")],
         )
@@ -250,7 +256,8 @@ def _tokens(spark: SparkSession, base_dir: str) -> Tokens:
 
 def tokens_job(spark: SparkSession, base_dir: str) -> Tokens:
     """Token grants over the stored segment table."""
-    return Tokens(Warehouse(spark, base_dir), rewards=rewards_job(spark, base_dir))
+    return Tokens(Warehouse(spark, base_dir), rewards=rewards_job(spark, base_dir),
+                  stage=lambda name: table_path(spark, base_dir, name))
 
 
 def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame) -> DataFrame:
