@@ -9,9 +9,11 @@ lost executor recomputes from the stored table rather than from the raw facts.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ def tables_root(spark: SparkSession) -> str:
 
     On a cluster the folder must be shared, so it comes from ``segmint.tables.dir``
     or ``spark.checkpoint.dir``. A local-mode session with neither set gets a
-    fresh temporary folder, recorded as its ``spark.checkpoint.dir``.
+    fresh temporary folder, recorded as its ``segmint.tables.dir``.
     """
     root = spark.conf.get(TABLES_DIR_KEY, None)
     if not root:
@@ -35,27 +37,44 @@ def tables_root(spark: SparkSession) -> str:
                     f"set {TABLES_DIR_KEY} or spark.checkpoint.dir to a folder shared by the cluster"
                 )
             checkpoint = tempfile.mkdtemp(prefix="segmint-")
-            spark.conf.set("spark.checkpoint.dir", checkpoint)
+            spark.conf.set(TABLES_DIR_KEY, f"{checkpoint}/segmint-tables")
         root = checkpoint.rstrip("/") + "/segmint-tables"
     return root.rstrip("/")
 
 
 def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
-    """Path of the result table ``name`` computed from the facts in ``source_dir``."""
-    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source_dir.rstrip("/")) or "tables")
-    return f"{tables_root(spark)}/{tag}/{name}"
+    """Path of the result table ``name`` computed from the facts in ``source_dir``.
+
+    The folder carries a digest of the whole source path, so two warehouses
+    whose folders share a last name never share results.
+    """
+    source = source_dir.rstrip("/")
+    tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(source) or "tables")
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return f"{tables_root(spark)}/{tag}-{digest}/{name}"
 
 
 def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 rows_per_file: int | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new run of the table at ``path`` and return that run read back.
+
+    Every call writes its own folder below ``path``. DataFrames returned by
+    earlier calls keep reading their own files, whatever runs later or at the
+    same time. Old runs stay until the owner of the tables folder clears it.
+    """
+    run = f"{path}/run-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(run)
+    return df.sparkSession.read.schema(df.schema).parquet(run)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate step to the tables folder and return it read back."""
+    return materialize(df, f"{tables_root(df.sparkSession)}/stages/{name}")
 
 
 def write_period(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_SETTINGS
-from segmint.sources.sinks import materialize, write_database, write_delimited, write_period
+from segmint.sources.sinks import materialize, table_path, write_database, write_delimited, write_period
 from segmint.sources.tables import check_settings, read_database, read_delimited
 
 
@@ -33,11 +33,16 @@ def test_write_period_repeat_and_resume(spark, scratch):
     )
 
 
-def test_materialize_replaces(spark, scratch):
+def test_earlier_results_survive_later_runs(spark, scratch):
     path = f"{scratch}/table"
-    materialize(_rows(spark), path)
+    first = materialize(_rows(spark), path)
     again = materialize(_rows(spark).where("event_id < 5"), path)
-    assert again.count() == 5
+    assert (first.count(), again.count()) == (200, 5)
+
+
+def test_same_folder_name_in_two_places_stays_apart(spark):
+    assert table_path(spark, "s3://a/promo", "ledger") != table_path(spark, "s3://b/promo", "ledger")
+    assert table_path(spark, "s3://a/promo/", "ledger") == table_path(spark, "s3://a/promo", "ledger")
 
 
 def test_delimited_round_trip(spark, scratch):
