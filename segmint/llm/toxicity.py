@@ -7,12 +7,11 @@ features, fitted on a bounded sample of labelled texts, gives the score.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .corpus import labelled_sample, read, utf8
@@ -82,34 +81,32 @@ def fit_toxicity(texts: list[str], toxic: list[int], steps: int = 60, min_count:
     return ToxicityModel(ratio, ratio * weight, float(bias))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Toxicity of each whole text of ``docs`` (``doc_id``, ``text``): doc_id, score from 0 to 1.
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """Toxicity of each whole text, from 0 to 1; null and empty texts score as one without known n-grams."""
 
-    Null and empty texts get the score of a text without known n-grams.
-    Repeated rows each get their score; other columns are ignored.
-    """
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
         seen = np.zeros(len(model.ratio), bool)
-        for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            z = np.full(len(batch), model.bias)
-            for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
-                seen[ngram_buckets(lowered(data[start:end]))] = True
-                buckets = np.flatnonzero(seen)
-                seen[buckets] = False
-                ratio = model.ratio[buckets]
-                z[row] += model.weight[buckets].sum() / np.sqrt((ratio * ratio).sum() + 1e-9)
-            yield pa.record_batch({"doc_id": batch.column(0), "score": 1 / (1 + np.exp(-z))})
+        data, offsets = utf8(texts)
+        z = np.full(len(texts), model.bias)
+        for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+            seen[ngram_buckets(lowered(data[start:end]))] = True
+            buckets = np.flatnonzero(seen)
+            seen[buckets] = False
+            ratio = model.ratio[buckets]
+            z[row] += model.weight[buckets].sum() / np.sqrt((ratio * ratio).sum() + 1e-9)
+        return pa.array(1 / (1 + np.exp(-z)))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+    return score(text)
 
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, rows_per_label: int = 2_000, max_chars: int = 20_000
 ) -> ToxicityModel:
-    """Fits the model on at most ``rows_per_label`` documents of each class of ``labels.toxic``."""
+    """Fits the model on at most ``rows_per_label`` documents of each class of ``labels.toxic`` (0 or 1).
+
+    Rows with a null and texts over ``max_chars`` take no part in learning.
+    """
     sample = labelled_sample(docs, labels.where(F.col("toxic").isin(0, 1)), "toxic", rows_per_label, max_chars)
     return fit_toxicity([t for _, t in sample], [int(y) for y, _ in sample])
 
@@ -118,7 +115,6 @@ def run_toxicity_scores(spark: SparkSession, tables: str, threshold: float = 0.3
     """Toxicity of all documents; a quarter of them, chosen by id, is held out of learning."""
     docs, labels = read(spark, tables, "documents"), read(spark, tables, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    scored = score_toxicity(docs, learn_toxicity(docs, labels.where(~held_out)))
-    return scored.select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
-    )
+    model = learn_toxicity(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
