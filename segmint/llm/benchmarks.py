@@ -18,32 +18,33 @@ UNITS = "mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|cl|l|s|sec|min|h|hr|hrs|k
 NAME, NUMBER, UNIT = "\u0001n", "\u0001d", "\u0001u"
 
 
-def template_words(text: Column) -> Column:
-    """Words in lower case without punctuation; names, numbers and units as placeholders.
+def template(text: Column) -> Column:
+    """The text in lower case without punctuation; names, numbers and units as placeholders.
 
     A name is a capitalised word that does not begin a sentence. A unit is a
-    unit's sign right after a number. The array has one entry for each
-    word of ``raw_words``.
+    unit's sign right after a number. Blanks stay, so words keep their places.
     """
     named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{N}'’-]*", NAME)
     lowered = F.lower(F.translate(named, ".,;:!?\"'()[]", ""))
     digits = F.regexp_replace(lowered, rf"(?<!\S)([$€£]?\d\S*?)(\s+)(?:{UNITS})(?!\S)", rf"$1$2{UNIT}")
-    digits = F.regexp_replace(digits, rf"(?<!\S)[$€£]?\d\S*", NUMBER)
-    return F.split(F.when(text.rlike(r"\d"), digits).otherwise(lowered), r"\s+")
+    digits = F.regexp_replace(digits, r"(?<!\S)[$€£]?\d\S*", NUMBER)
+    return F.when(text.rlike(r"\d"), digits).otherwise(lowered)
 
 
 def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
     """Every window of ``size`` template words: the key, its place, its hash and the values of its placeholders."""
-    words = texts.where(F.col("text").isNotNull()).select(
-        key, F.split("text", r"\s+").alias("raw"), template_words(F.col("text")).alias("words")
+    none = F.array().cast("array<string>")
+    forms = texts.where(F.col("text").isNotNull()).select(key, "text", template(F.col("text")).alias("form"))
+    words = forms.select(key, "text", F.split("form", r"\s+").alias("words"), F.contains("form", F.lit("\u0001")).alias("open"))
+    values = F.zip_with(F.split("text", r"\s+"), "words", lambda r, w: F.when(w.startswith("\u0001"), r))
+    words = words.where(F.size("words") >= size).select(
+        key, "open", F.transform("words", lambda w: F.xxhash64(w)).alias("words"), F.when(F.col("open"), values).alias("values")
     )
-    values = F.zip_with("raw", "words", lambda r, w: F.when(w.startswith("\u0001"), r))
-    words = words.where(F.size("words") >= size).select(key, "words", values.alias("values"))
     window = F.transform(
         F.sequence(F.lit(1), F.size("words") - size + 1),
         lambda i: F.struct(
             F.xxhash64(F.slice("words", i, size)).alias("hash"),
-            F.array_compact(F.slice("values", i, size)).alias("slots"),
+            F.when(F.col("open"), F.array_compact(F.slice("values", i, size))).otherwise(none).alias("slots"),
         ),
     )
     return words.select(key, F.posexplode(window).alias("place", "w")).select(key, "place", "w.hash", "w.slots")
