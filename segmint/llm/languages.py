@@ -34,7 +34,7 @@ def fit_dictionaries(
 
 
 def identify_languages(
-    docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, block_bytes: int = 8_192, level: int = 1
+    docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02, block_bytes: int = 8_192, level: int = 6
 ) -> DataFrame:
     """Language of each text of ``docs`` (``doc_id``, ``text``): doc_id, lang_pred, score, reliable.
 

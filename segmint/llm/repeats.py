@@ -76,17 +76,17 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     key = np.ndarray((n,), ">u8", padded.data, strides=(1,)).astype(np.uint64)
     order = np.argsort(key, kind="stable")
     new = np.r_[True, key[order][1:] != key[order][:-1]]
-    rank = np.empty(n + 1, np.int64)
-    rank[n] = -1
+    rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     span = 8
     while True:
         tied = np.flatnonzero(~(new & np.r_[new[1:], True]))
         if not len(tied):
-            return order, rank[:n]
+            return order, rank
         at = order[tied]
         head = rank[at]
-        after = rank[np.minimum(at + span, n)]
+        # Where both end within the compared length, the shorter suffix comes first.
+        after = np.where(at + span < n, rank[np.minimum(at + span, n - 1)], n - 1 - at - span)
         again = np.lexsort((after, head))
         order[tied], head, after = at[again], head[again], after[again]
         new[tied] = np.r_[True, (head[1:] != head[:-1]) | (after[1:] != after[:-1])]

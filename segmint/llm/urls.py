@@ -66,7 +66,7 @@ def lexical_features(pages: DataFrame) -> DataFrame:
         F.aggregate(share, F.lit(0.0), lambda a, p: a - F.coalesce(p * F.log2(p), F.lit(0.0))).alias("entropy"),
         F.when(url.contains("?"), F.size(F.split(F.substring_index(url, "?", -1), "&"))).otherwise(0).alias("parameters"),
         (F.length(url) - F.length(F.replace(url, F.lit("-"), F.lit("")))).alias("hyphens"),
-        F.concat_ws("/", F.substring_index("host", ".", -1), F.split("path", "/")[1]).alias("suffix"),
+        F.concat_ws("/", F.substring_index("host", ".", -1), F.get(F.split("path", "/"), F.lit(1))).alias("suffix"),
     )
 
 
