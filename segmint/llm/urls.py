@@ -78,7 +78,7 @@ def with_features(urls: DataFrame) -> DataFrame:
 
 def judge_urls(
     pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFrame, rows_per_label: int = 10_000,
-    trees: int = 12, max_suffixes: int = 1_000,
+    trees: int = 12, min_suffix_rows: int = 50, max_suffixes: int = 1_000,
 ) -> DataFrame:
     """Verdict on each URL of ``pages`` (``page_id``, ``url``): page_id, host, path, rule, verdict, score.
 
@@ -101,6 +101,7 @@ def judge_urls(
     suffixes = (
         labelled.groupBy("suffix")
         .agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
+        .where(F.col("n") >= min_suffix_rows)  # the label of a few rows would give itself away
         .orderBy(F.desc("n"), "suffix")
         .limit(max_suffixes)  # rarer suffixes count as unknown, so the broadcast stays small
         .select(
