@@ -56,16 +56,17 @@ def fit_toxicity(texts: list[str], toxic: list[int], steps: int = 60, min_count:
     if len(set(toxic)) < 2:
         share = min(max(float(y.mean()) if len(y) else 0.0, 1e-3), 1 - 1e-3)
         return ToxicityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    features = [np.unique(ngram_buckets(lowered(np.frombuffer(t.encode(), np.uint8)))).astype(np.int32) for t in texts]
+    features, total, ones = [], np.zeros(size, np.int32), np.zeros(size, np.int32)
+    for text, label in zip(texts, toxic, strict=True):
+        features.append(np.unique(ngram_buckets(lowered(np.frombuffer(text.encode(), np.uint8)))).astype(np.int32))
+        total[features[-1]] += 1
+        ones[features[-1]] += label
+    ratio = np.log((ones + 1) / (ones + 1).sum()) - np.log((total - ones + 1) / (total - ones + 1).sum())
+    ratio = np.where((total >= min_count) & (np.abs(ratio) >= 1), ratio, 0).astype(np.float32)
+    for k, own in enumerate(features):  # most n-grams tell nothing, and needn't be kept in memory
+        features[k] = own[ratio[own] != 0]
     row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(f) for f in features])
     bucket = np.concatenate(features)
-    del features
-    total = np.bincount(bucket, minlength=size)
-    ones = np.bincount(bucket, weights=y[row], minlength=size)
-    ratio = np.log((ones + 1) / (ones + 1).sum()) - np.log((total - ones + 1) / (total - ones + 1).sum())
-    ratio = np.where((total >= min_count) & (np.abs(ratio) >= 0.5), ratio, 0).astype(np.float32)
-    kept = ratio[bucket] != 0
-    row, bucket = row[kept], bucket[kept]
     value = ratio[bucket]
     value /= np.sqrt(np.bincount(row, weights=value * value, minlength=len(y)) + 1e-9).astype(np.float32)[row]
     weight, squares = np.zeros(size, np.float32), np.full(size, 1e-6)

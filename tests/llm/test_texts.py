@@ -112,7 +112,7 @@ def test_url_rules_and_trees(spark):
     pages = [(i, u[0]) for i, u in enumerate(urls)]
     more = [(100 + i, f"http://{'casino-' + 'x' * (i % 7) if i % 5 == 0 else 'thin' * (1 + i % 4)}{i}.org/{i}") for i in range(400)]
     table = rows(spark, pages + more, "page_id long, url string")
-    labelled = labelled_by_words(table, ["casino"]).union(labelled_by_words(table.where("page_id = 100"), ["casino"]))
+    labelled = labelled_by_words(table.where("page_id >= 100"), ["casino"])
     got = {r["page_id"]: tuple(r)[1:5] for r in judge_urls(table, RULES, labelled).collect()}
     assert [got[i] for i in range(len(urls))] == [u[1:] for u in urls]
     plain = judge_urls(table.where("page_id < 9"), RULES, labelled.where("false")).where("page_id = 8").first()
