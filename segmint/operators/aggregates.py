@@ -28,7 +28,8 @@ def with_weighted_median_candidate(
     ok = F.col(x).isNotNull() & F.col(weight).isNotNull() & (F.col(weight) > 0)
     w_eff = F.when(ok, F.col(weight).cast("double")).otherwise(F.lit(0.0))
     part = Window.partitionBy(*keys)
-    ordered = part.orderBy(F.col(x).asc_nulls_first(), F.col(weight).asc_nulls_first())
+    # Rows that take no part come last, so none stands between two others.
+    ordered = part.orderBy(ok.desc(), F.col(x).asc_nulls_first(), F.col(weight).asc_nulls_first())
     staged = df.withColumns({
         "_wm_ok": ok,
         "_wm_w": w_eff,

@@ -53,9 +53,9 @@ def bundle_rows(code: Column, tiers: dict[str, str] = BUNDLE_TIERS) -> tuple[Col
     The count is NULL unless the prefix is a whole number; the tier is
     ``unknown`` for letters outside ``tiers``. Letters compare case-sensitively.
     """
-    prefix = F.expr("substring({0}, 1, length({0}) - 1)".format("_code"))
-    letter = F.substring(F.col("_code"), -1, 1)
-    count = F.when(prefix.rlike(r"^[0-9]+$"), F.expr("try_cast(substring(_code, 1, length(_code) - 1) AS INT)"))
+    prefix = F.substr(code, F.lit(1), F.length(code) - 1)
+    letter = F.substring(code, -1, 1)
+    count = F.when(prefix.rlike(r"^[0-9]+$"), prefix.try_cast("int"))
     tier = None
     for key, name in tiers.items():
         tier = F.when(letter == key, F.lit(name)) if tier is None else tier.when(letter == key, F.lit(name))

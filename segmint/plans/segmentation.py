@@ -295,8 +295,9 @@ class Segmentation:
         """Play of each payer inside the payer's peak window; zeros for payers without play."""
         cal = self.cal
         windows = self.peak_window.select("user_id", "window_start", "window_end")
-        groups = bet_groups(self.wh.spin_totals, cal.history_start, cal.history_end, ("user_id", "day", "level"))
-        inside = interval_join(groups, windows, "user_id", "day").drop("window_start", "window_end")
+        # Payers' windows come first: the rows of all others need no dedupe and no grouping.
+        played = interval_join(self.wh.spin_totals, windows, "user_id", "day").drop("window_start", "window_end")
+        inside = bet_groups(played, cal.history_start, cal.history_end, ("user_id", "day", "level"))
         totals = play_totals(attach_ratio_score(inside, self.wh.levels, self.bands, self.cfg))
         payers = self.peak_window.select("user_id", "decay")
         out = payers.join(totals, "user_id", "left")

@@ -96,3 +96,6 @@ DDL = {**FACT_SCHEMAS, **SETTINGS_SCHEMAS}
 def schema_of(name: str) -> T.StructType:
     """The declared schema of a table."""
     return _struct(DDL[name])
+
+#: What one medal is worth, by segment and rarity.
+MEDAL_VALUES = "segment BIGINT, rarity STRING, coins BIGINT"

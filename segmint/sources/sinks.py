@@ -15,6 +15,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +78,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, f"{tables_root(df.sparkSession)}/stages/{name}")
 
 
+def stored_days(df: DataFrame, path: str, day_col: str) -> DataFrame | None:
+    """The days that the table at ``path`` (with the columns of ``df``) holds; None if there is no table yet."""
+    try:
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(day_col).distinct()
+    except AnalysisException as problem:
+        if problem.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_period(
     df: DataFrame,
     path: str,
@@ -86,11 +97,17 @@ def write_period(
 ) -> None:
     """Write the rows of ``[start, end]`` into a table stored by day.
 
-    Only the day folders present in the written rows are replaced (dynamic
-    partition overwrite), so repeating or resuming a range neither loses nor
-    doubles rows.
+    Each day of the range is replaced: those with rows by dynamic partition
+    overwrite, and stored days that have none any more by an empty file. So
+    repeating or resuming a range neither loses nor doubles rows, and leaves
+    none behind.
     """
     part = df.where(F.col(day_col).between(F.lit(start), F.lit(end)))
+    stored = stored_days(df, path, day_col)
+    if stored is not None:
+        gone = stored.where(F.col(day_col).between(F.lit(start), F.lit(end))).join(part, day_col, "left_anti")
+        for row in gone.collect():  # at most the days of the range
+            part.where("false").drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={row[0]}")
     (
         part.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

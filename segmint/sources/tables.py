@@ -8,7 +8,6 @@ each job down to the scan.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,8 +153,3 @@ def read_database(
             .option("numPartitions", partitions)
         )
     return reader.load()
-
-
-def exists(path: str) -> bool:
-    """Whether a local or mounted path exists (used only for settings files)."""
-    return os.path.exists(path)

@@ -33,6 +33,16 @@ def test_write_period_repeat_and_resume(spark, scratch):
     )
 
 
+def test_write_period_clears_days_without_rows(spark, scratch):
+    df, path = _rows(spark), f"{scratch}/by_day"
+    first, last = dt.date(2025, 9, 1), dt.date(2025, 9, 20)
+    write_period(df, path, first, last)
+    left = df.where(F.col("day") != dt.date(2025, 9, 4))
+    write_period(left, path, first, dt.date(2025, 9, 10))
+    back = spark.read.schema(df.schema).parquet(path)
+    assert sorted(map(tuple, back.select(df.columns).collect())) == sorted(map(tuple, left.collect()))
+
+
 def test_earlier_results_survive_later_runs(spark, scratch):
     path = f"{scratch}/table"
     first = materialize(_rows(spark), path)

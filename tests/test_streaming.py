@@ -6,9 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+from pyspark.sql import functions as F
+
+from segmint.plans.rewards import Rewards
+from segmint.plans.segmentation import stored_segments
 from segmint.sources.schemas import schema_of
+from segmint.sources.tables import Warehouse
 from segmint.streaming.batches import read_report
 from segmint.streaming.spend import SPEND_COLUMNS, daily_spend, start_daily_spend
+from segmint.streaming.spin_rewards import SPIN_REWARD_COLUMNS, start_spin_rewards
 
 
 def _purchases(spark, rows):
@@ -36,3 +42,19 @@ def test_stream_equals_batch_after_restart(spark, scratch):
     batch = daily_spend(_purchases(spark, first + second + third)).select(*SPEND_COLUMNS)
     assert got == sorted(tuple(r) for r in batch.collect())
     assert dict(((r[0], r[1]), r[3]) for r in got)[(7, d1)] == 3
+
+
+def test_spin_rewards_in_any_order_with_repeats_and_a_restart(spark, small_dir, scratch):
+    wh = Warehouse(spark, small_dir)
+    segments = stored_segments(spark, small_dir)
+    source = f"{scratch}/landing"
+    paths = (f"{scratch}/store", f"{scratch}/report", f"{scratch}/checkpoint")
+    # The latest loads come first, and the last file repeats spins of the others.
+    late, early = F.col("loaded_at") >= "2025-10-01", F.col("event_id") % 3 == 0
+    for files in ((late, ~late & early), (~late & ~early, F.col("event_id") % 5 == 0)):
+        for part in files:
+            wh.spins.where(part).coalesce(1).write.mode("append").parquet(source)
+        start_spin_rewards(spark, wh, source, segments, *paths).awaitTermination()
+    got = sorted(map(str, read_report(spark, paths[1], SPIN_REWARD_COLUMNS).collect()))
+    batch = Rewards(wh, segments=segments).spin_rewards.select(*SPIN_REWARD_COLUMNS)
+    assert got == sorted(map(str, batch.collect())) and got
