@@ -298,8 +298,8 @@ def link_near_duplicates(docs: DataFrame, block_docs: int = 4_000) -> DataFrame:
     stands between blanks, with A-Z in lower case. ``component_id`` is the
     smallest id that a document reaches by links, itself included. Texts that
     are null or have no word have an empty set and no links. Rows without an id
-    keep their size and have no component. Rows of one id count as one document
-    when links are followed, and each gives a row. Other columns are ignored.
+    keep their size, and get the component of equal texts if there are any.
+    Each row gives one, also where ids repeat. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stage(set_classes(docs), "jaccard-sets")
@@ -319,9 +319,8 @@ def link_near_duplicates(docs: DataFrame, block_docs: int = 4_000) -> DataFrame:
     texts = docs.join(likely.select("doc_id", "key"), "doc_id").select("doc_id", "text", "key")
     held = stage(texts.mapInArrow(keep, "doc_id long, shingles binary"), "jaccard-held")
     blocks = connected_components(rare_links(held, buckets))
-    links = link_blocks(held, blocks, block_docs).select(F.col("a").alias("doc_id"), F.col("b").alias("least"))
+    links = link_blocks(held, blocks, block_docs).groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("least"))
     found = classes.join(links, "doc_id").select("key", "least")
-    # An id with several texts belongs to several classes and so ties them together.
     return (
         described.join(found, "key", "left")
         .join(classes.select("key", F.col("doc_id").alias("first")), "key", "left")

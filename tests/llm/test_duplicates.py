@@ -80,6 +80,9 @@ def test_near_duplicates_of_odd_rows(spark):
     got = sorted(map(tuple, link_near_duplicates(table(spark, same)).select("doc_id", "component_id").collect()), key=str)
     assert [r for r in got if r[0] is not None] == [(2, 2), (5, 2), (5, 2)]
     assert len(got) == 4
+    text = " ".join("abcdefghijklmnopqrstuvwxyz")
+    several = [(1, text), (1, text + " 1"), (1, text[::-1]), (2, text), (3, text[::-1] + " 1")]
+    assert link_near_duplicates(table(spark, several)).count() == 5
 
 
 def test_links_reach_through_a_chain():
