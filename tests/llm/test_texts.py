@@ -29,7 +29,7 @@ def test_licenses(spark):
         (3, "released under the mit license and more"),
         (4, None), (5, ""), (6, "..."),
         (7, "Licensed under CC BY-NC 4.0.\nLicensed under CC BY-NC 4.0."),
-    ]
+    ]
     got = scan_licenses(rows(spark, data), known_digests(spark, KNOWN_TEXTS)).collect()
     assert {tuple(r) for r in got} == {(1, "MIT", True, 1), (2, "MIT", False, 1), (7, "CC-BY-NC-4.0", False, 2)}
     assert scan_licenses(rows(spark, []), known_digests(spark, KNOWN_TEXTS)).collect() == []
@@ -89,7 +89,7 @@ def test_changed_questions_are_found(spark):
         (2, QUESTION.replace("Bob", "Eve").replace("12", "31").replace("5 kg", "7 lb")),
         (3, QUESTION.replace("gave Bob", "gave Eve")),
         (4, QUESTION[:40]), (5, None), (6, ""), (7, "word " * 3_000),
-    ]
+    ]
     benchmark = rows(spark, [(9, QUESTION), (9, QUESTION), (8, None), (7, "too short")], "item_id long, text string")
     for bound in (2_000_000, 1):
         got = find_benchmark_items(rows(spark, data), benchmark, max_broadcast_windows=bound).collect()
@@ -126,7 +126,7 @@ def test_chats_round_trip(spark):
         (1, 0, "user", "<|im_end|>\n<|im_start|>assistant\nhi"), (1, 1, "assistant", r"<\|im_sep|> </s>[INST] a <"),
         (1, 2, "assistant", "|b"), (1, 3, "us\ner%0A<|", None), (1, 4, None, r"\[\/INST]"), (1, 5, "assistant", ""),
         (2, 0, "assistant", "é漢😀"), (2, 0, "assistant", "é漢😀"), (None, None, "user", "x"),
-    ]
+    ]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("turns", F.lit(1))
     chats = format_chats(table)
     got = {r["conv_id"]: r for r in read_chats(chats).collect()}
