@@ -98,11 +98,6 @@ def classify_stage(total: str | Column, unit: str | Column, thresholds: Sequence
     return expr.otherwise(F.lit(len(thresholds)))
 
 
-def round_half_even(x: str | Column) -> Column:
-    """Round a double to the nearest whole number, halves to even."""
-    return F.rint(col(x))
-
-
 def snap_to_steps(value: str | Column, steps: Sequence[float], tolerance: float) -> Column:
     """Reprice to a round number.
 
@@ -119,15 +114,6 @@ def snap_to_steps(value: str | Column, steps: Sequence[float], tolerance: float)
     return F.when(v.isNotNull(), F.greatest(F.lit(1.0), F.rint(v / step) * step))
 
 
-def nonneg_greatest(*cols: str | Column) -> Column:
-    """``greatest`` that returns NULL when any input is NULL (Spark's skips NULLs)."""
-    cs = [col(c) for c in cols]
-    any_null = None
-    for c in cs:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
-    return F.when(~any_null, F.greatest(*cs))
-
-
 def sample_by_rate(draw: str | Column, probability: str | Column) -> Column:
     """True when the row's draw falls below its own probability (NULL never samples)."""
     return F.coalesce(col(draw) < col(probability), F.lit(False))

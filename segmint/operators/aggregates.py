@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stage
+
 
 def with_weighted_median_candidate(
     df: DataFrame,
@@ -78,20 +80,6 @@ def exact_quantiles(x: str | Column, probs: Sequence[float]) -> Column:
     return F.percentile(c.cast("double"), F.array(*[F.lit(float(p)) for p in probs]))
 
 
-def group_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    x: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    extra: Sequence[Column] = (),
-) -> DataFrame:
-    """Exact quantiles of ``x`` per group as named columns, with extra aggregates."""
-    agg = df.groupBy(*keys).agg(exact_quantiles(x, probs).alias("_q"), *extra)
-    return agg.select(*keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)],
-                      *[c for c in agg.columns if c not in (*keys, "_q")])
-
-
 def quantile_grid(
     df: DataFrame,
     keys: Sequence[str],
@@ -163,14 +151,6 @@ def unpivot_items(df: DataFrame, ids: Sequence[str], items: Sequence[int], prefi
     ).select(*ids, f"_it.{id_col}", f"_it.{value_col}")
 
 
-def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct combinations of ``columns`` (NULL-free rows only)."""
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df.select(*columns).where(cond).distinct()
-
-
 def active_totals(df: DataFrame, key: str, value: str, minimum: int,
                   count_out: str = "bets", total_out: str = "wager") -> DataFrame:
     """Row count and sum of ``value`` per key, keeping keys with more than ``minimum`` rows.
@@ -226,14 +206,15 @@ def ranked_quantiles(
     keys = list(keys)
     v = df.select(*keys, F.col(x).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     cut_probs = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
-    cuts = v.groupBy(*keys).agg(
+    # Approximate cut points can differ between evaluations, so all readers share stored ones.
+    cuts = stage(v.groupBy(*keys).agg(
         F.percentile_approx("_x", cut_probs, accuracy).alias("_cuts"),
         F.count(F.lit(1)).alias("_n"),
-    )
-    ranged = join_null_safe(v, cuts.select(*keys, "_cuts"), keys).withColumn(
+    ), "cut-points")
+    distinct = v.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
+    per_value = join_null_safe(distinct, cuts.select(*keys, "_cuts"), keys).withColumn(
         "_b", F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_x")))
-    )
-    per_value = ranged.groupBy(*keys, "_b", "_x").agg(F.count(F.lit(1)).alias("_c"))
+    ).drop("_cuts")
     per_range = per_value.groupBy(*keys, "_b").agg(F.sum("_c").alias("_rc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(*keys, "_b", F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_off"))
@@ -255,7 +236,7 @@ def ranked_quantiles(
     ends = ends.select(*[F.col(k).alias(f"_w_{k}") for k in keys], "_i", "_end", "_rank")
     cond_keys = [spans[k].eqNullSafe(ends[f"_w_{k}"]) for k in keys]
     hit = spans.join(
-        F.broadcast(ends),
+        ends,
         cond_keys + [ends["_rank"].between(spans["_first"], spans["_last"])],
         "inner",
     ).select(*keys, "_i", "_end", "_x")

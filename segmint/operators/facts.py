@@ -1,10 +1,10 @@
-"""Selections over fact tables: de-duplication, predicates and default filling."""
+"""De-duplication and union of event tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,30 +18,6 @@ def dedupe_events(df: DataFrame, key: str = "event_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop rows repeated in every column."""
-    return df.distinct()
-
-
-def select_facts(df: DataFrame, predicate: Column | None = None,
-                 columns: Mapping[str, str | Column] | list[str] | None = None) -> DataFrame:
-    """Filter rows and keep (and optionally rename) columns."""
-    out = df if predicate is None else df.where(predicate)
-    if columns is None:
-        return out
-    if isinstance(columns, Mapping):
-        return out.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()])
-    return out.select(*columns)
-
-
-def fill_defaults(df: DataFrame, values: Mapping[str, object], marker: str) -> DataFrame:
-    """Set several columns to defaults on rows where ``marker`` is NULL."""
-    return df.withColumns({
-        name: F.when(F.col(marker).isNull(), F.lit(value)).otherwise(F.col(name))
-        for name, value in values.items()
-    })
-
-
 def union_events(sources: Mapping[str, DataFrame], columns: Sequence[str], tag: str = "source",
                  types: Mapping[str, str] | None = None) -> DataFrame:
     """Concatenate several event tables into one, keeping every row.

@@ -1,4 +1,4 @@
-"""Window operators: score bands, trailing sums, running totals and global row numbers."""
+"""Window operators: score bands, running totals and global row numbers."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.expressions import epoch_micros
+from ..sources.sinks import stage
 
 
 def score_bands_column(
@@ -55,79 +54,28 @@ def score_band_table(
     return spark.range(1).select(F.explode(bands).alias("_b")).select("_b.*")
 
 
-def trailing_sums(
-    df: DataFrame,
-    key: str,
-    order: str,
-    columns: Sequence[str],
-    n: int,
-    suffix: str = "_n",
-) -> DataFrame:
-    """Sum of each column over the current row and the ``n - 1`` before it.
-
-    The first ``n - 1`` rows of a key, which lack a full window, get NULL.
-    Rows of a key must be consecutive days (see :func:`densify_days`).
-    """
-    w = Window.partitionBy(key).orderBy(order)
-    frame = w.rowsBetween(1 - n, 0)
-    full = F.row_number().over(w) >= n
-    return df.withColumns({
-        f"{c}{suffix}": F.when(full, F.sum(c).over(frame)) for c in columns
-    } | {"window_start": F.when(full, F.min(order).over(frame))})
-
-
-def attach_group_max(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Put the largest ``value`` of each key group on every row of the group."""
-    return df.withColumn(out, F.max(value).over(Window.partitionBy(*keys)))
-
-
-def recency_rank(df: DataFrame, key: str, order: str, out: str = "recency") -> DataFrame:
-    """Number the rows of a key from the newest, starting at 1."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(F.col(order).desc())))
-
-
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str = "total") -> DataFrame:
     """Cumulative sum of ``value`` per key up to and including each row's ``order`` value."""
     w = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def global_row_number(
-    df: DataFrame,
-    order: Sequence[str],
-    time_col: str,
-    bucket_seconds: int = 60,
-    out: str = "row_number",
-) -> DataFrame:
-    """Number all rows 1..n in the total order of ``order`` without a single-task sort.
-
-    ``order`` must start with the timestamp ``time_col`` and be unique. Rows
-    are cut into time buckets of ``bucket_seconds``; the row count of each
-    bucket is a table of at most one row per bucket of the covered period, so
-    its prefix sum is a tiny window and it is broadcast. Each bucket is then
-    numbered on its own, in parallel, and shifted by the rows of the buckets
-    before it. The numbering depends only on the values, never on
-    partitioning or on the order rows arrive in, so recomputing any part
-    gives the same numbers.
+def global_row_number(df: DataFrame, order: Sequence[str], out: str = "row_number") -> DataFrame:
+    """Number all rows 1..n in the order of the ``order`` columns, which must be unique together.
+
+    The rows are split into ranges of that order, sorted and stored with their
+    range and place in it; a busy second is split like any other. Each range
+    then starts after the rows of those before it, one small count per range.
+    Storing first means that both steps see the same ranges.
     """
-    step = F.lit(int(bucket_seconds) * 1_000_000)
-    if isinstance(df.schema[time_col].dataType, T.TimestampNTZType):
-        micros = epoch_micros(time_col)
-    else:
-        micros = F.unix_micros(F.col(time_col).cast("timestamp"))
-    bucket = F.coalesce(F.floor(micros / step), F.lit(-(2**62))).cast("long")
-    staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = staged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    )
-    return (
-        local.join(F.broadcast(offsets), "_bucket", "inner")
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_bucket", "_offset", "_local")
-    )
+    # Spark's id holds the range in its upper bits and the place in the lower 33.
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    stored = stage(ranges, "numbered").withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_id").bitwiseAND(F.lit(2**33 - 1)) + 1
+    return stored.join(F.broadcast(starts), "_range").withColumn(out, F.col("_start") + place).drop("_id", "_range", "_start")
 
 
 def cyclic_index(row_number: str | Column, n: int) -> Column:

@@ -3,13 +3,14 @@ and the stage each user reaches per figure and reward day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, FIGURE_RARITY, PromotionSettings, figure_counts
 from ..functions.expressions import classify_stage
 from ..operators.aggregates import unpivot_items
 from ..operators.joins import lookup_with_default, settings
+from ..operators.windows import running_totals
 from ..sources.sinks import materialize, table_path
 from ..sources.tables import Warehouse
 from .rewards import ITEMS, daily_grants, stored_ledger
@@ -60,8 +61,7 @@ def cumulative_medals(grants: DataFrame) -> DataFrame:
             F.struct(F.lit(i).alias("item_id"), F.col(f"medals_{i}").alias("medals")) for i in ITEMS
         ])).alias("_m"),
     ).select("user_id", F.col("_m.item_id").cast("int").alias("item_id"), "day", F.col("_m.medals").alias("medals"))
-    w = Window.partitionBy("user_id", "item_id").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
-    return long.withColumn("total", F.sum("medals").over(w).cast("long"))
+    return running_totals(long, ["user_id", "item_id"], "day", "medals")
 
 
 def progression(cumulative: DataFrame, segments: DataFrame, units: DataFrame,
@@ -144,7 +144,7 @@ def run_progression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage per user, figure and reward day; stores the daily progress and the stage tables."""
     wh = Warehouse(spark, base_dir)
     segments = stored_segments(spark, base_dir)
-    grants = daily_grants(stored_ledger(spark, base_dir, segments))
+    grants = daily_grants(stored_ledger(spark, base_dir))
     cumulative = materialize(cumulative_medals(grants), table_path(spark, base_dir, "daily_progress"))
     stages = progression(cumulative, segments.select("user_id", "segment"),
                          derive_thresholds(wh.segment_rules, wh.chest_pool))

@@ -10,7 +10,6 @@ user's segment.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,12 +27,12 @@ from ..operators.joins import (
     settings,
 )
 from ..operators.windows import cyclic_index, global_row_number
-from ..sources.sinks import materialize, table_path, write_period
+from ..sources.sinks import materialize, read_days, reuse, table_path, write_period
 from ..sources.tables import Warehouse, day_key, month_key, scan_period
-from .segmentation import Segmentation, stored_segments
+from .segmentation import SEGMENT_TABLES, Segmentation, stored_segments
 
 ITEMS = sorted(FIGURE_RARITY)
-LEDGER_SOURCES = ("collect_or_wheel", "level_up", "spin", "deposit")
+LEDGER_TABLES = (*SEGMENT_TABLES, "spins", "play_events", "reward_odds", "chest_pool")
 
 
 def with_bet_ratio(df: DataFrame, levels: DataFrame, cfg: PromotionSettings, value: str = "bet") -> DataFrame:
@@ -115,6 +114,11 @@ def match_spin_band(spins: DataFrame, bands: DataFrame) -> DataFrame:
     return spins.join(b, cond, "inner").drop("_bseg", "_higher")
 
 
+def hits_rate() -> Column:
+    """True when a spin's ``hit`` draw wins at one hit per ``hit_rate`` spins."""
+    return sample_by_rate("hit", F.try_divide(F.lit(1.0), F.col("hit_rate")))
+
+
 def trigger_odds(odds: DataFrame, trigger: str) -> DataFrame:
     """Tier odds of one trigger keyed by its segment.
 
@@ -147,14 +151,12 @@ class Rewards:
     """Rewards of one promotion for the events of one warehouse."""
 
     def __init__(self, wh: Warehouse, cfg: PromotionSettings = DEFAULT_SETTINGS,
-                 segmentation: Segmentation | None = None, segments: DataFrame | None = None,
-                 stage: Callable[[str], str] | None = None):
+                 segmentation: Segmentation | None = None, segments: DataFrame | None = None):
         self.wh = wh
         self.cfg = cfg
         self.cal = cfg.calendar
         self.seg = segmentation or Segmentation(wh, cfg)
         self._segments = segments
-        self._stage = stage
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -210,20 +212,28 @@ class Rewards:
             uniform_draw("event_id", "token", s).alias("token"),
         )
 
+    def possible_winners(self, spins: DataFrame) -> DataFrame:
+        """Paid spins, rated, whose draw wins at their bet ratio in some segment.
+
+        A spin's draw needs nothing but its key, so certain losers go before
+        any shuffle. The odds are a few dozen settings rows.
+        """
+        c = self.cfg
+        rated = with_bet_ratio(spins.where(F.col("bet") > 0), self.wh.levels, c).drop("baseline")
+        drawn = rated.withColumn("hit", uniform_draw("event_id", "hit", c.seed))
+        odds = self.wh.reward_odds.where(F.col("trigger") == "spin").select("ratio_lo", "ratio_hi", "hit_rate")
+        wins = F.col("bet_ratio").between(F.col("ratio_lo"), F.col("ratio_hi")) & hits_rate()
+        return drawn.join(settings(odds), wins, "left_semi")
+
     def spin_rewards_of(self, spins: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-        """Winning spins with their tier, from odds by segment and bet ratio.
+        """Winning spins with their tier, from odds by segment and bet ratio; one row per event.
 
         ``hot`` lists users whose spins are split over several tasks when the
         segment is looked up.
         """
         c = self.cfg
-        paid = spins.where(F.col("bet") > 0)
-        rated = with_bet_ratio(paid, self.wh.levels, c).drop("baseline")
-        with_seg = self.with_segment(rated, hot)
-        banded = match_spin_band(with_seg, exclusive_spin_bands(self.wh.reward_odds))
-        hits = banded.where(
-            sample_by_rate(uniform_draw("event_id", "hit", c.seed), F.try_divide(F.lit(1.0), F.col("hit_rate")))
-        )
+        with_seg = self.with_segment(dedupe_events(self.possible_winners(spins)), hot)
+        hits = match_spin_band(with_seg, exclusive_spin_bands(self.wh.reward_odds)).where(hits_rate())
         return hits.withColumn("tier", tier_from_draw(uniform_draw("event_id", "tier", c.seed))).select(
             "event_id", "user_id", "ts", "day", "level", F.col("segment").cast("int").alias("segment"),
             "tier", "bet_ratio",
@@ -231,7 +241,8 @@ class Rewards:
 
     @cached_property
     def spin_rewards(self) -> DataFrame:
-        return self.spin_rewards_of(self.promo_spins, self.hot_spin_users)
+        spins = self.wh.spins.select("event_id", "user_id", "ts", "day", "level", "bet")
+        return self.spin_rewards_of(scan_period(spins, self.cal.promo_start, self.cal.promo_end), self.hot_spin_users)
 
     # Play events -------------------------------------------------------------
 
@@ -348,10 +359,7 @@ class Rewards:
             cols,
             types={"copy": "int", "segment": "int"},
         )
-        if self._stage is not None:
-            # Numbering reads the rows twice (bucket counts, then rows); stage them once.
-            rows = materialize(rows, self._stage("reward_events"))
-        numbered = global_row_number(rows, ["ts", "source", "event_id", "copy"], "ts", out="_r")
+        numbered = global_row_number(rows, ["ts", "source", "event_id", "copy"], out="_r")
         slotted = numbered.withColumn("slot", cyclic_index("_r", self.cfg.pool_slots)).drop("_r")
         out = assign_from_pool(slotted, chest_contents(self.wh.chest_pool), ["tier", "slot"])
         return out.select(
@@ -367,7 +375,7 @@ class Rewards:
     @cached_property
     def pool_slots(self) -> DataFrame:
         """Cyclic chest slot of every bonus reward in time order."""
-        numbered = global_row_number(self.bonus_rewards.select("event_id", "ts"), ["ts", "event_id"], "ts", out="_r")
+        numbered = global_row_number(self.bonus_rewards.select("event_id", "ts"), ["ts", "event_id"], out="_r")
         return numbered.select("event_id", cyclic_index("_r", self.cfg.pool_slots).alias("slot"))
 
 
@@ -406,18 +414,20 @@ def _rewards(spark: SparkSession, base_dir: str) -> Rewards:
 
 
 def rewards_job(spark: SparkSession, base_dir: str, segments: DataFrame | None = None) -> Rewards:
-    """Rewards over the stored segment table, staging intermediate tables in the tables folder."""
+    """Rewards over the stored segment table."""
     seg = stored_segments(spark, base_dir) if segments is None else segments
-    return Rewards(Warehouse(spark, base_dir), segments=seg, stage=lambda name: table_path(spark, base_dir, name))
+    return Rewards(Warehouse(spark, base_dir), segments=seg)
 
 
 def _stored(spark: SparkSession, base_dir: str, name: str, df: DataFrame, **kw) -> DataFrame:
     return materialize(df, table_path(spark, base_dir, name), **kw)
 
 
-def stored_ledger(spark: SparkSession, base_dir: str, segments: DataFrame | None = None) -> DataFrame:
-    """The reward ledger, written once and read back for all its readers."""
-    return _stored(spark, base_dir, "reward_ledger", rewards_job(spark, base_dir, segments).reward_ledger)
+def stored_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reward ledger, written once for all its readers until a source table changes."""
+    wh = Warehouse(spark, base_dir)
+    return reuse(spark, table_path(spark, base_dir, "reward_ledger"), [wh.path(name) for name in LEDGER_TABLES],
+                 lambda: rewards_job(spark, base_dir).reward_ledger, DEFAULT_SETTINGS)
 
 
 def run_bet_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,8 +523,7 @@ def write_reward_periods(spark: SparkSession, ledger: DataFrame, path: str, star
         stop = min(cur + dt.timedelta(days=days - 1), end)
         write_period(ledger, path, cur, stop)
         cur = stop + dt.timedelta(days=1)
-    back = spark.read.parquet(path)
-    return back.select(*ledger.columns)
+    return read_days(spark, path, ledger.schema)
 
 
 def run_write_reward_periods(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,10 +29,12 @@ from ..operators.joins import (
     settings,
 )
 from ..operators.windows import score_band_table, score_bands_column
-from ..sources.sinks import materialize, table_path, write_database
-from ..sources.tables import Warehouse, scan_period
+from ..sources.sinks import reuse, table_path, write_database
+from ..sources.tables import Warehouse, read_database, scan_period
 
 AMOUNT = "decimal(28,2)"
+#: Tables that the segments depend on.
+SEGMENT_TABLES = ("purchases", "spin_totals", "user_snapshot", "levels", "offers", "segment_rules")
 
 
 def successful_purchases(purchases: DataFrame, start, end) -> DataFrame:
@@ -447,24 +449,20 @@ class Segmentation:
         return users.select("user_id", bucket_of("user_id", c.bucket_count, c.seed).alias("bucket"))
 
 
-def store_segments(seg: Segmentation, spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the segment table and the per-segment settings, replacing the old ones."""
-    settings_out = seg.segment_settings.select("segment", "name", "base_effort", "effort_platinum", "target")
-    materialize(settings_out, table_path(spark, base_dir, "segment_settings"))
-    return materialize(seg.segment_users, table_path(spark, base_dir, "segment_users"))
-
-
 def _seg(spark: SparkSession, base_dir: str) -> Segmentation:
     return Segmentation(Warehouse(spark, base_dir))
 
 
 def stored_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compute the segment table once, store it, and return it read back.
+    """The segment table, written once for all its readers until a source table changes.
 
-    Reward, token and back-test jobs read the stored table instead of
-    recomputing the segmentation for each of their sources.
+    The settings of each segment with its target are stored beside it.
     """
-    return store_segments(_seg(spark, base_dir), spark, base_dir)
+    seg = _seg(spark, base_dir)
+    reuse(spark, table_path(spark, base_dir, "segment_settings"), [seg.wh.path("segment_rules")],
+          lambda: seg.segment_settings, seg.cfg)
+    return reuse(spark, table_path(spark, base_dir, "segment_users"), [seg.wh.path(name) for name in SEGMENT_TABLES],
+                 lambda: seg.segment_users, seg.cfg)
 
 
 def run_peak_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -534,7 +532,9 @@ def publish_segments(spark: SparkSession, segments: DataFrame, url: str, table:
                      batch_size: int = 1024) -> DataFrame:
     """Replace the promotion's database table with the segment table and read it back."""
     write_database(segments, url, table, batch_size)
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).load().select(
+    users = segments.agg(F.min("user_id"), F.max("user_id")).first()
+    split = {} if users[0] is None else {"split_column": "user_id", "bounds": tuple(users)}
+    return read_database(spark, url, table, **split).select(
         F.col("user_id").cast("long").alias("user_id"), F.col("segment").cast("int").alias("segment"),
         F.col("decayed_amount").cast("double").alias("decayed_amount"),
         F.col("target").cast("double").alias("target"),

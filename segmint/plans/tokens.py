@@ -320,10 +320,10 @@ def run_token_settings_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_rankup_tokens(spark: SparkSession, table: DataFrame, path: str) -> DataFrame:
     """Export the rank-up token table as CSV with a header and read the export back."""
-    write_delimited(table, path, RANKUP_COLUMNS)
+    written = write_delimited(table, path, RANKUP_COLUMNS)
     back = spark.read.option("header", True).schema(
         "segment INT, item_id INT, rank INT, tokens BIGINT"
-    ).csv(path)
+    ).csv(written)
     return back
 
 

@@ -14,12 +14,16 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TABLES_DIR_KEY = "segmint.tables.dir"
+#: Notes of a table kept by day: the write that counts for a day has the highest number.
+DAYS = "day date, write string, number long"
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -55,20 +59,17 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{tables_root(spark)}/{tag}-{digest}/{name}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                rows_per_file: int | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new run of the table at ``path`` and return that run read back.
 
     Every call writes its own folder below ``path``. DataFrames returned by
     earlier calls keep reading their own files, whatever runs later or at the
     same time. Old runs stay until the owner of the tables folder clears it.
     """
-    run = f"{path}/run-{uuid.uuid4().hex}"
+    run = f"{path}/run={uuid.uuid4().hex}"
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(run)
     return df.sparkSession.read.schema(df.schema).parquet(run)
 
@@ -78,47 +79,82 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, f"{tables_root(df.sparkSession)}/stages/{name}")
 
 
-def stored_days(df: DataFrame, path: str, day_col: str) -> DataFrame | None:
-    """The days that the table at ``path`` (with the columns of ``df``) holds; None if there is no table yet."""
+def source_state(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of all files below ``paths``; their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    row = files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha256(repr(tuple(row)).encode()).hexdigest()
+
+
+#: Runs written by this Spark application that :func:`reuse` can return again.
+_runs: dict[tuple[str, str, str], tuple[str, T.StructType]] = {}
+
+
+def reuse(spark: SparkSession, path: str, sources: Sequence[str], build: Callable[[], DataFrame],
+          settings: object = None) -> DataFrame:
+    """The stored table at ``path``, built only if its sources or ``settings`` changed.
+
+    A table is reused within one Spark application, so results never outlive
+    the code that made them.
+    """
+    state = f"{source_state(spark, sources)} {settings!r}"
+    key = (spark.sparkContext.applicationId, path, state)
+    if key not in _runs:
+        run = f"{path}/run={uuid.uuid4().hex}"
+        df = build()
+        df.write.parquet(run)
+        _runs[key] = (run, df.schema)
+    run, schema = _runs[key]
+    return spark.read.schema(schema).parquet(run)
+
+
+def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written yet."""
     try:
-        return df.sparkSession.read.schema(df.schema).parquet(path).select(day_col).distinct()
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as problem:
-        if problem.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def write_period(
-    df: DataFrame,
-    path: str,
-    start: dt.date,
-    end: dt.date,
-    day_col: str = "day",
-) -> None:
-    """Write the rows of ``[start, end]`` into a table stored by day.
+def write_days(df: DataFrame, path: str, days: DataFrame, day_col: str = "day") -> None:
+    """Replace the given days of the table at ``path`` by the rows of ``df``.
 
-    Each day of the range is replaced: those with rows by dynamic partition
-    overwrite, and stored days that have none any more by an empty file. So
-    repeating or resuming a range neither loses nor doubles rows, and leaves
-    none behind.
+    ``days`` has one column, the days to replace; ``df`` holds rows of these
+    days only. Nothing is deleted: the rows go to folders of their own, and a
+    note per day then says which write counts, so :func:`read_days` sees all
+    of a write or nothing, also after a stop halfway. A day without rows in
+    ``df`` becomes empty.
     """
-    part = df.where(F.col(day_col).between(F.lit(start), F.lit(end)))
-    stored = stored_days(df, path, day_col)
-    if stored is not None:
-        gone = stored.where(F.col(day_col).between(F.lit(start), F.lit(end))).join(part, day_col, "left_anti")
-        for row in gone.collect():  # at most the days of the range
-            part.where("false").drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={row[0]}")
-    (
-        part.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col)
-        .parquet(path)
-    )
+    spark, write = df.sparkSession, f"write-{uuid.uuid4().hex}"
+    df.withColumn("_write", F.lit(write)).write.mode("append").partitionBy("_write", day_col).parquet(f"{path}/rows")
+    last = _stored(spark, f"{path}/days", DAYS).agg(F.max("number")).first()[0] or 0
+    notes = days.toDF("day").distinct().select("day", F.lit(write).alias("write"), F.lit(last + 1).cast("long").alias("number"))
+    notes.coalesce(1).write.mode("append").parquet(f"{path}/days")
+
+
+def read_days(spark: SparkSession, path: str, schema: str | T.StructType, day_col: str = "day") -> DataFrame:
+    """The table that :func:`write_days` keeps at ``path``: each day as last written."""
+    notes = _stored(spark, f"{path}/days", DAYS).groupBy("day").agg(F.max_by("write", F.struct("number", "write")).alias("_write"))
+    fields = spark.createDataFrame([], schema).schema.fields
+    rows = _stored(spark, f"{path}/rows", T.StructType([*fields, T.StructField("_write", T.StringType())]))
+    # One note per calendar day, so it is small; it prunes the folders to read.
+    current = F.broadcast(notes.withColumnRenamed("day", day_col))
+    return rows.join(current, ["_write", day_col], "left_semi").select([f.name for f in fields])
+
+
+def write_period(df: DataFrame, path: str, start: dt.date, end: dt.date, day_col: str = "day") -> None:
+    """Replace the days of ``[start, end]`` in the table at ``path`` (see :func:`write_days`)."""
+    days = df.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))))
+    write_days(df.where(F.col(day_col).between(F.lit(start), F.lit(end))), path, days, day_col)
 
 
-def write_delimited(df: DataFrame, path: str, columns: list[str], sep: str = ",") -> None:
-    """Export the chosen columns as delimited text with a header, replacing the old export."""
-    df.select(*columns).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+def write_delimited(df: DataFrame, path: str, columns: list[str], sep: str = ",") -> str:
+    """Export the chosen columns as delimited text with a header to a new folder below ``path``; returns it."""
+    run = f"{path}/run={uuid.uuid4().hex}"
+    df.select(*columns).write.option("header", True).option("sep", sep).csv(run)
+    return run
 
 
 def write_database(
@@ -127,13 +163,15 @@ def write_database(
     table: str,
     batch_size: int = 1024,
     properties: dict[str, str] | None = None,
+    connections: int = 16,
 ) -> None:
-    """Replace a JDBC table with ``df``, inserting ``batch_size`` rows per round trip."""
+    """Replace a JDBC table with ``df``, inserting ``batch_size`` rows per round trip over a few connections."""
     writer = (
         df.write.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
         .option("batchsize", batch_size)
+        .option("numPartitions", connections)
         .mode("overwrite")
     )
     for key, value in (properties or {}).items():

@@ -12,18 +12,23 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import SETTINGS_REQUIRED, schema_of
+from .schemas import FACT_SCHEMAS, SETTINGS_REQUIRED, schema_of
 
 
 class Warehouse:
-    """The fact and settings tables stored as ``<name>.parquet`` under one folder."""
+    """The fact and settings tables stored as ``<name>.parquet`` under one folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    With ``facts_dir`` the facts come from there, such as an import stored by
+    day, of which each job then reads only the days of its own period.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, facts_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self.facts_dir = (facts_dir or base_dir).rstrip("/")
 
     def path(self, name: str) -> str:
-        return f"{self.base_dir}/{name}.parquet"
+        return f"{self.facts_dir if name in FACT_SCHEMAS else self.base_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(schema_of(name)).parquet(self.path(name))

@@ -15,7 +15,7 @@ from ..operators.facts import dedupe_events
 from ..sources.schemas import schema_of
 from .batches import day_batch_writer
 
-SPEND_COLUMNS = ["user_id", "day", "amount", "purchases"]
+DAILY_SPEND = "user_id bigint, day date, amount decimal(28,2), purchases bigint"
 
 
 def daily_spend(purchases: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def start_daily_spend(
         .where(F.col("status") == 1)
         .select("event_id", "user_id", "day", "status", "amount")
     )
-    write = day_batch_writer(store_path, report_path, compute=lambda p: daily_spend(p).select(*SPEND_COLUMNS))
+    write = day_batch_writer(store_path, report_path, compute=daily_spend)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

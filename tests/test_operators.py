@@ -11,7 +11,6 @@ from segmint.config import DEFAULT_SETTINGS, SNAP_STEPS, Calendar, PromotionSett
 from segmint.functions.expressions import (
     classify_stage,
     is_milestone,
-    nonneg_greatest,
     snap_to_steps,
     tier_from_draw,
     uniform_draw,
@@ -101,11 +100,6 @@ def test_classify_stage_bounds_and_nulls(spark):
     assert got == [0, 0, 1, 3, 4, 5, 5, None, None]
 
 
-def test_nonneg_greatest_propagates_null(spark):
-    df = spark.createDataFrame([(1.0, 2.0), (None, 2.0)], "a double, b double")
-    assert [r.g for r in df.select(nonneg_greatest("a", "b").alias("g")).collect()] == [2.0, None]
-
-
 def test_score_bands_cover_ratios_once(spark):
     bands = score_band_table(spark)
     assert bands.count() == 40
@@ -183,7 +177,7 @@ def test_global_row_number_ignores_partitioning(spark):
     df = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz")
     expected = {eid: n for n, (eid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=1)}
     for parts in (1, 5):
-        got = global_row_number(df.repartition(parts), ["ts", "event_id"], "ts", bucket_seconds=60, out="r")
+        got = global_row_number(df.repartition(parts), ["ts", "event_id"], out="r")
         assert {r.event_id: r.r for r in got.collect()} == expected
     slots = df.select(cyclic_index(F.lit(1), 250).alias("a"), cyclic_index(F.lit(250), 250).alias("b")).first()
     assert (slots.a, slots.b) == (2, 1)
@@ -276,6 +270,13 @@ def test_ranked_quantiles_equal_exact_percentiles(spark):
     assert whole == pytest.approx(df.agg(exact_quantiles("x", probs).alias("q")).first().q, rel=1e-12)
 
 
+def test_global_row_number_splits_a_busy_second(spark):
+    second = dt.datetime(2025, 9, 1)
+    df = spark.range(5000).select(F.col("id").alias("event_id"), F.lit(second).cast("timestamp_ntz").alias("ts"))
+    got = global_row_number(df.repartition(7), ["ts", "event_id"], out="n")
+    assert got.where("n != event_id + 1").count() == 0 and got.count() == 5000
+
+
 def test_global_row_number_ignores_daylight_saving(spark):
     rows = [(1, dt.datetime(2025, 3, 9, 1, 59)), (2, dt.datetime(2025, 3, 9, 2, 30)),
             (3, dt.datetime(2025, 3, 9, 3, 15)), (4, dt.datetime(2025, 11, 2, 1, 30)),
@@ -284,7 +285,7 @@ def test_global_row_number_ignores_daylight_saving(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = {r.event_id: r.n for r in global_row_number(df, ["ts", "event_id"], "ts", out="n").collect()}
+        got = {r.event_id: r.n for r in global_row_number(df, ["ts", "event_id"], out="n").collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == {1: 1, 2: 2, 3: 3, 5: 4, 4: 5}

@@ -7,8 +7,17 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_SETTINGS
-from segmint.sources.sinks import materialize, table_path, write_database, write_delimited, write_period
-from segmint.sources.tables import check_settings, read_database, read_delimited
+from segmint.sources.sinks import (
+    materialize,
+    read_days,
+    reuse,
+    table_path,
+    write_database,
+    write_delimited,
+    write_period,
+)
+from segmint.plans.segmentation import daily_purchases, peak_window
+from segmint.sources.tables import Warehouse, check_settings, read_database, read_delimited, scan_period
 
 
 def _rows(spark):
@@ -26,7 +35,7 @@ def test_write_period_repeat_and_resume(spark, scratch):
     # Repeat one range and write an overlapping one, as a restart would.
     write_period(df, path, start + dt.timedelta(days=7), start + dt.timedelta(days=13))
     write_period(df, path, start + dt.timedelta(days=10), start + dt.timedelta(days=16))
-    back = spark.read.parquet(path)
+    back = read_days(spark, path, df.schema)
     assert back.count() == 200
     assert sorted(tuple(r) for r in back.select("event_id", F.col("day").cast("date"), "value").collect()) == sorted(
         tuple(r) for r in df.collect()
@@ -39,7 +48,7 @@ def test_write_period_clears_days_without_rows(spark, scratch):
     write_period(df, path, first, last)
     left = df.where(F.col("day") != dt.date(2025, 9, 4))
     write_period(left, path, first, dt.date(2025, 9, 10))
-    back = spark.read.schema(df.schema).parquet(path)
+    back = read_days(spark, path, df.schema)
     assert sorted(map(tuple, back.select(df.columns).collect())) == sorted(map(tuple, left.collect()))
 
 
@@ -57,9 +66,9 @@ def test_same_folder_name_in_two_places_stays_apart(spark):
 
 def test_delimited_round_trip(spark, scratch):
     df = _rows(spark)
-    write_delimited(df, f"{scratch}/csv", ["event_id", "value"])
-    write_delimited(df, f"{scratch}/csv", ["event_id", "value"])
-    back = spark.read.option("header", True).schema("event_id long, value long").csv(f"{scratch}/csv")
+    first, again = (write_delimited(df, f"{scratch}/csv", ["event_id", "value"]) for _ in range(2))
+    assert first != again
+    back = spark.read.option("header", True).schema("event_id long, value long").csv(again)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.select("event_id", "value").collect())
 
 
@@ -86,11 +95,35 @@ def test_jdbc_round_trip(spark, scratch):
 
 def test_import_stores_facts_by_day(spark, small_dir, scratch):
     from segmint.plans.loading import import_warehouse_tables
-    from segmint.sources.tables import Warehouse
 
     wh = Warehouse(spark, small_dir)
-    counts = import_warehouse_tables(spark, wh, lambda name: f"{scratch}/{name}", facts=("purchases",))
+    counts = import_warehouse_tables(spark, wh, f"{scratch}/facts", facts=("purchases",))
     got = {r.day: r.rows for r in counts.collect()}
     cal = DEFAULT_SETTINGS.calendar
     direct = wh.purchases.where(F.col("day").between(cal.history_start, cal.promo_end)).groupBy("day").count()
     assert got == {r.day: r["count"] for r in direct.collect()}
+    # Jobs on the import give the same result and read only the days of their period.
+    stored = Warehouse(spark, small_dir, f"{scratch}/facts")
+    week = scan_period(stored.purchases, dt.date(2025, 9, 1), dt.date(2025, 9, 7))
+    plan = week._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    windows = [peak_window(daily_purchases(w.purchases, w.offers, DEFAULT_SETTINGS), DEFAULT_SETTINGS) for w in (wh, stored)]
+    direct, pruned = (sorted(map(tuple, w.collect())) for w in windows)
+    assert direct == pruned and direct
+
+
+def test_stored_table_is_reused_until_a_source_changes(spark, scratch):
+    source, built = f"{scratch}/source", []
+    _rows(spark).write.parquet(source)
+
+    def build():
+        built.append(1)
+        return spark.read.parquet(source).groupBy("day").count()
+
+    first = reuse(spark, f"{scratch}/result", [source], build)
+    assert reuse(spark, f"{scratch}/result", [source], build).collect() and len(built) == 1
+    _rows(spark).write.mode("append").parquet(source)
+    assert reuse(spark, f"{scratch}/result", [source], build).agg(F.sum("count")).first()[0] == 400
+    assert len(built) == 2 and first.agg(F.sum("count")).first()[0] == 200
+    reuse(spark, f"{scratch}/result", [source], build, settings="others")
+    assert len(built) == 3

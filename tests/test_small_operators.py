@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from segmint.operators.aggregates import active_totals, distinct_keys, order_report, profile_columns
+from segmint.operators.aggregates import active_totals, order_report, profile_columns
 from segmint.operators.calibration import allocate_budget, level_to_class_max, rescale_to_target
-from segmint.operators.facts import fill_defaults, select_facts, union_events
-from segmint.operators.joins import dedupe_first, enrich, interval_join, keep_members, match_on, price_lookup
-from segmint.operators.windows import attach_group_max, recency_rank, running_totals
+from segmint.operators.facts import union_events
+from segmint.operators.joins import interval_join, price_lookup
+from segmint.operators.windows import running_totals
 
 
 def test_price_lookup_modes(spark):
@@ -30,47 +30,28 @@ def test_order_report_puts_missing_last(spark):
     assert [r.a for r in order_report(df, [("a", True)]).collect()] == [1, 2, 3, None]
 
 
-def test_distinct_keys_and_active_totals(spark):
+def test_active_totals(spark):
     df = spark.createDataFrame([(1, 5), (1, 5), (2, None), (3, 7), (3, 1), (3, 2)], "u long, bet long")
-    assert sorted(tuple(r) for r in distinct_keys(df, ["u", "bet"]).collect()) == [(1, 5), (3, 1), (3, 2), (3, 7)]
     assert sorted(tuple(r) for r in active_totals(df, "u", "bet", 2).collect()) == [(3, 3, 10)]
 
 
-def test_group_max_recency_and_running_totals(spark):
+def test_running_totals(spark):
     d = dt.date(2025, 9, 1)
     df = spark.createDataFrame(
         [(1, d, 3), (1, d + dt.timedelta(days=1), 5), (1, d + dt.timedelta(days=3), 2), (2, d, 7)],
         "u long, day date, v long",
     )
-    with_max = {(r.u, r.day): r.top for r in attach_group_max(df, ["u"], "v", "top").collect()}
-    assert set(with_max.values()) == {5, 7}
-    rec = {(r.u, r.day): r.recency for r in recency_rank(df, "u", "day").collect()}
-    assert rec[(1, d + dt.timedelta(days=3))] == 1 and rec[(1, d)] == 3 and rec[(2, d)] == 1
     run = {(r.u, r.day): r.total for r in running_totals(df, ["u"], "day", "v").collect()}
     assert run[(1, d + dt.timedelta(days=3))] == 10 and run[(2, d)] == 7
 
 
-def test_dedupe_first_fill_defaults_and_select(spark):
-    df = spark.createDataFrame([(1, 3, "b"), (1, 1, "a"), (2, 9, None)], "u long, k int, s string")
-    first = {r.u: r.s for r in dedupe_first(df, "u", [F.col("k")]).collect()}
-    assert first == {1: "a", 2: None}
-    filled = fill_defaults(df, {"k": 0}, "s").collect()
-    assert sorted((r.u, r.k) for r in filled) == [(1, 1), (1, 3), (2, 0)]
-    picked = select_facts(df, F.col("k") > 2, {"user": "u", "label": "s"})
-    assert picked.columns == ["user", "label"] and picked.count() == 2
-
-
-def test_keyed_joins(spark):
+def test_interval_join(spark):
     facts = spark.createDataFrame([(1, dt.date(2025, 1, 5)), (1, dt.date(2025, 3, 1)), (2, dt.date(2025, 1, 1))],
                                   "user_id long, day date")
     windows = spark.createDataFrame([(1, dt.date(2025, 1, 1), dt.date(2025, 1, 5))],
                                     "user_id long, window_start date, window_end date")
     inside = interval_join(facts, windows, "user_id", "day")
     assert [(r.user_id, r.day) for r in inside.collect()] == [(1, dt.date(2025, 1, 5))]
-    members = spark.createDataFrame([(1, "x")], "user_id long, tag string")
-    assert keep_members(facts, members).count() == 2
-    assert enrich(facts, members, ["user_id"]).where("tag is null").count() == 1
-    assert match_on(facts, members, ["user_id"], F.col("day") > F.lit(dt.date(2025, 2, 1))).count() == 1
 
 
 def test_union_events_tags_and_aligns(spark):

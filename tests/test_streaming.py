@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from segmint.plans.rewards import Rewards
 from segmint.plans.segmentation import stored_segments
 from segmint.sources.schemas import schema_of
+from segmint.sources.sinks import read_days
 from segmint.sources.tables import Warehouse
-from segmint.streaming.batches import read_report
-from segmint.streaming.spend import SPEND_COLUMNS, daily_spend, start_daily_spend
-from segmint.streaming.spin_rewards import SPIN_REWARD_COLUMNS, start_spin_rewards
+from segmint.streaming.spend import DAILY_SPEND, daily_spend, start_daily_spend
+from segmint.streaming.spin_rewards import SPIN_REWARDS, start_spin_rewards
 
 
 def _purchases(spark, rows):
@@ -38,8 +38,8 @@ def test_stream_equals_batch_after_restart(spark, scratch):
     _purchases(spark, third).coalesce(1).write.mode("append").parquet(source)
     start_daily_spend(spark, source, *paths).awaitTermination()
 
-    got = sorted(tuple(r) for r in read_report(spark, paths[1], SPEND_COLUMNS).collect())
-    batch = daily_spend(_purchases(spark, first + second + third)).select(*SPEND_COLUMNS)
+    got = sorted(tuple(r) for r in read_days(spark, paths[1], DAILY_SPEND).collect())
+    batch = daily_spend(_purchases(spark, first + second + third))
     assert got == sorted(tuple(r) for r in batch.collect())
     assert dict(((r[0], r[1]), r[3]) for r in got)[(7, d1)] == 3
 
@@ -55,6 +55,6 @@ def test_spin_rewards_in_any_order_with_repeats_and_a_restart(spark, small_dir,
         for part in files:
             wh.spins.where(part).coalesce(1).write.mode("append").parquet(source)
         start_spin_rewards(spark, wh, source, segments, *paths).awaitTermination()
-    got = sorted(map(str, read_report(spark, paths[1], SPIN_REWARD_COLUMNS).collect()))
-    batch = Rewards(wh, segments=segments).spin_rewards.select(*SPIN_REWARD_COLUMNS)
+    got = sorted(map(str, read_days(spark, paths[1], SPIN_REWARDS).collect()))
+    batch = Rewards(wh, segments=segments).spin_rewards
     assert got == sorted(map(str, batch.collect())) and got
