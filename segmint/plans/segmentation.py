@@ -29,7 +29,7 @@ from ..operators.joins import (
     settings,
 )
 from ..operators.windows import score_band_table, score_bands_column
-from ..sources.sinks import reuse, table_path, write_database
+from ..sources.sinks import reuse, stage, table_path, write_database
 from ..sources.tables import Warehouse, read_database, scan_period
 
 AMOUNT = "decimal(28,2)"
@@ -461,8 +461,14 @@ def stored_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     seg = _seg(spark, base_dir)
     reuse(spark, table_path(spark, base_dir, "segment_settings"), [seg.wh.path("segment_rules")],
           lambda: seg.segment_settings, seg.cfg)
+
+    def build() -> DataFrame:
+        # Five steps read the windows; storing them keeps the plan small.
+        seg.peak_window = stage(seg.peak_window, "peak-window")
+        return seg.segment_users
+
     return reuse(spark, table_path(spark, base_dir, "segment_users"), [seg.wh.path(name) for name in SEGMENT_TABLES],
-                 lambda: seg.segment_users, seg.cfg)
+                 build, seg.cfg)
 
 
 def run_peak_window(spark: SparkSession, base_dir: str) -> DataFrame:
