@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, PromotionSettings
 from ..functions.expressions import baseline_bet, bucket_of, effort_score, effort_target, logistic_decay
-from ..operators.aggregates import exact_quantiles, with_weighted_median_candidate
+from ..operators.aggregates import exact_quantiles, order_report, with_weighted_median_candidate
 from ..operators.facts import dedupe_events
 from ..operators.joins import (
     apply_overrides,
@@ -562,7 +562,7 @@ def run_publish_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_segment_size_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, multiplier spread and unassigned count of each final segment."""
-    return _seg(spark, base_dir).segment_size_report
+    return order_report(_seg(spark, base_dir).segment_size_report, [("segment", True)])
 
 
 def run_user_buckets(spark: SparkSession, base_dir: str) -> DataFrame:

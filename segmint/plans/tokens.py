@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, FIGURE_RARITY, PromotionSettings
 from ..functions.expressions import sample_by_rate, uniform_draw
-from ..operators.aggregates import active_totals, approx_median, quantile_report
+from ..operators.aggregates import active_totals, approx_median, order_report, quantile_report
 from ..operators.calibration import allocate_budget
 from ..operators.facts import dedupe_events, union_events
 from ..operators.joins import level_multipliers, lookup_with_default, settings
@@ -305,12 +305,12 @@ def run_hot_user_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_payout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spread by segment of spin-token value relative to wager."""
-    return tokens_job(spark, base_dir).payout_report
+    return order_report(tokens_job(spark, base_dir).payout_report, [("segment", True)])
 
 
 def run_discount_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median token value relative to purchases and wager by segment."""
-    return tokens_job(spark, base_dir).discount_report
+    return order_report(tokens_job(spark, base_dir).discount_report, [("segment", True)])
 
 
 def run_token_settings_checks(spark: SparkSession, base_dir: str) -> DataFrame:
