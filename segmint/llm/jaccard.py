@@ -211,15 +211,18 @@ def linked_groups(docs: np.ndarray, found: list[np.ndarray], asks: np.ndarray) -
 
     Each step multiplies the row of one document with the block's shingle
     matrix, which gives its overlap with all others. Only documents marked in
-    ``asks`` get a step, until those left are all in one group.
+    ``asks`` get a step, until those left are all in one group. The others are
+    known to be linked, so they are that group from the start.
     """
     sizes = np.array([len(s) for s in found])
     columns = np.unique(np.concatenate(found), return_inverse=True)[1]
     starts = np.r_[0, np.cumsum(sizes)]
     group, left = np.arange(len(docs)), asks.copy()
+    known = np.flatnonzero(~asks)
+    group[known] = known[:1]
     while left.any():
         names, counts = np.unique(group, return_counts=True)
-        main = names[counts.argmax()]
+        main = group[known[0]] if len(known) else names[counts.argmax()]
         open_ = np.flatnonzero(left & (group != main)) if len(names) > 1 else []
         if not len(open_):
             break

@@ -91,6 +91,11 @@ def test_links_reach_through_a_chain():
     assert linked_groups(ids, sets, np.ones(7, bool)).tolist() == [10] * 6 + [16]
 
 
+def test_links_to_documents_that_do_not_ask():
+    sets = [np.arange(k, k + 100, dtype=np.uint64) for k in (10, 30, 20)]
+    assert linked_groups(np.array([1, 3, 2]), sets, np.array([False, True, True])).tolist() == [1, 1, 1]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
