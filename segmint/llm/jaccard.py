@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import stage
@@ -162,11 +162,13 @@ def common_owners(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def rare_links(held: DataFrame, buckets: int) -> DataFrame:
-    """Ties each document to the first one with the same rare shingle: a, b.
+    """Ties each document to the first one with the same rare shingle: a, b, shared.
 
     ``held`` has ``doc_id`` and its sorted ``shingles``. Rare shingles of a
     document are the ones that fewest others have, as many as a linked document
     can lack and one more, so linked documents have one of them in common.
+    Each document that shares any shingle is also tied to itself. ``shared``
+    counts its shingles that others have.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,20 +201,25 @@ def rare_links(held: DataFrame, buckets: int) -> DataFrame:
         place = np.arange(len(records)) - np.repeat(starts, shared)
         alone = records["size"] - np.repeat(shared, shared)  # shingles of nobody else come first
         near = alone + place < records["size"] - least_overlap(records["size"]) + 1
-        ties = pd.DataFrame({"a": records["doc"][near], "b": records["first"][near]})
-        return ties[ties["a"] != ties["b"]].drop_duplicates()
+        ties = pd.DataFrame({"a": records["doc"], "b": records["first"], "shared": np.repeat(shared, shared)})
+        own = ties.iloc[starts].assign(b=records["doc"][starts])
+        return pd.concat([own, ties[near]]).drop_duplicates()
 
     ranked = held.select("doc_id", "shingles").mapInArrow(emit, PACKED).groupBy("bucket").applyInPandas(rank, PACKED)
-    return ranked.groupBy("bucket").applyInPandas(tie, "a long, b long")
+    return ranked.groupBy("bucket").applyInPandas(tie, "a long, b long, shared long")
 
 
-def linked_groups(docs: np.ndarray, found: list[np.ndarray], asks: np.ndarray) -> np.ndarray:
+def linked_groups(
+    docs: np.ndarray, found: list[np.ndarray], asks: np.ndarray, side: np.ndarray | None = None
+) -> np.ndarray:
     """The smallest document that each one reaches by links within a block.
 
     Each step multiplies the row of one document with the block's shingle
     matrix, which gives its overlap with all others. Only documents marked in
     ``asks`` get a step, until those left are all in one group. The others are
-    known to be linked, so they are that group from the start.
+    known to be linked, so they are that group from the start. With ``side``
+    (true or false for each document), links within a side needn't be found,
+    and it is enough that all documents of one side had a step.
     """
     sizes = np.array([len(s) for s in found])
     columns = np.unique(np.concatenate(found), return_inverse=True)[1]
@@ -223,7 +230,10 @@ def linked_groups(docs: np.ndarray, found: list[np.ndarray], asks: np.ndarray) -
     while left.any():
         names, counts = np.unique(group, return_counts=True)
         main = group[known[0]] if len(known) else names[counts.argmax()]
-        open_ = np.flatnonzero(left & (group != main)) if len(names) > 1 else []
+        choices = [left & (group != main)]
+        if side is not None:
+            choices += [left & side, left & ~side]
+        open_ = np.flatnonzero(min(choices, key=np.count_nonzero))
         if not len(open_):
             break
         x = open_[0]
@@ -238,20 +248,48 @@ def linked_groups(docs: np.ndarray, found: list[np.ndarray], asks: np.ndarray) -
     return least[group]
 
 
-def link_blocks(held: DataFrame, blocks: DataFrame, block_docs: int) -> DataFrame:
+def pairs_of_parts(rows: DataFrame, part_docs: int) -> DataFrame:
+    """Deals the documents of large blocks to pairs of parts: component, one, two, part, doc_id, shingles, near.
+
+    ``rows`` has ``component``, ``doc_id``, ``shingles``, ``shared`` and
+    ``near``. A part has about ``part_docs`` documents with similar numbers of
+    shingles and of shared ones. Two documents have at most the smaller number
+    of shared shingles in common, so pairs of parts in which that is too few
+    for any link are left out, as are pairs of parts that are ``near``.
+    """
+    size = F.length("shingles") / 8
+    steps = [F.floor(F.log(1.05, size)).alias("size_step"), F.floor(20 * F.col("shared") / size).alias("shared_step")]
+    rows = rows.select("*", size.alias("size"), *steps)
+    kind = ["component", "near", "size_step", "shared_step"]
+    before = Window.partitionBy("component", "near").orderBy("size_step", "shared_step").rowsBetween(Window.unboundedPreceding, -1)
+    kinds = rows.groupBy(kind).agg(F.count("*").alias("n"))
+    kinds = kinds.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    place = F.col("before") + F.pmod(F.xxhash64("doc_id"), F.col("n"))
+    number = F.floor(place / part_docs) * 2 + F.col("near").cast("int")
+    dealt = rows.join(kinds, kind).select("component", number.alias("part"), "near", "doc_id", "shingles", "size", "shared")
+    parts = dealt.groupBy("component", "part", "near").agg(F.min("size").alias("least"), F.max("shared").alias("most"))
+    one, two = (parts.select("component", *(F.col(c).alias(f"{c}_{k}") for c in parts.columns[1:])) for k in (1, 2))
+    most = F.least("most_1", "most_2")
+    possible = 100 * most >= PERCENT * (F.col("least_1") + F.col("least_2") - most)
+    ordered = ~F.col("near_1") & (F.col("near_2") | (F.col("part_1") <= F.col("part_2")))
+    pairs = one.join(two, "component").where(ordered & possible)
+    pairs = pairs.select("component", F.col("part_1").alias("one"), F.col("part_2").alias("two"))
+    visits = pairs.select("*", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
+    return dealt.join(visits, ["component", "part"]).select("component", "one", "two", "part", "doc_id", "shingles", "near")
+
+
+def link_blocks(held: DataFrame, blocks: DataFrame, shared: DataFrame, block_docs: int) -> DataFrame:
     """Links documents within their blocks: a, b, where b is the smallest one that a reaches.
 
     ``held`` has ``doc_id`` and ``shingles``, ``blocks`` has ``node`` and
-    ``component``. Blocks of at most ``block_docs`` documents are settled by
-    one task. In a larger one, all documents are first compared with its
-    smallest; only those that it doesn't link are then sent to every part.
+    ``component``, ``shared`` has ``node`` and ``shared``. Blocks of at most
+    ``block_docs`` documents are settled by one task. In a larger one, all
+    documents are first compared with its smallest; those that it doesn't link
+    then meet all others in pairs of parts, so no task holds more than two parts.
     """
-    sized = blocks.join(blocks.groupBy("component").agg(F.count("*").alias("members")), "component")
+    sized = blocks.join(blocks.groupBy("component").agg(F.count("*").alias("members")), "component").join(shared, "node")
     rows = stage(held.join(sized, held["doc_id"] == sized["node"]).drop("node"), "jaccard-blocks")
-    parts = F.ceil(F.col("members") / block_docs).cast("int")
-    small = rows.where(F.col("members") <= block_docs).select(
-        "component", F.lit(0).alias("part"), "doc_id", "shingles", F.lit(True).alias("asks")
-    )
+    small = rows.where(F.col("members") <= block_docs).select("component", "doc_id", "shingles")
     large = rows.where(F.col("members") > block_docs)
     heart = large.where("doc_id = component").select("component", F.col("shingles").alias("heart"))
 
@@ -265,26 +303,31 @@ def link_blocks(held: DataFrame, blocks: DataFrame, block_docs: int) -> DataFram
                 near.append(100 * both >= PERCENT * (len(x) + len(y) - both))
             yield pa.record_batch([*batch.columns[:-1], pa.array(near, pa.bool_())], names=[*batch.schema.names[:-1], "near"])
 
-    compared = large.join(heart, "component").select("component", "doc_id", "shingles", parts.alias("parts"), "heart")
-    compared = compared.mapInArrow(compare, "component long, doc_id long, shingles binary, parts int, near boolean")
-    home = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    visits = F.when(F.col("near"), F.array(home)).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    spread = compared.select("component", F.explode(visits).alias("part"), "doc_id", "shingles", (~F.col("near")).alias("asks"))
-
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, block in rows.groupby(["component", "part"], sort=False):
+        for _, block in rows.groupby("component", sort=False):
             docs = block["doc_id"].to_numpy()
             found = [np.frombuffer(x, "<u8") for x in block["shingles"]]
-            out.append(pd.DataFrame({"a": docs, "b": linked_groups(docs, found, block["asks"].to_numpy())}))
+            out.append(pd.DataFrame({"a": docs, "b": linked_groups(docs, found, np.ones(len(docs), bool))}))
         return pd.concat(out)
 
-    # Small blocks share a task's call; a part of a large one has its own.
+    def link_pair(rows: pd.DataFrame) -> pd.DataFrame:
+        docs, near = rows["doc_id"].to_numpy(), rows["near"].to_numpy(bool)
+        found = [np.frombuffer(x, "<u8") for x in rows["shingles"]]
+        first = (rows["part"] == rows["one"]).to_numpy()
+        across = not first.all() and not near.any()
+        ties = pd.DataFrame({"a": docs, "b": linked_groups(docs, found, ~near, first if across else None)})
+        return ties[ties["a"] != ties["b"]]
+
+    # Small blocks share a task's call; a pair of parts of a large one has its own.
     several = F.pmod(F.xxhash64("component"), F.greatest(F.lit(16), F.lit(4 * int(_partitions(held)))))
     done = small.groupBy(several.alias("call")).applyInPandas(link, "a long, b long")
     if large.limit(1).count() == 0:
         return done
-    parted = spread.groupBy("component", "part").applyInPandas(link, "a long, b long")
+    compared = large.join(heart, "component").select("component", "doc_id", "shingles", "shared", "heart")
+    compared = compared.mapInArrow(compare, "component long, doc_id long, shingles binary, shared long, near boolean")
+    compared = stage(compared, "jaccard-compared")
+    parted = pairs_of_parts(compared, block_docs).groupBy("component", "one", "two").applyInPandas(link_pair, "a long, b long")
     hearts = compared.where("near").select(F.col("doc_id").alias("a"), F.col("component").alias("b"))
     merged = connected_components(parted.union(hearts))
     return done.union(merged.select("node", "component"))
@@ -321,8 +364,10 @@ def link_near_duplicates(docs: DataFrame, block_docs: int = 4_000) -> DataFrame:
 
     texts = docs.join(likely.select("doc_id", "key"), "doc_id").select("doc_id", "text", "key")
     held = stage(texts.mapInArrow(keep, "doc_id long, shingles binary"), "jaccard-held")
-    blocks = connected_components(rare_links(held, buckets))
-    links = link_blocks(held, blocks, block_docs).groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("least"))
+    ties = stage(rare_links(held, buckets), "jaccard-ties")
+    shared = ties.where("a = b").select(F.col("a").alias("node"), "shared").distinct()
+    links = link_blocks(held, connected_components(ties.select("a", "b")), shared, block_docs)
+    links = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("least"))
     found = classes.join(links, "doc_id").select("key", "least")
     return (
         described.join(found, "key", "left")

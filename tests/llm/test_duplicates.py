@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from segmint.llm.graph import connected_components
-from segmint.llm.jaccard import linked_groups, link_near_duplicates
+from segmint.llm.jaccard import linked_groups, link_near_duplicates, pairs_of_parts
 from segmint.llm.repeats import LENGTH, remove_repeats, repeated_starts, suffix_order
 from segmint.llm.search import search
 
@@ -96,6 +96,30 @@ def test_links_to_documents_that_do_not_ask():
     assert linked_groups(np.array([1, 3, 2]), sets, np.array([False, True, True])).tolist() == [1, 1, 1]
 
 
+def test_large_blocks_meet_in_pairs_of_parts(spark):
+    # 400 documents of 100 shingles; 300 share all of them with others, and 100 only 60.
+    data = [(1, d, bytes(800), 100 if d < 300 else 60, d < 100) for d in range(400)]
+    rows = spark.createDataFrame(data, "component long, doc_id long, shingles binary, shared long, near boolean")
+    met: dict[tuple[int, int], set[int]] = {}
+    for r in pairs_of_parts(rows, 50).collect():
+        met.setdefault((r["one"], r["two"]), set()).add(r["doc_id"])
+    assert max(map(len, met.values())) < 150
+    together = {(a, b) for docs in met.values() for a in docs for b in docs}
+    assert {(a, b) for a in range(100, 300) for b in range(300)} <= together
+    assert not any(a >= 300 and b >= 300 for a, b in together)
+
+
+def test_links_across_two_sides():
+    rng = np.random.default_rng(2)
+    sets = [np.arange(k, k + 100, dtype=np.uint64) for k in rng.integers(0, 900, 60)]
+    ids, side = np.arange(60), np.arange(60) % 2 == 0
+    got = linked_groups(ids, sets, np.ones(60, bool), side)
+    for a in range(0, 60, 2):
+        for b in range(1, 60, 2):
+            both = len(np.intersect1d(sets[a], sets[b]))
+            assert 100 * both < 80 * (200 - both) or got[a] == got[b]
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
