@@ -19,26 +19,28 @@ NAME, NUMBER, UNIT = "\u0001n", "\u0001d", "\u0001u"
 
 
 def template(text: Column) -> Column:
-    """The text in lower case without punctuation; names, numbers and units as placeholders.
+    """The text in lower case without punctuation; names, numbers and units as placeholders followed by their values.
 
     A name is a capitalised word that does not begin a sentence. A unit is a
-    unit's sign right after a number. Blanks stay, so words keep their places.
+    unit's sign right after a number. Values keep the marks between digits.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{N}'’-]*", NAME)
-    lowered = F.lower(F.translate(named, ".,;:!?\"'()[]", ""))
-    digits = F.regexp_replace(lowered, rf"(?<!\S)([$€£]?\d\S*?)(\s+)(?:{UNITS})(?!\S)", rf"$1$2{UNIT}")
-    digits = F.regexp_replace(digits, r"(?<!\S)[$€£]?\d\S*", NUMBER)
+    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{N}'’-]*", f"{NAME}$0")
+    marked = F.when(text.rlike(r"\d[.,:]\d"), F.regexp_replace(named, r"(\d)[.,:](?=\d)", "$1\u0002")).otherwise(named)
+    lowered = F.lower(F.translate(marked, ".,;:!?\"'()[]", ""))
+    digits = F.regexp_replace(lowered, rf"(?<!\S)([$€£]?\d\S*?)(\s+)({UNITS})(?!\S)", rf"$1$2{UNIT}$3")
+    digits = F.regexp_replace(digits, r"(?<!\S)[$€£]?\d\S*", f"{NUMBER}$0")
     return F.when(text.rlike(r"\d"), digits).otherwise(lowered)
 
 
 def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
     """Every window of ``size`` template words: the key, its place, its hash and the values of its placeholders."""
     none = F.array().cast("array<string>")
-    forms = texts.where(F.col("text").isNotNull()).select(key, "text", template(F.col("text")).alias("form"))
-    words = forms.select(key, "text", F.split("form", r"\s+").alias("words"), F.contains("form", F.lit("\u0001")).alias("open"))
-    values = F.zip_with(F.split("text", r"\s+"), "words", lambda r, w: F.when(w.startswith("\u0001"), r))
+    forms = texts.where(F.col("text").isNotNull()).select(key, template(F.col("text")).alias("form"))
+    words = forms.select(key, F.array_remove(F.split("form", r"\s+"), "").alias("words"), F.contains("form", F.lit("\u0001")).alias("open"))
+    values = F.transform("words", lambda w: F.when(w.startswith("\u0001"), F.substring(w, 3, 1_000_000)))
+    kinds = F.transform("words", lambda w: F.xxhash64(F.when(w.startswith("\u0001"), F.substring(w, 1, 2)).otherwise(w)))
     words = words.where(F.size("words") >= size).select(
-        key, "open", F.transform("words", lambda w: F.xxhash64(w)).alias("words"), F.when(F.col("open"), values).alias("values")
+        key, "open", kinds.alias("words"), F.when(F.col("open"), values).alias("values")
     )
     window = F.transform(
         F.sequence(F.lit(1), F.size("words") - size + 1),

@@ -97,6 +97,12 @@ def test_changed_questions_are_found(spark):
     assert find_benchmark_items(rows(spark, []), benchmark).collect() == []
 
 
+def test_exact_copies_behind_lone_marks(spark):
+    data = [(1, "Il demande : " + QUESTION), (2, "! ? Vraiment ?\n: " + QUESTION + " !"), (3, QUESTION.replace("gave Bob", "gave Eve"))]
+    got = find_benchmark_items(rows(spark, data), rows(spark, [(9, QUESTION)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["same_values"]) for r in got} == {(1, True), (2, True)}
+
+
 def test_url_rules_and_trees(spark):
     urls = [
         ("https://WWW.Example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
