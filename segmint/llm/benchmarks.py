@@ -22,13 +22,17 @@ def template(text: Column) -> Column:
     """The text in lower case without punctuation; names, numbers and units as placeholders followed by their values.
 
     A name is a capitalised word that does not begin a sentence. A unit is a
-    unit's sign right after a number. Values keep the marks between digits.
+    unit's sign right after a number. Names with only blanks between them are
+    one name, and such numbers one number, so a value may change its number of
+    words. Values keep where marks or blanks stood between their parts.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{N}'’-]*", f"{NAME}$0")
-    marked = F.when(text.rlike(r"\d[.,:]\d"), F.regexp_replace(named, r"(\d)[.,:](?=\d)", "$1\u0002")).otherwise(named)
+    named = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{N}'’-]*", f"{NAME}$0")
+    named = F.regexp_replace(named, rf"({NAME}|\G(?!^))([\p{{L}}\p{{N}}'’-]*)\s+{NAME}", "$1$2\u0002")
+    parted = r"(\d)(?:[.,:]|\s+)(?=\d)"
+    marked = F.when(text.rlike(parted), F.regexp_replace(named, parted, "$1\u0002")).otherwise(named)
     lowered = F.lower(F.translate(marked, ".,;:!?\"'()[]", ""))
-    digits = F.regexp_replace(lowered, rf"(?<!\S)([$€£]?\d\S*?)(\s+)({UNITS})(?!\S)", rf"$1$2{UNIT}$3")
-    digits = F.regexp_replace(digits, r"(?<!\S)[$€£]?\d\S*", f"{NUMBER}$0")
+    digits = F.regexp_replace(lowered, rf"(?=[$€£\d])(?<!\S)([$€£]?\d\S*?)(\s+)({UNITS})(?!\S)", rf"$1$2{UNIT}$3")
+    digits = F.regexp_replace(digits, r"(?=[$€£\d])(?<!\S)[$€£]?\d\S*", f"{NUMBER}$0")
     return F.when(text.rlike(r"\d"), digits).otherwise(lowered)
 
 
@@ -61,9 +65,10 @@ def find_benchmark_items(
     ``text``. An item is found where ``min_windows`` windows in line with each
     other match (all windows of an item that has fewer) with consistent slots.
     ``same_values`` tells that no value was changed. Texts under ``size`` words
-    or null match nothing. Rows with one id count as one document or item, and
-    other columns are ignored. The item windows are broadcast if they are at
-    most ``max_broadcast_windows``, and shuffled otherwise.
+    or null match nothing; a name or number of several words counts as one.
+    Rows with one id count as one document or item, and other columns are
+    ignored. The item windows are broadcast if they are at most
+    ``max_broadcast_windows``, and shuffled otherwise.
     """
     items = template_windows(benchmark.select("item_id", "text").distinct(), "item_id", size)
     items = items.withColumn("needed", F.count("*").over(Window.partitionBy("item_id"))).select(

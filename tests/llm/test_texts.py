@@ -103,6 +103,16 @@ def test_exact_copies_behind_lone_marks(spark):
     assert {(r["doc_id"], r["same_values"]) for r in got} == {(1, True), (2, True)}
 
 
+def test_values_with_another_number_of_words(spark):
+    question = "on the way to the old market my neighbour Bob sold 1200 eggs to a baker from the next village"
+    data = [
+        (1, question.replace("Bob", "Mary Ann Lee")), (2, question.replace("1200", "3 400 500")),
+        (3, question.replace("Bob", "Mary Ann").replace("1200", "7")), (4, question.replace("my neighbour Bob sold", "we bought")[:60]),
+    ]
+    got = find_benchmark_items(rows(spark, data), rows(spark, [(9, question)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["n_windows"], r["same_values"]) for r in got} == {(i, 13, False) for i in (1, 2, 3)}  # 20 words have 13 windows
+
+
 def test_url_rules_and_trees(spark):
     urls = [
         ("https://WWW.Example.com/en/1", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
