@@ -76,9 +76,26 @@ def with_features(urls: DataFrame) -> DataFrame:
     return lexical_features(urls.select("*", host.alias("host"), path.alias("path")))
 
 
+def join_suffixes(rows: DataFrame, suffixes: DataFrame, frequent: float = 0.001) -> DataFrame:
+    """Adds the rates of any number of suffixes to the rows.
+
+    Those with at least the share ``frequent`` are few and are broadcast. Their
+    rows are spread by URL in the second join, where they match nothing.
+    """
+    rates = ["suffix_share", "suffix_blocked"]
+    common = suffixes.where(F.col("suffix_share") >= frequent).withColumnsRenamed({c: f"common_{c}" for c in rates})
+    others = suffixes.where(F.col("suffix_share") < frequent).withColumnRenamed("suffix", "other_suffix")
+    spread = F.concat(F.lit("\u0000"), F.xxhash64("url").cast("string"))
+    rows = rows.join(F.broadcast(common), "suffix", "left")
+    rows = rows.withColumn("join_key", F.when(F.col("common_suffix_share").isNull(), F.col("suffix")).otherwise(spread))
+    joined = rows.join(others, F.col("join_key") == F.col("other_suffix"), "left")
+    joined = joined.withColumns({c: F.coalesce(f"common_{c}", c) for c in rates})
+    return joined.drop("join_key", "other_suffix", *(f"common_{c}" for c in rates))
+
+
 def judge_urls(
     pages: DataFrame, rules: list[tuple[str, str, str]], labelled: DataFrame, rows_per_label: int = 10_000,
-    trees: int = 12, min_suffix_rows: int = 50, max_suffixes: int = 1_000,
+    trees: int = 12, min_suffix_rows: int = 50, max_broadcast_suffixes: int = 100_000,
 ) -> DataFrame:
     """Verdict on each URL of ``pages`` (``page_id``, ``url``): page_id, host, path, rule, verdict, score.
 
@@ -87,6 +104,8 @@ def judge_urls(
     They are fitted on about ``rows_per_label`` rows each of ``labelled``
     (``url``, ``label`` 1 for unwanted, else 0), chosen by a hash. If one of
     the labels is missing, URLs without a rule are allowed with score 0.
+    The rates of suffixes are broadcast if they are at most
+    ``max_broadcast_suffixes``; else only those of frequent ones are.
     Repeated rows each get their verdict; other columns are ignored.
     """
     pages = with_features(pages.select("page_id", "url")).withColumn("hit", matched_rule(rules))
@@ -102,8 +121,6 @@ def judge_urls(
         labelled.groupBy("suffix")
         .agg(F.count("*").alias("n"), F.sum("label").alias("blocked"))
         .where(F.col("n") >= min_suffix_rows)  # the label of a few rows would give itself away
-        .orderBy(F.desc("n"), "suffix")
-        .limit(max_suffixes)  # rarer suffixes count as unknown, so the broadcast stays small
         .select(
             "suffix",
             (F.col("n") / total).alias("suffix_share"),
@@ -111,8 +128,11 @@ def judge_urls(
         )
     )
 
+    small = suffixes.limit(max_broadcast_suffixes + 1).count() <= max_broadcast_suffixes
+
     def known(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_share": 0.0, "suffix_blocked": unwanted})
+        found = rows.join(F.broadcast(suffixes), "suffix", "left") if small else join_suffixes(rows, suffixes)
+        return found.fillna({"suffix_share": 0.0, "suffix_blocked": unwanted})
 
     draw = F.pmod(F.xxhash64("url"), F.lit(1_000_000)) / 1_000_000
     rate = F.when(F.col("label") == 1, rows_per_label / counts[1.0]).otherwise(rows_per_label / counts[0.0])

@@ -136,6 +136,17 @@ def test_url_rules_and_trees(spark):
     assert judge_urls(table.where("false"), RULES, labelled).collect() == []
 
 
+def test_rates_of_all_suffixes_count(spark):
+    # Made-up URLs that differ only in their folder; of 600 rare folders, every other one is always unwanted.
+    urls = [(f"http://site.org/{1_000 + k}/{n}", 0) for k in range(1_001) for n in range(3)]
+    urls += [(f"http://site.org/{5_000 + k}/{n}", k % 2) for k in range(600) for n in range(2)]
+    labelled = spark.createDataFrame(urls, "url string, label int")
+    pages = spark.createDataFrame([(1, "http://site.org/5127/0"), (2, "http://site.org/5172/0")], "page_id long, url string")
+    for bound in ({}, {"max_broadcast_suffixes": 10}):
+        got = judge_urls(pages, [], labelled, min_suffix_rows=2, **bound).collect()
+        assert {r["page_id"]: r["verdict"] for r in got} == {1: "block", 2: "allow"}
+
+
 def test_chats_round_trip(spark):
     # Made-up turns; several quote control strings of chat templates.
     turns = [
