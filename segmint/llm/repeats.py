@@ -7,6 +7,9 @@ form a phrase. Whole phrases that occurred before are settled by their hash.
 The rest, phrases that differ but share an anchor, go into a run-length index:
 the Burrows-Wheeler transform of a bucket's phrases, of which only the ends of
 runs are kept as samples. Match lengths of all other places follow from them.
+Where very many phrases share an anchor, as at the edges of a common passage,
+their strings are dealt out and compared by their own hashes instead, so that
+no index grows with the copies of the passage.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ LENGTH = 100
 #: Length of the short strings that anchors are chosen from.
 GRAM = 32
 
+#: In place of a bucket: the strings of this span are compared by their hashes.
+BY_HASH = -1
+
 #: A phrase: the strings of 100 bytes that start at ``start`` and the following places, ``width`` in all.
 PHRASE = np.dtype(
     [("anchor", "<u4"), ("phrase", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("width", "<i4"), ("seen", "?")]
@@ -151,8 +157,11 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return first[group[starts]] != starts
 
 
-def spans_by_document(docs: DataFrame, buckets: int) -> DataFrame:
-    """For each document: ``seen``, the starts that occurred before, and ``open``, those that need the index."""
+def spans_by_document(docs: DataFrame, buckets: int, max_phrases: int) -> DataFrame:
+    """For each document: ``seen``, the starts that occurred before, and ``open``, those still to be compared.
+
+    The index compares them, or their hashes if over ``max_phrases`` phrases share the anchor.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
@@ -176,10 +185,11 @@ def spans_by_document(docs: DataFrame, buckets: int) -> DataFrame:
         anchors, counts = np.unique(kinds["f0"], return_counts=True)
         lone = fresh[~np.isin(records["anchor"][fresh], anchors[counts > 1])]
         records = np.concatenate([done, np.delete(records, lone)])
+        many = ~records["seen"] & np.isin(records["anchor"], anchors[counts > max_phrases])
         out = np.zeros(len(records), STARTS)
         for name in ("doc", "start", "width", "seen"):
             out[name] = records[name]
-        out["bucket"] = rows["bucket"].iloc[0]
+        out["bucket"] = np.where(many, BY_HASH, rows["bucket"].iloc[0])
         return pack(in_bucket(mixed(out["doc"].astype(np.uint64)), buckets), out).to_pandas()
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
@@ -198,8 +208,41 @@ def spans_by_document(docs: DataFrame, buckets: int) -> DataFrame:
     return packed.groupBy("bucket").applyInPandas(gather, "doc_id long, seen binary, open binary")
 
 
-def indexed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """For each document, the starts that the index finds to have occurred before: doc_id, indexed."""
+def hashed_spans(docs: DataFrame, buckets: int) -> DataFrame:
+    """The starts of open strings outside the index that occurred before: doc_id, start, width."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+        for batch in batches:
+            data, offsets = utf8(batch.column(1))
+            found = [np.zeros(0, PHRASE)]
+            for row, blob in enumerate(batch.column(2).to_pylist()):
+                own, text = np.frombuffer(blob, SPAN), data[offsets[row] : offsets[row + 1]]
+                own = own[own["bucket"] == BY_HASH]
+                if not len(own):
+                    continue
+                starts = np.concatenate([np.arange(a, a + n) for a, n in zip(own["start"], own["width"], strict=True)])
+                starts = starts[starts + LENGTH <= len(text)]
+                records = np.zeros(len(starts), PHRASE)
+                records["phrase"] = powers.digest(powers.sums(text), starts, starts + LENGTH)
+                records["doc"], records["start"], records["width"] = batch.column(0)[row].as_py(), starts, 1
+                found.append(records)
+            records = earlier(np.concatenate(found))
+            key = np.where(records["seen"], records["doc"].astype(np.uint64), records["phrase"])
+            yield pack(in_bucket(mixed(key), buckets), records)
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        records = unpack(rows["data"], PHRASE)
+        again = np.concatenate([records[records["seen"]], earlier(records[~records["seen"]])])
+        again = again[again["seen"]]
+        return pd.DataFrame({"doc_id": again["doc"], "start": again["start"], "width": again["width"].astype(np.int64)})
+
+    packed = docs.mapInArrow(emit, PACKED)
+    return packed.groupBy("bucket").applyInPandas(settle, "doc_id long, start long, width long")
+
+
+def indexed_spans(docs: DataFrame, spans: DataFrame, buckets: int) -> DataFrame:
+    """For each document, the open starts that turn out to have occurred before: doc_id, indexed."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +251,7 @@ def indexed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             for row, blob in enumerate(batch.column(2).to_pylist()):
                 doc, at, end = batch.column(0)[row].as_py(), int(offsets[row]), int(offsets[row + 1])
                 for start, width, bucket in np.frombuffer(blob, SPAN).tolist():
-                    if at + start + width + LENGTH - 1 <= end:
+                    if bucket != BY_HASH and at + start + width + LENGTH - 1 <= end:
                         out.append((bucket, doc, start, bytes(view[at + start : at + start + width + LENGTH - 1])))
             yield pa.record_batch(
                 [pa.array(list(x), t) for x, t in zip(zip(*out, strict=True) if out else [()] * 4, CUT, strict=True)],
@@ -228,8 +271,10 @@ def indexed_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         return pd.DataFrame({"doc_id": doc[new], "start": start[new], "width": np.diff(np.r_[new, len(doc)]).astype(np.int64)})
 
     wanted = spans.where(F.length("open") > 0).select("doc_id", "open")
-    pieces = docs.join(wanted, "doc_id").mapInArrow(cut, "bucket int, doc_id long, start long, phrase binary")
+    wanted = docs.join(wanted, "doc_id")
+    pieces = wanted.mapInArrow(cut, "bucket int, doc_id long, start long, phrase binary")
     found = pieces.groupBy("bucket").applyInPandas(match, "doc_id long, start long, width long")
+    found = found.union(hashed_spans(wanted, buckets))
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "width")).alias("indexed"))
 
 
@@ -247,7 +292,7 @@ def removed_runs(size: int, starts: np.ndarray, widths: np.ndarray) -> np.ndarra
     return np.stack([begin[new], reach[np.r_[new[1:] - 1, len(reach) - 1]]], axis=1)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, max_phrases: int = 1_000) -> DataFrame:
     """Each document's bytes without those of earlier strings: doc_id, n_bytes, n_removed, n_spans, kept.
 
     ``docs`` has ``doc_id`` (a whole number) and ``text``, read as UTF-8; null
@@ -256,12 +301,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     judged by the given texts, not by what is left of them. ``n_spans`` counts
     the runs of removed bytes. Repeated rows of one document count as one, and
     each gives its row. Rows without an id keep all their text. Other columns
-    are ignored.
+    are ignored. Where over ``max_phrases`` phrases share an anchor, their
+    strings are compared by hash.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id is not null and text is not null")
-    spans = stage(spans_by_document(known, buckets_for(docs.count(), 500)), "repeat-spans")
-    indexed = stage(indexed_spans(known, spans), "repeat-index")
+    buckets = buckets_for(docs.count(), 500)
+    spans = stage(spans_by_document(known, buckets, max_phrases), "repeat-spans")
+    indexed = stage(indexed_spans(known, spans, buckets), "repeat-index")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -142,9 +142,10 @@ def expected_left(docs) -> dict[int, tuple[int, int, int, bytes]]:
     return out
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("max_phrases", [1_000, 3, 1])
+def test_repeats_equal_brute_force(spark, max_phrases):
     docs = built_documents()
-    got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeats(table(spark, docs)).collect()}
+    got = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeats(table(spark, docs), max_phrases).collect()}
     assert got == expected_left(docs)
 
 
