@@ -4,17 +4,23 @@ Result tables live under one shared folder: the session setting
 ``segmint.tables.dir`` when given, else ``<spark.checkpoint.dir>/segmint-tables``.
 Writing a table and reading it back also cuts the lineage of long jobs, so a
 lost executor recomputes from the stored table rather than from the raw facts.
+
+Every write gets a folder of its own, and a small note then says which folder a
+table's name stands for. So a new result replaces the previous one at once, and
+DataFrames that read the previous one still work.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES_DIR_KEY = "segmint.tables.dir"
-#: Notes of a table kept by day: the write that counts for a day has the highest number.
-DAYS = "day date, write string, number long"
+#: Notes on stored tables: of the runs of a name, the one with the highest number counts.
+RUNS = "name string, run string, schema string, number long"
+#: Notes on a table kept by day: of the writes of a day, the one with the highest number counts.
+DAYS = "day date, write string, filled boolean, number long"
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -59,24 +67,80 @@ def table_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{tables_root(spark)}/{tag}-{digest}/{name}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new run of the table at ``path`` and return that run read back.
+@dataclass(frozen=True)
+class Run:
+    """One written result: its folder and the schema of its rows."""
+
+    folder: str
+    schema: T.StructType
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.folder)
+
+
+def write_run(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Run:
+    """Write ``df`` to a new folder below ``path``; :func:`set_current` makes it the table's content."""
+    run = Run(f"{path}/run-{uuid.uuid4().hex}", df.schema)
+    df.write.partitionBy(*partition_by).parquet(run.folder)
+    return run
+
+
+def _notes(path: str) -> str:
+    return f"{os.path.dirname(path)}/stored-tables"
+
 
-    Every call writes its own folder below ``path``. DataFrames returned by
-    earlier calls keep reading their own files, whatever runs later or at the
-    same time. Old runs stay until the owner of the tables folder clears it.
+def set_current(spark: SparkSession, runs: Mapping[str, Run]) -> None:
+    """Let each table path stand for the given run of it from now on.
+
+    The tables lie in one folder. Their notes are written as one file, so all
+    of them change together, or none after a stop halfway.
     """
-    run = f"{path}/run={uuid.uuid4().hex}"
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(run)
-    return df.sparkSession.read.schema(df.schema).parquet(run)
+    (notes,) = {_notes(path) for path in runs}
+    last = _stored(spark, notes, RUNS).agg(F.max("number")).first()[0] or 0
+    rows = [(os.path.basename(p), os.path.basename(r.folder), r.schema.json(), last + 1) for p, r in runs.items()]
+    spark.createDataFrame(rows, RUNS).coalesce(1).write.mode("append").parquet(notes)
+
+
+def current_run(spark: SparkSession, path: str) -> Run:
+    """The run that the table at ``path`` stands for."""
+    mine = _stored(spark, _notes(path), RUNS).where(F.col("name") == os.path.basename(path))
+    last = mine.agg(F.max_by(F.struct("run", "schema"), F.struct("number", "run"))).first()[0]
+    if last is None:
+        raise ValueError(f"no table is stored at {path}")
+    return Run(f"{path}/{last['run']}", T.StructType.fromJson(json.loads(last["schema"])))
+
+
+def read_result(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The latest stored result ``name`` of the facts in ``source_dir``."""
+    return current_run(spark, table_path(spark, source_dir, name)).read(spark)
+
+
+def replaced_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Folders of stored results that later ones replaced: ``name`` and ``folder``.
+
+    Nothing in the library deletes them. Their owner can, once no job reads them.
+    """
+    folder = os.path.dirname(table_path(spark, source_dir, "any"))
+    notes = _stored(spark, f"{folder}/stored-tables", RUNS)
+    last = notes.groupBy("name").agg(F.max_by("run", F.struct("number", "run")).alias("run"))
+    old = notes.select("name", "run").distinct().join(last, ["name", "run"], "left_anti")
+    return old.select("name", F.concat(F.lit(f"{folder}/"), "name", F.lit("/"), "run").alias("folder"))
+
+
+def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and return it read back.
+
+    DataFrames returned by earlier calls keep reading their own files,
+    whatever runs later or at the same time.
+    """
+    run = write_run(df, path, partition_by)
+    set_current(df.sparkSession, {path: run})
+    return run.read(df.sparkSession)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate step to the tables folder and return it read back."""
-    return materialize(df, f"{tables_root(df.sparkSession)}/stages/{name}")
+    return write_run(df, f"{tables_root(df.sparkSession)}/stages/{name}").read(df.sparkSession)
 
 
 def source_state(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -86,8 +150,9 @@ def source_state(spark: SparkSession, paths: Sequence[str]) -> str:
     return hashlib.sha256(repr(tuple(row)).encode()).hexdigest()
 
 
-#: Runs written by this Spark application that :func:`reuse` can return again.
-_runs: dict[tuple[str, str, str], tuple[str, T.StructType]] = {}
+#: Runs written by this Spark application that :func:`reuse` can return again, and the last one of each table.
+_runs: dict[tuple[str, str, str], Run] = {}
+_last: dict[tuple[str, str], Run] = {}
 
 
 def reuse(spark: SparkSession, path: str, sources: Sequence[str], build: Callable[[], DataFrame],
@@ -97,15 +162,14 @@ def reuse(spark: SparkSession, path: str, sources: Sequence[str], build: Callabl
     A table is reused within one Spark application, so results never outlive
     the code that made them.
     """
-    state = f"{source_state(spark, sources)} {settings!r}"
-    key = (spark.sparkContext.applicationId, path, state)
+    app = spark.sparkContext.applicationId
+    key = (app, path, f"{source_state(spark, sources)} {settings!r}")
     if key not in _runs:
-        run = f"{path}/run={uuid.uuid4().hex}"
-        df = build()
-        df.write.parquet(run)
-        _runs[key] = (run, df.schema)
-    run, schema = _runs[key]
-    return spark.read.schema(schema).parquet(run)
+        _runs[key] = write_run(build(), path)
+    if _last.get((app, path)) != _runs[key]:
+        set_current(spark, {path: _runs[key]})
+        _last[app, path] = _runs[key]
+    return _runs[key].read(spark)
 
 
 def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
@@ -118,43 +182,59 @@ def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def write_days(df: DataFrame, path: str, days: DataFrame, day_col: str = "day") -> None:
+def write_days(df: DataFrame, path: str, days: Sequence[dt.date], day_col: str = "day") -> None:
     """Replace the given days of the table at ``path`` by the rows of ``df``.
 
-    ``days`` has one column, the days to replace; ``df`` holds rows of these
-    days only. Nothing is deleted: the rows go to folders of their own, and a
-    note per day then says which write counts, so :func:`read_days` sees all
-    of a write or nothing, also after a stop halfway. A day without rows in
-    ``df`` becomes empty.
+    ``df`` holds rows of these days only; a day without rows becomes empty.
+    Nothing is deleted: the rows go to folders of their own, and a note per
+    day then says which write counts, so :func:`read_days` sees all of a write
+    or nothing, also after a stop halfway.
     """
     spark, write = df.sparkSession, f"write-{uuid.uuid4().hex}"
     df.withColumn("_write", F.lit(write)).write.mode("append").partitionBy("_write", day_col).parquet(f"{path}/rows")
+    written = _stored(spark, f"{path}/rows/_write={write}", df.schema)
+    filled = {row[0] for row in written.select(day_col).distinct().collect()}
     last = _stored(spark, f"{path}/days", DAYS).agg(F.max("number")).first()[0] or 0
-    notes = days.toDF("day").distinct().select("day", F.lit(write).alias("write"), F.lit(last + 1).cast("long").alias("number"))
+    notes = spark.createDataFrame([(day, write, day in filled, last + 1) for day in days], DAYS)
     notes.coalesce(1).write.mode("append").parquet(f"{path}/days")
 
 
-def read_days(spark: SparkSession, path: str, schema: str | T.StructType, day_col: str = "day") -> DataFrame:
-    """The table that :func:`write_days` keeps at ``path``: each day as last written."""
-    notes = _stored(spark, f"{path}/days", DAYS).groupBy("day").agg(F.max_by("write", F.struct("number", "write")).alias("_write"))
-    fields = spark.createDataFrame([], schema).schema.fields
-    rows = _stored(spark, f"{path}/rows", T.StructType([*fields, T.StructField("_write", T.StringType())]))
-    # One note per calendar day, so it is small; it prunes the folders to read.
-    current = F.broadcast(notes.withColumnRenamed("day", day_col))
-    return rows.join(current, ["_write", day_col], "left_semi").select([f.name for f in fields])
+def read_days(spark: SparkSession, path: str, schema: str | T.StructType, day_col: str = "day",
+              days: Sequence[dt.date] | None = None) -> DataFrame:
+    """The table that :func:`write_days` keeps at ``path``: each day as last written, or only the given ``days``.
+
+    The notes, one per calendar day, name the folders to read. Folders of
+    other days and of replaced writes aren't even listed.
+    """
+    notes = _stored(spark, f"{path}/days", DAYS)
+    if days is not None:
+        notes = notes.where(F.col("day").isin(list(days)))
+    last = notes.groupBy("day").agg(F.max_by(F.struct("write", "filled"), F.struct("number", "write")).alias("last"))
+    current = last.where("last.filled").select("last.write", "day").collect()
+    columns = spark.createDataFrame([], schema)
+    if not current:
+        return columns
+    fields = T.StructType([*columns.schema.fields, T.StructField("_write", T.StringType())])
+    folders = sorted(f"{path}/rows/_write={row['write']}/{day_col}={row['day']}" for row in current)
+    return spark.read.schema(fields).option("basePath", f"{path}/rows").parquet(*folders).select(columns.columns)
 
 
 def write_period(df: DataFrame, path: str, start: dt.date, end: dt.date, day_col: str = "day") -> None:
     """Replace the days of ``[start, end]`` in the table at ``path`` (see :func:`write_days`)."""
-    days = df.sparkSession.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))))
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
     write_days(df.where(F.col(day_col).between(F.lit(start), F.lit(end))), path, days, day_col)
 
 
 def write_delimited(df: DataFrame, path: str, columns: list[str], sep: str = ",") -> str:
-    """Export the chosen columns as delimited text with a header to a new folder below ``path``; returns it."""
-    run = f"{path}/run={uuid.uuid4().hex}"
-    df.select(*columns).write.option("header", True).option("sep", sep).csv(run)
-    return run
+    """Replace the export at ``path`` by the chosen columns as delimited text with a header.
+
+    Returns the folder of the new files, which ``current_run(spark, path)`` gives as well.
+    """
+    chosen = df.select(*columns)
+    run = Run(f"{path}/run-{uuid.uuid4().hex}", chosen.schema)
+    chosen.write.option("header", True).option("sep", sep).csv(run.folder)
+    set_current(df.sparkSession, {path: run})
+    return run.folder
 
 
 def write_database(

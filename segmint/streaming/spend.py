@@ -1,8 +1,8 @@
 """Daily successful purchase totals per user, maintained from a purchase stream.
 
-Each micro-batch of successful purchases is stored, and the totals of the
-days it touches are recomputed from all stored purchases of those days with
-repeated events counted once (see :mod:`segmint.streaming.batches`).
+The successful purchases of each day are kept with one row per event, and the
+totals of the days that a micro-batch touches are computed anew from them (see
+:mod:`segmint.streaming.batches`).
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def daily_spend(purchases: DataFrame) -> DataFrame:
 def start_daily_spend(
     spark: SparkSession,
     source_path: str,
-    store_path: str,
+    state_path: str,
     report_path: str,
     checkpoint_path: str,
     files_per_trigger: int = 1,
@@ -44,7 +44,7 @@ def start_daily_spend(
         .where(F.col("status") == 1)
         .select("event_id", "user_id", "day", "status", "amount")
     )
-    write = day_batch_writer(store_path, report_path, compute=daily_spend)
+    write = day_batch_writer(state_path, merge=dedupe_events, report_path=report_path, report=daily_spend)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

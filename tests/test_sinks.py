@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from segmint.config import DEFAULT_SETTINGS
+from segmint.plans import rewards, segmentation, tokens
 from segmint.sources.sinks import (
+    current_run,
     materialize,
     read_days,
+    read_result,
+    replaced_runs,
     reuse,
     table_path,
     write_database,
@@ -19,6 +24,14 @@ from segmint.sources.sinks import (
 from segmint.plans.segmentation import daily_purchases, peak_window
 from segmint.sources.tables import Warehouse, check_settings, read_database, read_delimited, scan_period
 
+RESULT_TABLES = {
+    "segment_users": segmentation.run_segment_users,
+    "bonus_rewards": rewards.run_bonus_rewards,
+    "level_rewards": rewards.run_level_rewards,
+    "spin_rewards": rewards.run_spin_rewards,
+    "purchase_rewards": rewards.run_purchase_rewards,
+}
+
 
 def _rows(spark):
     start = dt.date(2025, 9, 1)
@@ -52,11 +65,42 @@ def test_write_period_clears_days_without_rows(spark, scratch):
     assert sorted(map(tuple, back.select(df.columns).collect())) == sorted(map(tuple, left.collect()))
 
 
-def test_earlier_results_survive_later_runs(spark, scratch):
+def test_only_folders_of_current_days_are_read(spark, scratch):
+    df, path = _rows(spark), f"{scratch}/by_day"
+    first, last = dt.date(2025, 9, 1), dt.date(2025, 9, 20)
+    for _ in range(2):
+        write_period(df, path, first, last)
+    folders = {f.rsplit("/", 1)[0] for f in read_days(spark, path, df.schema).inputFiles()}
+    assert len(folders) == 20 and len({f.split("_write=")[1].split("/")[0] for f in folders}) == 1
+    some = read_days(spark, path, df.schema, days=[first, dt.date(2030, 1, 1)])
+    assert {f.split("day=")[1].split("/")[0] for f in some.inputFiles()} == {"2025-09-01"} and some.count() == 10
+
+
+def test_later_run_replaces_the_table_but_not_earlier_results(spark, scratch):
     path = f"{scratch}/table"
     first = materialize(_rows(spark), path)
     again = materialize(_rows(spark).where("event_id < 5"), path)
-    assert (first.count(), again.count()) == (200, 5)
+    assert (first.count(), again.count(), current_run(spark, path).read(spark).count()) == (200, 5, 5)
+    materialize(_rows(spark).where("false"), path, ["day"])
+    assert current_run(spark, path).read(spark).count() == 0
+    with pytest.raises(ValueError, match="no table"):
+        current_run(spark, f"{scratch}/other")
+
+
+@pytest.mark.parametrize("name, run", RESULT_TABLES.items())
+def test_second_run_replaces_the_stored_result(spark, small_dir, name, run):
+    first, second = (run(spark, small_dir) for _ in range(2))
+    assert sorted(map(str, read_result(spark, small_dir, name).collect())) == sorted(map(str, second.collect()))
+    assert first.count() == second.count() > 0
+
+
+def test_second_export_replaces_the_first(spark, small_dir):
+    first, second = (tokens.run_export_rankup_tokens(spark, small_dir) for _ in range(2))
+    export = current_run(spark, table_path(spark, small_dir, "rankup_tokens_csv"))
+    assert set(second.inputFiles()) == set(spark.read.csv(export.folder).inputFiles())
+    assert first.count() == second.count() == 480
+    old = {r["folder"] for r in replaced_runs(spark, small_dir).where("name = 'rankup_tokens_csv'").collect()}
+    assert export.folder not in old and any(first.inputFiles()[0].removeprefix("file://").startswith(f) for f in old)
 
 
 def test_same_folder_name_in_two_places_stays_apart(spark):

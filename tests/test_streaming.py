@@ -13,6 +13,7 @@ from segmint.plans.segmentation import stored_segments
 from segmint.sources.schemas import schema_of
 from segmint.sources.sinks import read_days
 from segmint.sources.tables import Warehouse
+from segmint.streaming.claims import CLAIMS, bonus_and_level_claims, start_claim_counts
 from segmint.streaming.spend import DAILY_SPEND, daily_spend, start_daily_spend
 from segmint.streaming.spin_rewards import SPIN_REWARDS, start_spin_rewards
 
@@ -48,13 +49,39 @@ def test_spin_rewards_in_any_order_with_repeats_and_a_restart(spark, small_dir,
     wh = Warehouse(spark, small_dir)
     segments = stored_segments(spark, small_dir)
     source = f"{scratch}/landing"
-    paths = (f"{scratch}/store", f"{scratch}/report", f"{scratch}/checkpoint")
+    paths = (f"{scratch}/report", f"{scratch}/checkpoint")
     # The latest loads come first, and the last file repeats spins of the others.
     late, early = F.col("loaded_at") >= "2025-10-01", F.col("event_id") % 3 == 0
     for files in ((late, ~late & early), (~late & ~early, F.col("event_id") % 5 == 0)):
         for part in files:
             wh.spins.where(part).coalesce(1).write.mode("append").parquet(source)
         start_spin_rewards(spark, wh, source, segments, *paths).awaitTermination()
-    got = sorted(map(str, read_days(spark, paths[1], SPIN_REWARDS).collect()))
+    got = sorted(map(str, read_days(spark, paths[0], SPIN_REWARDS).collect()))
     batch = Rewards(wh, segments=segments).spin_rewards
     assert got == sorted(map(str, batch.collect())) and got
+
+
+def test_late_event_displaces_an_earlier_one(spark, small_dir, scratch):
+    wh = Warehouse(spark, small_dir)
+    segments = spark.createDataFrame([(7, 1)], "user_id long, segment int")
+    source, state, report = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/report"
+    days = [dt.date(2025, 9, 1), dt.date(2025, 9, 2)]
+
+    def event(key, hour, day=days[0], kind="minigame", level=10):
+        row = dict.fromkeys(schema_of("play_events").names)
+        ts = dt.datetime.combine(day, dt.time(hour))
+        return tuple((row | dict(event_id=key, user_id=7, ts=ts, day=day, kind=kind, level=level, loaded_at=ts)).values())
+
+    # Events 1 and 2 are the first of their day until 4 arrives; 6 reaches no milestone.
+    batches = [
+        [event(1, 8), event(2, 9), event(3, 10), event(5, 8, days[1])],
+        [event(4, 7), event(2, 9), event(6, 5, kind="level_up", level=12), event(7, 5, kind="level_up", level=10)],
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schema_of("play_events")).coalesce(1).write.mode("append").parquet(source)
+        start_claim_counts(spark, wh, source, segments, state, report, f"{scratch}/checkpoint").awaitTermination()
+    kept = read_days(spark, state, "event_id long, day date")
+    assert sorted(map(tuple, kept.collect())) == [(1, days[0]), (4, days[0]), (5, days[1]), (7, days[0])]
+    everything = spark.createDataFrame(batches[0] + batches[1], schema_of("play_events"))
+    expected = bonus_and_level_claims(everything, Rewards(wh, segments=segments)).select("segment", "source", "tier", "day", "rewards", "users")
+    assert sorted(map(str, read_days(spark, report, CLAIMS).collect())) == sorted(map(str, expected.collect()))
