@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.expressions import epoch_micros
 from ..sources.sinks import stage
 
 
@@ -82,3 +83,34 @@ def cyclic_index(row_number: str | Column, n: int) -> Column:
     """``(row_number mod n) + 1``: the first row gets 2 and the n-th gets 1."""
     r = F.col(row_number) if isinstance(row_number, str) else row_number
     return (F.pmod(r, F.lit(n)) + 1).cast("int")
+
+
+def sessions(events: DataFrame, key: str, time: str, gap_seconds: int, totals: Sequence[str],
+             copies_by: Sequence[str] = (), chunk_seconds: int = 3600) -> DataFrame:
+    """One row per session of a ``key``: events that follow each other within ``gap_seconds``.
+
+    Adds up the columns ``totals``; rows equal in ``key``, ``time`` and
+    ``copies_by`` count once if the latter is given. A key's events are split
+    by hours and grouped within each; then the parts of a session, at most a
+    few an hour, are joined where the gap between them is short enough. So the
+    events of a busy key are spread over many tasks, and only its parts meet.
+
+    Columns: ``key``, ``session_start``, ``session_end`` and the totals.
+    """
+    gap, t = gap_seconds * 1_000_000, F.col("_t")
+    placed = events.select(key, time, epoch_micros(time).alias("_t"), *totals, *[c for c in copies_by if c not in totals])
+    placed = placed.withColumn("_chunk", F.floor(t / (chunk_seconds * 1_000_000))).repartition(key, "_chunk")
+    if copies_by:
+        placed = placed.dropDuplicates([key, "_chunk", "_t", *copies_by])
+
+    def numbered(rows: DataFrame, window, start: str, end: str) -> DataFrame:
+        opens = F.coalesce(F.col(start) - F.lag(end).over(window) > gap, F.lit(True))
+        return rows.withColumn("_opens", opens.cast("int")).withColumn("_no", F.sum("_opens").over(window))
+
+    parts = numbered(placed, Window.partitionBy(key, "_chunk").orderBy("_t"), "_t", "_t").groupBy(key, "_chunk", "_no").agg(
+        F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.min("_t").alias("_from"), F.max("_t").alias("_to"),
+        *[F.sum(c).alias(c) for c in totals],
+    ).drop("_no")
+    return numbered(parts, Window.partitionBy(key).orderBy("_from"), "_from", "_to").groupBy(key, "_no").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *[F.sum(c).alias(c) for c in totals],
+    ).drop("_no")

@@ -18,6 +18,7 @@ from ..functions.expressions import level_bucket
 from ..operators.aggregates import (
     approx_median,
     exact_quantiles,
+    order_report,
     profile_columns,
     quantile_grid,
     quantile_report,
@@ -231,12 +232,12 @@ def run_backtest_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_backtest_progress_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median progress and play share by segment for spenders."""
-    return backtest_job(spark, base_dir).backtest_progress_report
+    return order_report(backtest_job(spark, base_dir).backtest_progress_report, [("segment", True)])
 
 
 def run_backtest_level_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median play share by level bucket for spenders."""
-    return backtest_job(spark, base_dir).backtest_level_share
+    return order_report(backtest_job(spark, base_dir).backtest_level_share, [("level_bucket", True)])
 
 
 def run_backtest_top_progress(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -534,11 +534,23 @@ def run_score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 PUBLISH_URL_KEY = "segmint.publish.url"
 
 
-def publish_segments(spark: SparkSession, segments: DataFrame, url: str, table: str = "PROMO_SEGMENT_USERS",
+PUBLISHED = "PROMO_SEGMENT_USERS"
+
+
+def publish_segments(spark: SparkSession, segments: DataFrame, url: str, table: str = PUBLISHED,
                      batch_size: int = 1024) -> DataFrame:
     """Replace the promotion's database table with the segment table and read it back."""
     write_database(segments, url, table, batch_size)
-    users = segments.agg(F.min("user_id"), F.max("user_id")).first()
+    return read_segments(spark, url, table, segments)
+
+
+def read_segments(spark: SparkSession, url: str, table: str = PUBLISHED, users_of: DataFrame | None = None) -> DataFrame:
+    """The promotion's database table, read by ranges of users in parallel.
+
+    The ranges come from ``users_of``, else from a first read of the ids alone.
+    """
+    ids = read_database(spark, url, table).select("user_id") if users_of is None else users_of
+    users = ids.agg(F.min("user_id").cast("long"), F.max("user_id").cast("long")).first()
     split = {} if users[0] is None else {"split_column": "user_id", "bounds": tuple(users)}
     return read_database(spark, url, table, **split).select(
         F.col("user_id").cast("long").alias("user_id"), F.col("segment").cast("int").alias("segment"),
@@ -560,6 +572,16 @@ def run_publish_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish_segments(spark, stored_segments(spark, base_dir), url)
 
 
+def published_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The segments in the promotion's database table.
+
+    Without ``segmint.publish.url`` nobody but this process can have filled the
+    embedded database, so they are published first.
+    """
+    url = spark.conf.get(PUBLISH_URL_KEY, None)
+    return read_segments(spark, url) if url else run_publish_segments(spark, base_dir)
+
+
 def run_segment_size_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, multiplier spread and unassigned count of each final segment."""
     return order_report(_seg(spark, base_dir).segment_size_report, [("segment", True)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from segmint.plans import backtest, loading, progress, reels, rewards, segmentation, tokens
+from segmint.plans import backtest, evaluation, loading, players, progress, reels, rewards, segmentation, tokens
 
 BATCH_QUERIES = {
     "peak_window": segmentation.run_peak_window,
@@ -47,6 +47,12 @@ BATCH_QUERIES = {
     "claim_counts": rewards.run_claim_counts,
     "reward_totals": rewards.run_reward_totals,
     "write_reward_periods": rewards.run_write_reward_periods,
+    "play_sessions": players.run_play_sessions,
+    "play_around_purchases": players.run_play_around_purchases,
+    "payer_retention": players.run_payer_retention,
+    "promotion_lift": evaluation.run_promotion_lift,
+    "segment_test_report": evaluation.run_segment_test_report,
+    "stage_accuracy": evaluation.run_stage_accuracy,
     "derive_thresholds": progress.run_derive_thresholds,
     "cumulative_medals": progress.run_cumulative_medals,
     "progression": progress.run_progression,

@@ -14,7 +14,10 @@ from segmint.plans.costs import (
     run_token_settings_sheet,
     segment_reward_cost,
     token_cost,
+    token_settings_sheet,
 )
+from segmint.plans.tokens import rankup_token_table
+from segmint.sources.schemas import schema_of
 
 DAY, NEXT = dt.date(2025, 9, 1), dt.date(2025, 9, 2)
 
@@ -53,6 +56,17 @@ def test_settings_sheet(spark, small_dir):
     assert sheet.where("rankup_9_1 is null or tokens_gold is null").count() == 0
 
 
+def test_settings_sheet_by_hand(spark):
+    # Made-up settings of one segment with two of the four tiers.
+    rows = [(5, "gold", 0.5, 30, 150, 1, 40, 1, 0.0, 0.0, 0.0), (5, "silver", 0.25, 10, 150, 1, 40, 1, 0.0, 0.0, 0.0)]
+    settings = spark.createDataFrame(rows, schema_of("token_settings"))
+    (row,) = token_settings_sheet(settings).collect()
+    assert (row["probability_gold"], row["probability_silver"], row["probability_diamond"]) == (0.5, 0.25, None)
+    assert (row["tokens_gold"], row["tokens_silver"], row["tokens_platinum"]) == (30.0, 10.0, None)
+    ranks = {(r["item_id"], r["rank"]): r["tokens"] for r in rankup_token_table(settings).collect()}
+    assert all(row[f"rankup_{f}_{r}"] == t for (f, r), t in ranks.items()) and len(ranks) == 40
+
+
 def test_median_skips_rows_of_no_weight(spark):
     rows = spark.createDataFrame([(1, 1.0, 1), (1, 2.0, 0), (1, 3.0, 1)], "k int, x double, w int")
     assert weighted_median(rows, ["k"], "x", "w").first()["median"] == pytest.approx(2.0)
