@@ -106,33 +106,19 @@ def approx_median(x: str | Column, accuracy: int = 10000) -> Column:
 def profile_columns(df: DataFrame, columns: Sequence[str], name_col: str = "column_name") -> DataFrame:
     """Minimum, quartiles, mean, maximum and NULL count of each column, one row per column.
 
-    Computed in one pass over the table; the quartiles are exact.
+    The quartiles are exact and found for all columns together, without ever
+    holding the values of a column in one task (see :func:`ranked_quantiles`).
     """
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        aggs += [
-            F.min(v).alias(f"{c}__min"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-            F.avg(v).alias(f"{c}__mean"),
-            F.max(v).alias(f"{c}__max"),
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-        ]
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias(name_col),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__max").alias("max"),
-            F.col(f"{c}__nulls").cast("long").alias("nulls"),
-        )
-        for c in columns
-    ]
-    return one.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("_v"), F.col(c).isNull().alias("_null")) for c in columns
+    ])).alias("_c")).select("_c.*")
+    found = quantile_report(long, [name_col], [("_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])], [
+        F.min("_v").alias("min"), F.avg("_v").alias("mean"), F.max("_v").alias("max"), F.count_if(F.col("_null")).alias("nulls"),
+    ])
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], f"{name_col} string")
+    return names.join(found, name_col, "left").select(
+        name_col, "min", "q1", "median", "q3", "mean", "max", F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls")
+    )
 
 
 def expected_value(df: DataFrame, keys: Sequence[str], value: str, prob: str, out: str = "ev") -> DataFrame:
@@ -212,9 +198,10 @@ def ranked_quantiles(
         F.count(F.lit(1)).alias("_n"),
     ), "cut-points")
     distinct = v.groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c"))
-    per_value = join_null_safe(distinct, cuts.select(*keys, "_cuts"), keys).withColumn(
-        "_b", F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_x")))
-    ).drop("_cuts")
+    # The number of cut points up to a value, found by halves: each step is taken if the cut there isn't past it.
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(buckets.bit_length()))])
+    passed = F.aggregate(halves, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) <= F.col("_x"), at + step).otherwise(at))
+    per_value = join_null_safe(distinct, cuts.select(*keys, "_cuts"), keys).withColumn("_b", passed).drop("_cuts")
     per_range = per_value.groupBy(*keys, "_b").agg(F.sum("_c").alias("_rc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(*keys, "_b", F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_off"))

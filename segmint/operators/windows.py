@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,6 +56,23 @@ def score_band_table(
     return spark.range(1).select(F.explode(bands).alias("_b")).select("_b.*")
 
 
+def band_score(value: str, base_num: int = 3, base_den: int = 2, k_lo: int = -18, k_hi: int = 20, top: float = 1e9) -> Column:
+    """Score of the band of :func:`score_bands_column` that holds the column ``value``; NULL outside all bands.
+
+    The edges are powers of one base, so a logarithm gives the band. Rounding
+    can make it miss by one, which a look at the band's own edges puts right.
+    """
+    powers = [base_num**k / base_den**k if k >= 0 else base_den**-k / base_num**-k for k in range(k_lo, k_hi + 1)]
+    lower, upper = [0.0, *powers], [*powers, float(top)]
+    middle = [(a + b) / 2.0 for a, b in zip(lower[:-1], upper[:-1], strict=True)]
+    lo, hi, score = (F.array(*[F.lit(x) for x in xs]) for xs in (lower, upper, [*middle, 2.0 * lower[-1]]))
+    v = F.col(value)
+    near = F.floor(F.log(v) / F.lit(math.log(base_num / base_den))) - k_lo + 1
+    near = F.greatest(F.lit(0), F.least(F.lit(len(lower) - 1), F.coalesce(near, F.lit(0)))).cast("int")
+    band = near + F.when(v >= F.get(hi, near), 1).when(v < F.get(lo, near), -1).otherwise(0)
+    return F.when((v >= 0) & (v < top), F.get(score, band))
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str = "total") -> DataFrame:
     """Cumulative sum of ``value`` per key up to and including each row's ``order`` value."""
     w = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)

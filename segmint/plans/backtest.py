@@ -84,7 +84,7 @@ class Backtest:
         """Per promotion player: bets, wager, median level, median ratio and play score."""
         rows = self.wh.spin_totals.where(F.col("bet_total") > 0)
         groups = bet_groups(rows, self.cal.promo_start, self.cal.promo_end, ("user_id", "level"))
-        scored = attach_ratio_score(groups, self.wh.levels, self.seg.bands, self.cfg)
+        scored = attach_ratio_score(groups, self.wh.levels, self.cfg)
         staged = with_weighted_median_candidate(scored, ["user_id"], "ratio", "bet_count")
         per_user = staged.groupBy("user_id").agg(
             F.sum("bet_count").alias("bet_count"),

@@ -19,7 +19,6 @@ from ..operators.aggregates import exact_quantiles, order_report, with_weighted_
 from ..operators.facts import dedupe_events
 from ..operators.joins import (
     apply_overrides,
-    band_join,
     classify_by_rules,
     drop_members,
     interval_join,
@@ -28,7 +27,7 @@ from ..operators.joins import (
     priority_union,
     settings,
 )
-from ..operators.windows import score_band_table, score_bands_column
+from ..operators.windows import band_score, score_bands_column
 from ..sources.sinks import reuse, stage, table_path, write_database
 from ..sources.tables import Warehouse, read_database, scan_period
 
@@ -191,14 +190,14 @@ def bet_groups(spin_totals: DataFrame, start, end, keys: tuple[str, ...]) -> Dat
     )
 
 
-def attach_ratio_score(groups: DataFrame, levels: DataFrame, bands: DataFrame, cfg: PromotionSettings) -> DataFrame:
+def attach_ratio_score(groups: DataFrame, levels: DataFrame, cfg: PromotionSettings) -> DataFrame:
     """Bet ratio against the level baseline and its band score."""
-    lv = settings(level_multipliers(levels, cfg.level_platform, cfg.level_group))
-    with_ratio = groups.join(lv, "level", "left").withColumn(
-        "ratio",
-        F.try_divide(F.col("avg_bet"), baseline_bet("level", "multiplier", cfg.base_bet, cfg.starter_levels)),
-    ).drop("multiplier")
-    return band_join(with_ratio, bands.select("lo", "hi", "score"), "ratio").drop("lo", "hi")
+    c = cfg
+    lv = settings(level_multipliers(levels, c.level_platform, c.level_group))
+    ratio = F.try_divide(F.col("avg_bet"), baseline_bet("level", "multiplier", c.base_bet, c.starter_levels))
+    with_ratio = groups.join(lv, "level", "left").withColumn("ratio", ratio).drop("multiplier")
+    score = band_score("ratio", c.band_base_num, c.band_base_den, c.band_k_lo, c.band_k_hi, c.band_top)
+    return with_ratio.withColumn("score", score)
 
 
 def play_totals(scored: DataFrame, key: str = "user_id") -> DataFrame:
@@ -277,11 +276,6 @@ class Segmentation:
     def rolling_window_totals(self) -> DataFrame:
         return rolling_window_totals(self.grid, self.cfg)
 
-    @cached_property
-    def bands(self) -> DataFrame:
-        c = self.cfg
-        return score_band_table(self.wh.spark, c.band_base_num, c.band_base_den, c.band_k_lo, c.band_k_hi, c.band_top)
-
     @cached_property
     def score_bands(self) -> DataFrame:
         """The bet-ratio score bands of every segment named in the rules."""
@@ -300,7 +294,7 @@ class Segmentation:
         # Payers' windows come first: the rows of all others need no dedupe and no grouping.
         played = interval_join(self.wh.spin_totals, windows, "user_id", "day").drop("window_start", "window_end")
         inside = bet_groups(played, cal.history_start, cal.history_end, ("user_id", "day", "level"))
-        totals = play_totals(attach_ratio_score(inside, self.wh.levels, self.bands, self.cfg))
+        totals = play_totals(attach_ratio_score(inside, self.wh.levels, self.cfg))
         payers = self.peak_window.select("user_id", "decay")
         out = payers.join(totals, "user_id", "left")
         return out.select(

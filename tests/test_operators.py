@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from segmint.functions.expressions import (
 )
 from segmint.operators.aggregates import exact_quantiles, weighted_median
 from segmint.operators.joins import apply_overrides, band_join, classify_by_rules, priority_union
-from segmint.operators.windows import cyclic_index, global_row_number, score_band_table
+from segmint.operators.windows import band_score, cyclic_index, global_row_number, score_band_table
+from segmint.plans.backtest import run_backtest_segments
 from segmint.plans.rewards import exclusive_spin_bands, expand_bundles, match_spin_band
-from segmint.plans.segmentation import daily_purchase_grid, peak_window, rolling_window_totals
+from segmint.plans.segmentation import daily_purchase_grid, peak_window, rolling_window_totals, run_play_scores
 
 
 def test_weighted_median_interpolates_between_positions(spark):
@@ -116,6 +118,21 @@ def test_score_bands_cover_ratios_once(spark):
     assert edge.lo == 1.0 and edge.hi == 1.5
 
 
+def test_computed_band_equals_the_band_join_on_all_edges(spark):
+    edges = [r.lo for r in score_band_table(spark).collect()]
+    values = [v for e in [*edges, 1e9] for v in (math.nextafter(e, -1), e, math.nextafter(e, math.inf), e * 1.2)]
+    ratios = spark.createDataFrame([(v,) for v in [*values, math.nan, math.inf, None]], "ratio double")
+    expected = band_join(ratios, score_band_table(spark), "ratio").select("ratio", "score")
+    got = ratios.select("ratio", band_score("ratio").alias("score"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_play_scores_use_no_nested_loop(spark, small_dir):
+    for query in (run_play_scores, run_backtest_segments):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
 def test_bundle_codes(spark):
     offers = spark.createDataFrame(
         [(1, "3G"), (2, "1P"), (3, "2D"), (4, "2S"), (5, "0P"), (6, None), (7, "xG"), (8, "10g"), (9, "G")],
