@@ -7,6 +7,7 @@ and read again, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +40,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
     A character of which only some bytes were cut goes as a whole.
     """
-    kept = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("_kept")).distinct()
-    whole = F.replace(F.make_valid_utf8("_kept"), F.lit("�"), F.lit(""))
-    text = F.when(F.col("_kept").isNull(), F.col("text")).when(F.is_valid_utf8("_kept"), F.col("_kept")).otherwise(whole)
-    cut = docs.join(kept, "doc_id", "left").withColumn("text", text)
+
+    @F.arrow_udf("string")
+    def whole_characters(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else t.decode(errors="ignore") for t in texts.to_pylist()], pa.string())
+
+    kept = remove_repeats(docs).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("_kept")).distinct()
+    cut = docs.join(kept, "doc_id", "left").withColumn("text", F.coalesce("_kept", "text"))
     count = F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return cut.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -54,10 +58,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Adds each document's domain and how often to use it, so that the mix meets the target weights."""
+    """Adds each document's domain and how often to use it, so that the mix meets the target weights.
+
+    The new columns replace any of the same names.
+    """
     labels = language_quality_domains(docs, read(spark, tables, "labels"))
     rates = mix_documents(docs, labels, TARGETS).select("doc_id", "tokens", "domain", "rate")
-    return docs.join(rates.dropDuplicates(["doc_id"]), "doc_id", "left")
+    return docs.drop("tokens", "domain", "rate").join(rates.dropDuplicates(["doc_id"]), "doc_id", "left")
 
 
 STAGES = [

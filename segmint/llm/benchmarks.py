@@ -8,6 +8,9 @@ the value that stands for it.
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,16 +21,38 @@ UNITS = "mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|cl|l|s|sec|min|h|hr|hrs|k
 NAME, NUMBER, UNIT = "\u0001n", "\u0001d", "\u0001u"
 
 
-def template(text: Column) -> Column:
+#: A capitalised word from its start, and what may stand inside a word.
+INSIDE = r"[\p{L}\p{N}'’-]"
+CAPITALISED = rf"\p{{Lu}}{INSIDE}*"
+
+
+def ordinary_openers(texts: DataFrame) -> list[str]:
+    """Capitalised words of the benchmark that it also has in lower case, so that they are no names."""
+    found = F.regexp_extract_all("text", F.lit(rf"(?<!{INSIDE})({INSIDE}+)"))
+    words = texts.select(F.explode(found).alias("word")).distinct()
+    plain = words.where("word = lower(word)")
+    opening = words.where(F.col("word").rlike(rf"^{CAPITALISED}$")).withColumn("plain", F.lower("word"))
+    return sorted(r["word"] for r in opening.join(plain.select(F.col("word").alias("plain")), "plain").select("word").collect())
+
+
+def any_of(words: list[str]) -> str:
+    """A pattern for any of the words, grouped by first letter so that few of them are tried."""
+    groups = {first: "|".join(re.escape(w[1:]) for w in own) for first, own in groupby(sorted(words), key=lambda w: w[0])}
+    return "|".join(f"{first}(?:{rest})" for first, rest in groups.items()) or r"(?!)"
+
+
+def template(text: Column, openers: list[str]) -> Column:
     """The text in lower case without punctuation; names, numbers and units as placeholders followed by their values.
 
-    A name is a capitalised word that does not begin a sentence. A unit is a
-    unit's sign right after a number. Names with only blanks between them are
-    one name, and such numbers one number, so a value may change its number of
-    words. Values keep where marks or blanks stood between their parts.
+    A name is a capitalised word, unless it begins a sentence and is one of
+    ``openers``. A unit is a unit's sign right after a number. Names with only
+    blanks between them are one name, and such numbers one number, so a value
+    may change its number of words. Values keep where marks or blanks stood
+    between their parts.
     """
-    named = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{L}\p{N}'’-]*", f"{NAME}$0")
-    named = F.regexp_replace(named, rf"({NAME}|\G(?!^))([\p{{L}}\p{{N}}'’-]*)\s+{NAME}", "$1$2\u0002")
+    name = rf"(?=\p{{Lu}})(?<!{INSIDE})(?:(?<=[\p{{L}}\p{{N}},;]\s)|(?!(?:{any_of(openers)})(?!{INSIDE}))){CAPITALISED}"
+    named = F.regexp_replace(text, name, f"{NAME}$0")
+    named = F.regexp_replace(named, rf"({NAME}|\G(?!^))({INSIDE}*)\s+{NAME}", "$1$2\u0002")
     parted = r"(\d)(?:[.,:]|\s+)(?=\d)"
     marked = F.when(text.rlike(parted), F.regexp_replace(named, parted, "$1\u0002")).otherwise(named)
     lowered = F.lower(F.translate(marked, ".,;:!?\"'()[]", ""))
@@ -36,24 +61,24 @@ def template(text: Column) -> Column:
     return F.when(text.rlike(r"\d"), digits).otherwise(lowered)
 
 
-def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
-    """Every window of ``size`` template words: the key, its place, its hash and the values of its placeholders."""
-    none = F.array().cast("array<string>")
-    forms = texts.where(F.col("text").isNotNull()).select(key, template(F.col("text")).alias("form"))
-    words = forms.select(key, F.array_remove(F.split("form", r"\s+"), "").alias("words"), F.contains("form", F.lit("\u0001")).alias("open"))
-    values = F.transform("words", lambda w: F.when(w.startswith("\u0001"), F.substring(w, 3, 1_000_000)))
+def template_words(texts: DataFrame, key: str, size: int, openers: list[str]) -> DataFrame:
+    """The template words of each text with at least ``size`` of them, and their hashes without values."""
+    forms = texts.where(F.col("text").isNotNull()).select(key, template(F.col("text"), openers).alias("form"))
+    words = forms.select(key, F.array_remove(F.split("form", r"\s+"), "").alias("words")).where(F.size("words") >= size)
     kinds = F.transform("words", lambda w: F.xxhash64(F.when(w.startswith("\u0001"), F.substring(w, 1, 2)).otherwise(w)))
-    words = words.where(F.size("words") >= size).select(
-        key, "open", kinds.alias("words"), F.when(F.col("open"), values).alias("values")
-    )
-    window = F.transform(
-        F.sequence(F.lit(1), F.size("words") - size + 1),
-        lambda i: F.struct(
-            F.xxhash64(F.slice("words", i, size)).alias("hash"),
-            F.when(F.col("open"), F.array_compact(F.slice("values", i, size))).otherwise(none).alias("slots"),
-        ),
-    )
-    return words.select(key, F.posexplode(window).alias("place", "w")).select(key, "place", "w.hash", "w.slots")
+    return words.select(key, "words", kinds.alias("kinds"))
+
+
+def window_hashes(size: int) -> Column:
+    """The hash of every window of ``size`` template words."""
+    return F.transform(F.sequence(F.lit(1), F.size("kinds") - size + 1), lambda i: F.xxhash64(F.slice("kinds", i, size)))
+
+
+def template_windows(words: DataFrame, key: str, size: int) -> DataFrame:
+    """Every window of :func:`template_words`: the key, its place, its hash and the values of its placeholders."""
+    values = F.transform("words", lambda w: F.when(w.startswith("\u0001"), F.substr(w, F.lit(3))))
+    windows = words.select(key, values.alias("values"), F.posexplode(window_hashes(size)).alias("place", "hash"))
+    return windows.select(key, "place", "hash", F.array_compact(F.slice("values", F.col("place") + 1, size)).alias("slots"))
 
 
 def find_benchmark_items(
@@ -70,7 +95,9 @@ def find_benchmark_items(
     ignored. The item windows are broadcast if they are at most
     ``max_broadcast_windows``, and shuffled otherwise.
     """
-    items = template_windows(benchmark.select("item_id", "text").distinct(), "item_id", size)
+    benchmark = benchmark.select("item_id", "text").distinct()
+    openers = ordinary_openers(benchmark)
+    items = template_windows(template_words(benchmark, "item_id", size, openers), "item_id", size)
     items = items.withColumn("needed", F.count("*").over(Window.partitionBy("item_id"))).select(
         "hash",
         "item_id",
@@ -79,8 +106,13 @@ def find_benchmark_items(
         F.least("needed", F.lit(min_windows)).alias("needed"),
     )
     small = items.limit(max_broadcast_windows + 1).count() <= max_broadcast_windows
-    windows = template_windows(docs, "doc_id", size)
-    hits = windows.join(F.broadcast(items) if small else items, "hash").where(F.size("slots") == F.size("item_slots"))
+    items = F.broadcast(items) if small else items
+    # Most documents share no window with an item; only the others need the values of their placeholders.
+    words = template_words(docs.select("doc_id", "text"), "doc_id", size, openers)
+    near = words.select("doc_id", F.explode(window_hashes(size)).alias("hash")).join(items, "hash", "left_semi")
+    near = docs.select("doc_id", "text").join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    windows = template_windows(template_words(near, "doc_id", size, openers), "doc_id", size)
+    hits = windows.join(items, "hash").where(F.size("slots") == F.size("item_slots"))
     pairs = F.array_distinct(
         F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))))
     )

@@ -22,14 +22,23 @@ def labelled_sample(
     """At most ``rows_per_label`` (label, text) pairs of each label, to fit a classifier on the driver.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and the
-    column ``label``. Rows are chosen by a hash of their id, so the sample is
-    the same in every run. Rows without id, text or label, texts over
-    ``max_chars`` and repeated texts take no part.
+    column ``label`` with a few distinct values. Rows with the smallest hashes
+    of their ids are chosen, so the sample is the same in every run. Rows
+    without id, text or label, texts over ``max_chars`` and repeated texts take
+    no part.
     """
     known = labels.select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"))
+    known = known.where(F.col("_id").isNotNull() & F.col("_label").isNotNull())
+    # The label counts tell below which hash enough rows lie. So only a few more than needed are ranked.
+    enough = rows_per_label + 8 * rows_per_label**0.5 + 50
+    share = F.broadcast(known.groupBy("_label").agg((F.lit(enough) / F.count("*")).alias("_share")))
+    low = F.xxhash64("_id") / 2.0**64 + 0.5 <= F.col("_share")
     order = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
     picked = (
-        known.where(F.col("_id").isNotNull() & F.col("_label").isNotNull())
+        known.join(share, "_label")
+        .where(low)
+        .select("_id", "_label")
+        .distinct()
         .withColumn("_n", F.row_number().over(order))
         .where(F.col("_n") <= rows_per_label)
         .drop("_n")

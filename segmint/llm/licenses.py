@@ -7,6 +7,9 @@ so is each of its lines, since most documents carry a licence as a notice line.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,38 +38,30 @@ EQUIVALENT_WORDS = {
     "wilful": "willful",
 }
 
-MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
-AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
-PERFORMANCE OF THIS SOFTWARE."""
-
-#: Known licence texts and notices: (licence identifier, text).
-KNOWN_TEXTS = [
-    ("MIT", MIT),
-    ("MIT", "MIT License\n\n" + MIT),
-    ("MIT", "The MIT License (MIT)\n\n" + MIT),
+#: Titles that stand over a licence text or are left out.
+TITLES = {
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+}
+
+
+def license_texts() -> list[tuple[str, str]]:
+    """The whole licence texts that come with this module, each with and without its titles and appendix."""
+    found = []
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text()
+        forms = {text, re.split(r"\n\s*APPENDIX:", text)[0]}
+        found += [(name, f"{title}{form}") for form in sorted(forms) for title in ["", *(f"{t}\n\n" for t in TITLES.get(name, []))]]
+    return found
+
+
+#: Known licence notices: (licence identifier, text).
+KNOWN_NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", ISC),
-    ("ISC", "ISC License\n\n" + ISC),
     ("ISC", "SPDX-License-Identifier: ISC"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
@@ -82,9 +77,16 @@ KNOWN_TEXTS = [
 ]
 
 
+#: Copyright lines at the start of a text or paragraph, where no wrapping of the licence's own sentences puts them.
+COPYRIGHT_LINES = (
+    r"(?i)(\A|\n[^\p{L}\p{N}\n]*\n)"
+    r"(?:[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)\s*\d|©|all rights reserved)[^\n]*(?:\n|\z))+"
+)
+
+
 def plain_words(text: Column) -> Column:
     """The text without copyright lines, in lower case, as words joined by single blanks."""
-    kept = F.regexp_replace(text, r"(?im)^[\s#/*;-]*(?:copyright\b|\(c\)|©).*$", " ")
+    kept = F.regexp_replace(text, COPYRIGHT_LINES, "$1\n")
     return F.trim(F.lower(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " ")))
 
 
@@ -102,11 +104,11 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFram
     return words.groupBy(F.sha2("words", 256).alias("digest"), first).agg(F.min("license").alias("license"))
 
 
-def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, known: DataFrame, max_broadcast_texts: int = 1_000_000) -> DataFrame:
     """Every licence found in ``docs`` (``doc_id``, ``text``): doc_id, license, whole_text, n_places.
 
-    ``known`` comes from ``known_digests`` and is broadcast: its size is that of
-    the given list. ``whole_text`` tells that the document as a whole is that
+    ``known`` comes from ``known_digests``, for any list of texts; it is
+    broadcast if it has at most ``max_broadcast_texts`` rows. ``whole_text`` tells that the document as a whole is that
     licence, and ``n_places`` counts the lines (or whole texts) that match.
     Documents without a match, without text or of blanks only give no row;
     repeated rows of one ``doc_id`` count together. Other columns are ignored.
@@ -121,13 +123,15 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         .select("doc_id", units.alias("u"))
         .select("doc_id", "u.whole", plain_words(F.col("u.unit")).alias("words"))
     )
-    # Only texts that begin like a known one need their spelling and digest.
-    begins = [r["first"] for r in known.select("first").distinct().collect()]
-    likely = words.where(spelled_alike(F.substring_index("words", " ", 1)).isin(begins))
-    hits = likely.withColumn("digest", F.sha2(spelled_alike(F.col("words")), 256)).join(F.broadcast(known), "digest")
+    if known.limit(max_broadcast_texts + 1).count() <= max_broadcast_texts:
+        # Only texts that begin like a known one need their spelling and digest.
+        begins = [r["first"] for r in known.select("first").distinct().collect()]
+        words = words.where(spelled_alike(F.substring_index("words", " ", 1)).isin(begins))
+        known = F.broadcast(known)
+    hits = words.withColumn("digest", F.sha2(spelled_alike(F.col("words")), 256)).join(known, "digest")
     return hits.groupBy("doc_id", "license").agg(F.max("whole").alias("whole_text"), F.count("*").alias("n_places"))
 
 
 def run_license_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Licences of all documents."""
-    return scan_licenses(read(spark, tables, "documents"), known_digests(spark, KNOWN_TEXTS))
+    return scan_licenses(read(spark, tables, "documents"), known_digests(spark, license_texts() + KNOWN_NOTICES))

@@ -39,11 +39,15 @@ def ngram_buckets(text: np.ndarray, sizes: tuple[int, ...] = SIZES, bits: int =
 
 @dataclass
 class ToxicityModel:
-    """``ratio``: log-count ratio of each bucket; ``weight``: what the regression gives to it, times the ratio."""
+    """``ratio``: log-count ratio of each bucket; ``weight``: what the regression gives to it, times the ratio.
+
+    ``prior`` is the log-odds of the toxic share, for texts without a telling n-gram.
+    """
 
     ratio: np.ndarray
     weight: np.ndarray
     bias: float
+    prior: float
 
 
 def fit_toxicity(texts: list[str], toxic: list[int], steps: int = 60, min_count: int = 3) -> ToxicityModel:
@@ -55,7 +59,8 @@ def fit_toxicity(texts: list[str], toxic: list[int], steps: int = 60, min_count:
     size = 1 << BITS
     if len(set(toxic)) < 2:
         share = min(max(float(y.mean()) if len(y) else 0.0, 1e-3), 1 - 1e-3)
-        return ToxicityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), float(np.log(share / (1 - share))))
+        odds = float(np.log(share / (1 - share)))
+        return ToxicityModel(np.zeros(size, np.float32), np.zeros(size, np.float32), odds, odds)
     features, total, ones = [], np.zeros(size, np.int32), np.zeros(size, np.int32)
     for text, label in zip(texts, toxic, strict=True):
         features.append(np.unique(ngram_buckets(lowered(np.frombuffer(text.encode(), np.uint8)))).astype(np.int32))
@@ -79,23 +84,24 @@ def fit_toxicity(texts: list[str], toxic: list[int], steps: int = 60, min_count:
         weight -= (slope / np.sqrt(squares)).astype(np.float32)
         bias_squares += error.sum() ** 2
         bias -= error.sum() / np.sqrt(bias_squares)
-    return ToxicityModel(ratio, ratio * weight, float(bias))
+    return ToxicityModel(ratio, ratio * weight, float(bias), float(np.log(y.mean() / (1 - y.mean()))))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Toxicity of each whole text, from 0 to 1; null and empty texts score as one without known n-grams."""
+    """Toxicity of each whole text, from 0 to 1; null, empty and other texts without telling n-grams get the toxic share."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         seen = np.zeros(len(model.ratio), bool)
         data, offsets = utf8(texts)
-        z = np.full(len(texts), model.bias)
+        z = np.zeros(len(texts))
         for row, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
             seen[ngram_buckets(lowered(data[start:end]))] = True
             buckets = np.flatnonzero(seen)
             seen[buckets] = False
             ratio = model.ratio[buckets]
-            z[row] += model.weight[buckets].sum() / np.sqrt((ratio * ratio).sum() + 1e-9)
+            squares = (ratio * ratio).sum()
+            z[row] = model.bias + model.weight[buckets].sum() / np.sqrt(squares + 1e-9) if squares else model.prior
         return pa.array(1 / (1 + np.exp(-z)))
 
     return score(text)
@@ -106,10 +112,19 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fits the model on at most ``rows_per_label`` documents of each class of ``labels.toxic`` (0 or 1).
 
-    Rows with a null and texts over ``max_chars`` take no part in learning.
+    Rows with a null and texts over ``max_chars`` take no part in learning. The
+    bound changes the share of toxic texts in the sample; the scores are put
+    back to the share among all labelled rows.
     """
-    sample = labelled_sample(docs, labels.where(F.col("toxic").isin(0, 1)), "toxic", rows_per_label, max_chars)
-    return fit_toxicity([t for _, t in sample], [int(y) for y, _ in sample])
+    labels = labels.where(F.col("toxic").isin(0, 1))
+    sample = labelled_sample(docs, labels, "toxic", rows_per_label, max_chars)
+    toxic = [int(y) for y, _ in sample]
+    model = fit_toxicity([t for _, t in sample], toxic)
+    if len(set(toxic)) == 2:
+        ones, all_rows = labels.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
+        prior = float(np.log(ones / (all_rows - ones)))
+        model.bias, model.prior = model.bias + prior - model.prior, prior
+    return model
 
 
 def run_toxicity_scores(spark: SparkSession, tables: str, threshold: float = 0.3) -> DataFrame:

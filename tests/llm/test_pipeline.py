@@ -35,3 +35,22 @@ def test_cut_repeats_leaves_valid_text(spark, small_dir):
     docs = spark.createDataFrame(data, spark.read.parquet(f"{small_dir}/documents.parquet").schema)
     got = corpus_pipeline.cut_repeats(spark, docs, small_dir).where(F.col("doc_id") == 2).first()
     assert (got["text"], got["n_chars"]) == ("a", 1)
+
+
+def test_cut_repeats_keeps_replacement_characters(spark, small_dir):
+    # Made-up text that holds a genuine U+FFFD beside a cut inside a character.
+    shared = "".join(map(str, range(100, 150)))
+    data = [(1, shared + "é", "xx", "s", 151), (2, "a\ufffd" + shared + "è", "xx", "s", 153)]
+    docs = spark.createDataFrame(data, spark.read.parquet(f"{small_dir}/documents.parquet").schema)
+    got = corpus_pipeline.cut_repeats(spark, docs, small_dir).where(F.col("doc_id") == 2).first()
+    assert (got["text"], got["n_chars"]) == ("a\ufffd", 2)
+
+
+def test_stages_take_nulls_repeated_rows_and_clashing_columns(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    odd = spark.createDataFrame([(-1, None, None, None, None), (-2, "", "xx", "s", 0), (-2, "", "xx", "s", 0)], docs.schema)
+    docs = docs.limit(60).unionByName(odd).withColumns({c: F.lit("x") for c in ("tokens", "domain", "rate", "score", "kept")})
+    for name, step in corpus_pipeline.STAGES:
+        docs = step(spark, docs, small_dir)
+        assert {-1, -2} <= {r["doc_id"] for r in docs.select("doc_id").collect()}, name
+    assert len(docs.columns) == len(set(docs.columns)) == 10

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from segmint.llm.benchmarks import find_benchmark_items
 from segmint.llm.chat import digest_chats, format_chats, read_chats
 from segmint.llm.languages import fit_dictionaries, identify_languages
-from segmint.llm.licenses import KNOWN_TEXTS, MIT, known_digests, scan_licenses
+from segmint.llm.licenses import KNOWN_NOTICES, known_digests, license_texts, scan_licenses
 from segmint.llm.mixing import mix_documents
 from segmint.llm.toxicity import learn_toxicity, toxicity
 from segmint.llm.urls import RULES, judge_urls, labelled_by_words
@@ -22,7 +25,8 @@ def rows(spark, data, schema="doc_id long, text string"):
 
 
 def test_licenses(spark):
-    british = MIT.replace("sublicense", "sublicence").upper().replace(",", " ,")
+    known = known_digests(spark, license_texts() + KNOWN_NOTICES)
+    british = dict(license_texts())["MIT"].replace("sublicense", "sublicence").upper().replace(",", " ,")
     data = [
         (1, "Copyright (c) 2020 A. Person\n\n" + british),
         (2, "Some text.\nReleased under the MIT licence!\nMore."),
@@ -30,9 +34,23 @@ def test_licenses(spark):
         (4, None), (5, ""), (6, "..."),
         (7, "Licensed under CC BY-NC 4.0.\nLicensed under CC BY-NC 4.0."),
     ]
-    got = scan_licenses(rows(spark, data), known_digests(spark, KNOWN_TEXTS)).collect()
+    got = scan_licenses(rows(spark, data), known).collect()
     assert {tuple(r) for r in got} == {(1, "MIT", True, 1), (2, "MIT", False, 1), (7, "CC-BY-NC-4.0", False, 2)}
-    assert scan_licenses(rows(spark, []), known_digests(spark, KNOWN_TEXTS)).collect() == []
+    assert scan_licenses(rows(spark, []), known).collect() == []
+    assert sorted(map(tuple, scan_licenses(rows(spark, data), known, 1).collect())) == sorted(map(tuple, got))
+
+
+def test_licenses_in_any_line_layout(spark):
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0"]
+    owners = ["", "Copyright (c) 2020, A. Person\nAll rights reserved.\n\n", "# (c) 2020 A. Person\n#\n"]
+    data, expected = [], set()
+    for name, owner, width in itertools.product(names, owners, (60, 72, 78, 118)):
+        paragraphs = re.split(r"\n\s*\n", dict(license_texts())[name].strip())
+        lines = [line for p in paragraphs for line in ["", *textwrap.wrap(" ".join(p.split()), width)]][1:]
+        data.append((len(data), owner + "\n".join(lines)))
+        expected.add((len(data) - 1, name, True))
+    got = scan_licenses(rows(spark, data), known_digests(spark, license_texts()))
+    assert {tuple(r)[:3] for r in got.collect()} == expected
 
 
 SYLLABLES = {"aa": ["tha", "ing", "the", "wh"], "bb": ["ung", "sch", "ein", "pf"], "cc": ["eau", "ou", "que", "ment"]}
@@ -75,7 +93,10 @@ def test_toxicity_held_out(spark):
     assert sum((s >= 0.3) == (i % 4 == 0) for i, s in got.items()) >= 198
     odd = rows(spark, [(1, None), (2, ""), (3, "zorgbrain " * 30_000)])
     scores = [r[0] for r in odd.orderBy("doc_id").select(toxicity(F.col("text"), model)).collect()]
-    assert scores[0] == scores[1] < 0.5 and 0 <= scores[2] <= 1
+    assert scores[0] == scores[1] < 0.3 and 0 <= scores[2] <= 1
+    # A sample with as many toxic as other texts doesn't raise the scores of texts that say nothing.
+    balanced = learn_toxicity(docs, known, rows_per_label=60)
+    assert odd.where("doc_id = 2").select(toxicity(F.col("text"), balanced)).first()[0] < 0.3
     nothing = learn_toxicity(docs, known.where("false"))
     assert 0 <= odd.select(toxicity(F.col("text"), nothing)).first()[0] < 0.01
 
@@ -97,6 +118,19 @@ def test_changed_questions_are_found(spark):
     assert find_benchmark_items(rows(spark, []), benchmark).collect() == []
 
 
+def test_changed_names_that_begin_sentences(spark):
+    apples = (
+        "Tom has 12 red apples. Tom gives 5 apples to Ann. Tom then buys 3 kg of pears on the market. "
+        "How many apples does Tom have now? The market has many more apples. What does it cost how often?"
+    )
+    data = [
+        (1, apples), (2, "Some text. " + apples.replace("Tom", "Eve")), (3, apples.replace("Tom", "Mary Ann").replace("12", "1 200")),
+        (4, apples.replace("Tom gives", "Eve gives")), (5, "The man has old red boots. What gives more apples to them? How then buys he all of it now?"),
+    ]
+    got = find_benchmark_items(rows(spark, data), rows(spark, [(9, apples)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["same_values"]) for r in got} == {(1, True), (2, False), (3, False)}
+
+
 def test_exact_copies_behind_lone_marks(spark):
     data = [(1, "Il demande : " + QUESTION), (2, "! ? Vraiment ?\n: " + QUESTION + " !"), (3, QUESTION.replace("gave Bob", "gave Eve"))]
     got = find_benchmark_items(rows(spark, data), rows(spark, [(9, QUESTION)], "item_id long, text string")).collect()
