@@ -14,6 +14,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import stage
 from .corpus import read
 
 UNITS = "mm|cm|m|km|in|ft|yd|mi|mg|g|kg|t|oz|lb|lbs|ml|cl|l|s|sec|min|h|hr|hrs|kmh|mph|kwh|w|kw|v|a|hz|usd|eur|gbp"
@@ -61,24 +62,29 @@ def template(text: Column, openers: list[str]) -> Column:
     return F.when(text.rlike(r"\d"), digits).otherwise(lowered)
 
 
-def template_words(texts: DataFrame, key: str, size: int, openers: list[str]) -> DataFrame:
-    """The template words of each text with at least ``size`` of them, and their hashes without values."""
+def template_words(texts: DataFrame, key: str, openers: list[str]) -> DataFrame:
+    """The template words of each text, and their hashes without values."""
     forms = texts.where(F.col("text").isNotNull()).select(key, template(F.col("text"), openers).alias("form"))
-    words = forms.select(key, F.array_remove(F.split("form", r"\s+"), "").alias("words")).where(F.size("words") >= size)
+    words = forms.select(key, F.array_remove(F.split("form", r"\s+"), "").alias("words"))
     kinds = F.transform("words", lambda w: F.xxhash64(F.when(w.startswith("\u0001"), F.substring(w, 1, 2)).otherwise(w)))
     return words.select(key, "words", kinds.alias("kinds"))
 
 
 def window_hashes(size: int) -> Column:
-    """The hash of every window of ``size`` template words."""
-    return F.transform(F.sequence(F.lit(1), F.size("kinds") - size + 1), lambda i: F.xxhash64(F.slice("kinds", i, size)))
+    """The hash of every window of ``size`` template words; null for shorter texts.
+
+    To be exploded by an outer explode: a filter on the windows, which Spark
+    adds to a plain one, would build the template twice.
+    """
+    hashes = F.transform(F.sequence(F.lit(1), F.size("kinds") - size + 1), lambda i: F.xxhash64(F.slice("kinds", i, size)))
+    return F.when(F.size("kinds") >= size, hashes)
 
 
 def template_windows(words: DataFrame, key: str, size: int) -> DataFrame:
     """Every window of :func:`template_words`: the key, its place, its hash and the values of its placeholders."""
     values = F.transform("words", lambda w: F.when(w.startswith("\u0001"), F.substr(w, F.lit(3))))
-    windows = words.select(key, values.alias("values"), F.posexplode(window_hashes(size)).alias("place", "hash"))
-    return windows.select(key, "place", "hash", F.array_compact(F.slice("values", F.col("place") + 1, size)).alias("slots"))
+    windows = words.select(key, values.alias("values"), F.posexplode_outer(window_hashes(size)).alias("place", "hash"))
+    return windows.where("hash IS NOT NULL").select(key, "place", "hash", F.array_compact(F.slice("values", F.col("place") + 1, size)).alias("slots"))
 
 
 def find_benchmark_items(
@@ -90,14 +96,14 @@ def find_benchmark_items(
     ``text``. An item is found where ``min_windows`` windows in line with each
     other match (all windows of an item that has fewer) with consistent slots.
     ``same_values`` tells that no value was changed. Texts under ``size`` words
-    or null match nothing; a name or number of several words counts as one.
+    or null and documents without id match nothing; a name or number of several words counts as one.
     Rows with one id count as one document or item, and other columns are
     ignored. The item windows are broadcast if they are at most
     ``max_broadcast_windows``, and shuffled otherwise.
     """
     benchmark = benchmark.select("item_id", "text").distinct()
     openers = ordinary_openers(benchmark)
-    items = template_windows(template_words(benchmark, "item_id", size, openers), "item_id", size)
+    items = template_windows(template_words(benchmark, "item_id", openers), "item_id", size)
     items = items.withColumn("needed", F.count("*").over(Window.partitionBy("item_id"))).select(
         "hash",
         "item_id",
@@ -107,11 +113,11 @@ def find_benchmark_items(
     )
     small = items.limit(max_broadcast_windows + 1).count() <= max_broadcast_windows
     items = F.broadcast(items) if small else items
-    # Most documents share no window with an item; only the others need the values of their placeholders.
-    words = template_words(docs.select("doc_id", "text"), "doc_id", size, openers)
-    near = words.select("doc_id", F.explode(window_hashes(size)).alias("hash")).join(items, "hash", "left_semi")
-    near = docs.select("doc_id", "text").join(near.select("doc_id").distinct(), "doc_id", "left_semi")
-    windows = template_windows(template_words(near, "doc_id", size, openers), "doc_id", size)
+    # Most documents share no window with an item. The others are stored, and only they need the values of placeholders.
+    hashes = template_words(docs.select("doc_id", "text"), "doc_id", openers).select("doc_id", F.explode_outer(window_hashes(size)).alias("hash"))
+    near = stage(hashes.join(items, "hash", "left_semi").select("doc_id").distinct(), "documents-near-items")
+    near = stage(docs.select("doc_id", "text").join(near, "doc_id", "left_semi"), "texts-near-items")
+    windows = template_windows(template_words(near, "doc_id", openers), "doc_id", size)
     hits = windows.join(items, "hash").where(F.size("slots") == F.size("item_slots"))
     pairs = F.array_distinct(
         F.flatten(F.collect_set(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))))
