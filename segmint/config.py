@@ -120,7 +120,8 @@ class PromotionSettings:
     default_segment: int = 1
     bucket_count: int = 100
 
-    # Rewards.
+    # Rewards. The hit factor multiplies the spins needed per win: at 2, spins win half as often.
+    hit_factor: float = 1.0
     daily_cap: int = 2
     pool_slots: int = 250
     stage_thresholds: tuple[float, ...] = (0.125, 0.25, 0.5, 0.75, 1.0)

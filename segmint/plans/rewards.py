@@ -212,6 +212,11 @@ class Rewards:
             uniform_draw("event_id", "token", s).alias("token"),
         )
 
+    @cached_property
+    def reward_odds(self) -> DataFrame:
+        """The odds with their hit rates multiplied by the promotion's hit factor."""
+        return self.wh.reward_odds.withColumn("hit_rate", F.col("hit_rate") * F.lit(self.cfg.hit_factor))
+
     def possible_winners(self, spins: DataFrame) -> DataFrame:
         """Paid spins, rated, whose draw wins at their bet ratio in some segment.
 
@@ -221,7 +226,7 @@ class Rewards:
         c = self.cfg
         rated = with_bet_ratio(spins.where(F.col("bet") > 0), self.wh.levels, c).drop("baseline")
         drawn = rated.withColumn("hit", uniform_draw("event_id", "hit", c.seed))
-        odds = self.wh.reward_odds.where(F.col("trigger") == "spin").select("ratio_lo", "ratio_hi", "hit_rate")
+        odds = self.reward_odds.where(F.col("trigger") == "spin").select("ratio_lo", "ratio_hi", "hit_rate")
         wins = F.col("bet_ratio").between(F.col("ratio_lo"), F.col("ratio_hi")) & hits_rate()
         return drawn.join(settings(odds), wins, "left_semi")
 
@@ -233,7 +238,7 @@ class Rewards:
         """
         c = self.cfg
         with_seg = self.with_segment(dedupe_events(self.possible_winners(spins)), hot)
-        hits = match_spin_band(with_seg, exclusive_spin_bands(self.wh.reward_odds)).where(hits_rate())
+        hits = match_spin_band(with_seg, exclusive_spin_bands(self.reward_odds)).where(hits_rate())
         return hits.withColumn("tier", tier_from_draw(uniform_draw("event_id", "tier", c.seed))).select(
             "event_id", "user_id", "ts", "day", "level", F.col("segment").cast("int").alias("segment"),
             "tier", "bet_ratio",

@@ -118,14 +118,17 @@ class Tokens:
             (F.col("offer_coins").cast("double") * F.col("multiplier")).alias("coins"),
         )
 
-    def spin_tokens_of(self, spin_rewards: DataFrame) -> DataFrame:
+    def token_winners(self, spin_rewards: DataFrame) -> DataFrame:
+        """The winning spins whose token draw wins as well, with their ``tokens``."""
         ts = settings(
             self.wh.token_settings.select("segment", "tier", "token_probability", "tokens")
             .dropDuplicates(["segment", "tier"])
         )
         j = spin_rewards.join(ts, ["segment", "tier"], "inner")
-        won = j.where(sample_by_rate(uniform_draw("event_id", "token", self.cfg.seed), "token_probability"))
-        return won.select("event_id", "user_id", "day", "segment", "tier", "tokens")
+        return j.where(sample_by_rate(uniform_draw("event_id", "token", self.cfg.seed), "token_probability"))
+
+    def spin_tokens_of(self, spin_rewards: DataFrame) -> DataFrame:
+        return self.token_winners(spin_rewards).select("event_id", "user_id", "day", "segment", "tier", "tokens")
 
     @cached_property
     def spin_tokens(self) -> DataFrame:

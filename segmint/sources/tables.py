@@ -138,7 +138,7 @@ def read_database(
     url: str,
     table: str,
     split_column: str | None = None,
-    bounds: tuple[int, int] | None = None,
+    bounds: tuple[int, int] | tuple[dt.date, dt.date] | None = None,
     partitions: int = 8,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:

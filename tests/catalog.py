@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from segmint.plans import backtest, evaluation, loading, players, progress, reels, rewards, segmentation, tokens
+from segmint.plans import backtest, evaluation, loading, odds, players, progress, reels, rewards, segmentation, tokens
 
 BATCH_QUERIES = {
     "peak_window": segmentation.run_peak_window,
@@ -53,6 +53,7 @@ BATCH_QUERIES = {
     "promotion_lift": evaluation.run_promotion_lift,
     "segment_test_report": evaluation.run_segment_test_report,
     "stage_accuracy": evaluation.run_stage_accuracy,
+    "tune_spin_odds": odds.run_tune_spin_odds,
     "derive_thresholds": progress.run_derive_thresholds,
     "cumulative_medals": progress.run_cumulative_medals,
     "progression": progress.run_progression,
