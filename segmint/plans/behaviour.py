@@ -21,10 +21,10 @@ def behaviour_segments(snapshots: DataFrame, spin_totals: DataFrame, purchases:
     """Each user of the anchor day's snapshot with its measures, ``segment`` and ``cluster`` (1 to ``groups``).
 
     Users are grouped by k-means over the logarithms of their measures, each
-    scaled to the same spread. The best of ``tries`` starts is kept. With fewer
-    distinct users than ``groups`` there are fewer clusters.
+    scaled to the same spread. The best of ``tries`` starts is kept. If no more
+    than ``groups`` users differ, equal ones form a cluster.
     """
-    cal = cfg.calendar
+    cal, spark = cfg.calendar, snapshots.sparkSession
     history = (cal.history_start, cal.history_end)
     paid = dedupe_events(scan_period(purchases.where("status = 1"), *history)).groupBy("user_id").agg(F.sum("amount").alias("revenue"))
     played = scan_period(spin_totals, *history).distinct().groupBy("user_id").agg(F.sum("bet_total").alias("wager"))
@@ -33,13 +33,17 @@ def behaviour_segments(snapshots: DataFrame, spin_totals: DataFrame, purchases:
     users = stage(users.withColumns({
         "revenue": F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)"), "wager": F.coalesce("wager", F.lit(0)).cast("long"),
     }), "user-measures")
-    if users.select(*MEASURES).distinct().limit(2).count() < 2:
-        return users.withColumn("cluster", F.lit(1))
     logs = users.withColumns({f"_{m}": F.log1p(F.greatest(F.coalesce(F.col(m).cast("double"), F.lit(0.0)), F.lit(0.0))) for m in MEASURES})
-    points = VectorAssembler(inputCols=[f"_{m}" for m in MEASURES], outputCol="_logs").transform(logs)
+    names = [f"_{m}" for m in MEASURES]
+    different = logs.select(names).distinct().limit(groups + 1).collect()
+    if len(different) <= groups:
+        numbers = [(*row, n) for n, row in enumerate(sorted(different), 1)]
+        numbers = spark.createDataFrame(numbers, ", ".join(f"{n} double" for n in names) + ", cluster int")
+        return logs.join(F.broadcast(numbers), names).select(*users.columns, "cluster")
+    points = VectorAssembler(inputCols=names, outputCol="_logs").transform(logs)
     scaler = StandardScaler(withMean=True, withStd=True, inputCol="_logs", outputCol="features").fit(points)
     points = stage(scaler.transform(points).select(*users.columns, "features"), "user-points")
-    kmeans = KMeans(k=groups, maxIter=200, tol=1e-6, initSteps=5)
+    kmeans = KMeans(k=groups, maxIter=200, tol=1e-6, initSteps=8)
     models = [kmeans.copy({kmeans.seed: cfg.seed + n}).fit(points) for n in range(tries)]
     best = min(models, key=lambda m: m.summary.trainingCost)
     return best.transform(points).select(*users.columns, (F.col("prediction") + 1).cast("int").alias("cluster"))
