@@ -9,6 +9,7 @@ the value that stands for it.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -70,21 +71,27 @@ def template_words(texts: DataFrame, key: str, openers: list[str]) -> DataFrame:
     return words.select(key, "words", kinds.alias("kinds"))
 
 
-def window_hashes(size: int) -> Column:
-    """The hash of every window of ``size`` template words; null for shorter texts.
+def each_window(size: int, make: Callable[[Column], Column]) -> Column:
+    """What ``make`` gives for the first place (from 1) of every window of ``size`` template words; null for shorter texts.
 
     To be exploded by an outer explode: a filter on the windows, which Spark
     adds to a plain one, would build the template twice.
     """
-    hashes = F.transform(F.sequence(F.lit(1), F.size("kinds") - size + 1), lambda i: F.xxhash64(F.slice("kinds", i, size)))
-    return F.when(F.size("kinds") >= size, hashes)
+    made = F.transform(F.sequence(F.lit(1), F.size("kinds") - size + 1), make)
+    return F.when(F.size("kinds") >= size, made)
 
 
 def template_windows(words: DataFrame, key: str, size: int) -> DataFrame:
     """Every window of :func:`template_words`: the key, its place, its hash and the values of its placeholders."""
     values = F.transform("words", lambda w: F.when(w.startswith("\u0001"), F.substr(w, F.lit(3))))
-    windows = words.select(key, values.alias("values"), F.posexplode_outer(window_hashes(size)).alias("place", "hash"))
-    return windows.where("hash IS NOT NULL").select(key, "place", "hash", F.array_compact(F.slice("values", F.col("place") + 1, size)).alias("slots"))
+
+    # The slots are cut here because columns beside an explode are computed anew for each of its rows.
+    def window(i: Column) -> Column:
+        slots = F.array_compact(F.slice("values", i, size))
+        return F.struct((i - 1).alias("place"), F.xxhash64(F.slice("kinds", i, size)).alias("hash"), slots.alias("slots"))
+
+    windows = words.select(key, "kinds", values.alias("values")).select(key, F.explode_outer(each_window(size, window)).alias("window"))
+    return windows.where("window IS NOT NULL").select(key, "window.*")
 
 
 def find_benchmark_items(
@@ -114,7 +121,8 @@ def find_benchmark_items(
     small = items.limit(max_broadcast_windows + 1).count() <= max_broadcast_windows
     items = F.broadcast(items) if small else items
     # Most documents share no window with an item. The others are stored, and only they need the values of placeholders.
-    hashes = template_words(docs.select("doc_id", "text"), "doc_id", openers).select("doc_id", F.explode_outer(window_hashes(size)).alias("hash"))
+    hashes = each_window(size, lambda i: F.xxhash64(F.slice("kinds", i, size)))
+    hashes = template_words(docs.select("doc_id", "text"), "doc_id", openers).select("doc_id", F.explode_outer(hashes).alias("hash"))
     near = stage(hashes.join(items, "hash", "left_semi").select("doc_id").distinct(), "documents-near-items")
     near = stage(docs.select("doc_id", "text").join(near, "doc_id", "left_semi"), "texts-near-items")
     windows = template_windows(template_words(near, "doc_id", openers), "doc_id", size)
