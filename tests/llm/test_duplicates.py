@@ -8,12 +8,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from segmint.llm.graph import connected_components
-from segmint.llm.jaccard import linked_groups, link_near_duplicates, pairs_of_parts
+from segmint.llm.jaccard import Powers, linked_groups, link_near_duplicates, pairs_of_parts
 from segmint.llm.repeats import LENGTH, remove_repeats, repeated_starts, suffix_order
-from segmint.llm.search import search
+from segmint.llm.search import Best, Queries, postings, search, search_batch, word_hashes
 
 SCHEMA = "doc_id long, text string, component_id string, key int"
 
@@ -189,6 +190,33 @@ def test_search_equals_full_scores(spark):
         assert got.get(i, []) == [(d, pytest.approx(-s, abs=2e-4)) for s, d in sorted(scores)[:5] if s < 0]
 
 
+def test_search_skips_postings_of_hopeless_blocks():
+    # Made-up texts in four slightly different copies, so that each query soon has three good matches.
+    rng = np.random.default_rng(3)
+    words = [f"word{i}" for i in range(900)]
+    first = [" ".join(rng.choice(words, 20 + i % 20)) for i in range(100)]
+    texts = [f"{first[i % 100]} both {rng.choice(words)}" for i in range(400)]
+    powers = Powers()
+    asked = [np.unique(word_hashes(np.frombuffer(t.encode(), np.uint8), powers)) for t in texts[:20]]
+    terms, term = np.unique(np.concatenate(asked), return_inverse=True)
+    row = np.repeat(np.arange(20), [len(a) for a in asked])
+    found = postings(pa.record_batch({"doc_id": list(range(400)), "text": texts}), terms, powers)
+    having = np.bincount(found[1], minlength=len(terms))
+    queries = Queries(np.arange(20), row, term, terms, np.log(1 + (400.5 - having) / (having + 0.5)), found[3].mean())
+
+    def run(k: int) -> tuple[int, set]:
+        best = Best(np.full(20, 1e-9), k)
+        search_batch(np.arange(400), found, queries, best, block=16, group=8)
+        n_read = search_batch(np.arange(400) + 1_000, found, queries, best, block=16, group=8)
+        return n_read, set(zip(best.query.tolist(), best.doc.tolist(), best.score.tolist(), strict=True))
+
+    (pruned, few), (read, every) = run(3), run(10_000)
+    assert pruned < read / 2
+    for query in range(20):
+        own = sorted((-score, doc) for q, doc, score in every if q == query)[:3]
+        assert own == sorted((-score, doc) for q, doc, score in few if q == query)
+
+
 def test_search_without_rows(spark):
     empty = spark.createDataFrame([], "query_id long, text string")
     assert search(table(spark, [(1, "a b")]), empty).collect() == []
