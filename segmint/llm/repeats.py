@@ -36,7 +36,7 @@ BY_HASH = -1
 
 #: A phrase: the strings of 100 bytes that start at ``start`` and the following places, ``width`` in all.
 PHRASE = np.dtype(
-    [("anchor", "<u4"), ("phrase", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("width", "<i4"), ("seen", "?")]
+    [("anchor", "<u8"), ("phrase", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("width", "<i4"), ("seen", "?")]
 )
 #: Starts of strings in a document; ``seen`` if all occurred before, else they need the index in ``bucket``.
 STARTS = np.dtype([("doc", "<i8"), ("start", "<i8"), ("width", "<i4"), ("seen", "?"), ("bucket", "<i4")])
@@ -58,7 +58,7 @@ def phrases(text: np.ndarray, powers: Powers) -> np.ndarray:
     starts = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
     width = np.diff(np.r_[starts, len(low)])
     out = np.zeros(len(starts), PHRASE)
-    out["anchor"] = low[starts] >> np.uint64(32)
+    out["anchor"] = grams[low[starts] & np.uint64(0xFFFFFFFF)]  # all 64 bits, so that unrelated phrases don't meet
     out["phrase"] = powers.digest(sums, starts, starts + width + LENGTH - 1)
     out["start"], out["width"] = starts, width
     return out
@@ -173,7 +173,7 @@ def spans_by_document(docs: DataFrame, buckets: int, max_phrases: int) -> DataFr
                 found[-1]["doc"] = doc
             records = earlier(np.concatenate(found)) if found else np.zeros(0, PHRASE)
             # What this batch settles needs no comparison, so copies don't pile up in one bucket.
-            key = np.where(records["seen"], records["doc"].astype(np.uint64), records["anchor"].astype(np.uint64))
+            key = np.where(records["seen"], records["doc"].astype(np.uint64), records["anchor"])
             yield pack(in_bucket(mixed(key), buckets), records)
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
