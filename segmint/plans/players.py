@@ -34,24 +34,29 @@ def play_around_purchases(purchases: DataFrame, spins: DataFrame) -> DataFrame:
     """Spins and wager of the buyer in the 24 hours before and after each purchase.
 
     Spins are dealt by user and day, so a busy player's are spread over many
-    tasks. Each purchase visits its own day and the two beside it, and its
-    three partial sums are added up.
+    tasks. A purchase divides its own day, and the moments a day before and
+    after it divide the days beside. What lies before each of these moments is
+    a running total, so the work grows with the spins of a day, not with
+    their square.
     """
     bought = dedupe_events(purchases).select("event_id", "user_id", "ts", "amount", epoch_micros("ts").alias("_t"))
     day = F.floor(F.col("_t") / DAY_MICROS)
-    visits = bought.select("*", F.explode(F.array(day - 1, day, day + 1)).alias("_day"))
+    moments = bought.withColumn("_step", F.explode(F.array(*[F.lit(n) for n in (-1, 0, 1)])))
+    moments = moments.withColumn("_t", F.col("_t") + F.col("_step") * DAY_MICROS).withColumn("_day", day)
     played = spins.select("event_id", "user_id", "bet", epoch_micros("ts").alias("_t")).withColumn("_day", day)
-    played = played.join(visits.select("user_id", "_day").distinct(), ["user_id", "_day"], "left_semi")
+    played = played.join(moments.select("user_id", "_day").distinct(), ["user_id", "_day"], "left_semi")
     played = played.dropDuplicates(["user_id", "_day", "event_id"]).drop("event_id").withColumn("_spin", F.lit(1))
-    rows = played.unionByName(visits, allowMissingColumns=True)
-    near = Window.partitionBy("user_id", "_day").orderBy("_t")
-    before, after = near.rangeBetween(-DAY_MICROS, -1), near.rangeBetween(0, DAY_MICROS - 1)
-    sums = {
-        "spins_before": F.sum("_spin").over(before), "wager_before": F.sum("bet").over(before),
-        "spins_after": F.sum("_spin").over(after), "wager_after": F.sum("bet").over(after),
-    }
-    return rows.withColumns(sums).where("_spin IS NULL").groupBy("event_id", "user_id", "ts", "amount").agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums]
+    rows = played.unionByName(moments, allowMissingColumns=True)
+    whole = Window.partitionBy("user_id", "_day")
+    earlier = whole.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    sums = {}
+    for name, value in (("spins", "_spin"), ("wager", "bet")):
+        early = F.coalesce(F.sum(value).over(earlier), F.lit(0))
+        late = F.coalesce(F.sum(value).over(whole), F.lit(0)) - early
+        sums[f"{name}_before"] = F.when(F.col("_step") == -1, late).when(F.col("_step") == 0, early)
+        sums[f"{name}_after"] = F.when(F.col("_step") == 0, late).when(F.col("_step") == 1, early)
+    return rows.withColumns(sums).where("_step IS NOT NULL").groupBy("event_id", "user_id", "ts", "amount").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("spins_before", "wager_before", "spins_after", "wager_after")]
     )
 
 

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from segmint.operators.windows import sessions
-from segmint.plans.players import play_sessions
+from segmint.plans.players import play_around_purchases, play_sessions
 from segmint.plans.propensity import purchase_propensity
 from segmint.sources.tables import Warehouse
 
@@ -56,6 +56,27 @@ def test_sessions_of_a_user_with_many_events(spark):
     assert {(r["user_id"], r["session_start"]): (r["session_end"], r["n"]) for r in got} == expected
 
 
+def test_play_around_purchases_on_busy_days(spark):
+    rng, day, tick = random.Random(3), dt.timedelta(days=1), dt.timedelta(microseconds=1)
+    bought = [(n, n % 2, START + dt.timedelta(minutes=rng.randint(0, 3000))) for n in range(20)]
+    edges = [(user, ts + step) for _, user, ts in bought for step in (-day - tick, -day, -tick, tick * 0, day - tick, day)]
+    times = edges + [(rng.randint(0, 2), START + dt.timedelta(seconds=rng.randint(-200_000, 400_000))) for _ in range(3000)]
+    spins = [(n, user, ts, n % 5) for n, (user, ts) in enumerate(times)]
+    expected = {}
+    for n, user, ts in bought:
+        before = [bet for _, u, t, bet in spins if u == user and ts - day <= t < ts]
+        later = [bet for _, u, t, bet in spins if u == user and ts <= t < ts + day]
+        expected[n] = (len(before), sum(before), len(later), sum(later))
+    got = play_around_purchases(
+        spark.createDataFrame([(*row, 1) for row in bought], "event_id long, user_id long, ts timestamp_ntz, amount int"),
+        spark.createDataFrame(spins + spins[:99], "event_id long, user_id long, ts timestamp_ntz, bet long"),
+    )
+    columns = ("spins_before", "wager_before", "spins_after", "wager_after")
+    assert {r["event_id"]: tuple(r[c] for c in columns) for r in got.collect()} == expected
+    # A frame that moves along with the rows is added up anew for each of them.
+    assert "RangeFrame, -" not in got._jdf.queryExecution().toString()
+
+
 def test_propensity_ranks_buyers_and_knows_nothing_of_the_promotion(spark, data_root):
     wh, anchor = Warehouse(spark, f"{data_root}/sf0.01"), dt.date(2025, 9, 1)
     found = purchase_propensity(wh.user_snapshot, wh.spin_totals, wh.purchases).toPandas()
