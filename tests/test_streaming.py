@@ -13,6 +13,7 @@ from segmint.plans.segmentation import stored_segments
 from segmint.sources.schemas import schema_of
 from segmint.sources.sinks import read_days
 from segmint.sources.tables import Warehouse
+from segmint.streaming.batches import for_each_batch
 from segmint.streaming.claims import CLAIMS, bonus_and_level_claims, start_claim_counts
 from segmint.streaming.spend import DAILY_SPEND, daily_spend, start_daily_spend
 from segmint.streaming.spin_rewards import SPIN_REWARDS, start_spin_rewards
@@ -85,3 +86,12 @@ def test_late_event_displaces_an_earlier_one(spark, small_dir, scratch):
     everything = spark.createDataFrame(batches[0] + batches[1], schema_of("play_events"))
     expected = bonus_and_level_claims(everything, Rewards(wh, segments=segments)).select("segment", "source", "tier", "day", "rewards", "users")
     assert sorted(map(str, read_days(spark, report, CLAIMS).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_batches_look_users_up_without_copying_the_table(spark, small_dir):
+    events = spark.createDataFrame([(n, n % 3) for n in range(9)], "event_id long, user_id long")
+    segments = spark.createDataFrame([(1, 5), (2, 8)], "user_id long, segment int")
+    found = Rewards(Warehouse(spark, small_dir), segments=for_each_batch(segments)).with_segment(events)
+    assert sorted((r["user_id"], r["segment"]) for r in found.collect()) == [(0, 1)] * 3 + [(1, 5)] * 3 + [(2, 8)] * 3
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
