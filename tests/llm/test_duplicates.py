@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from segmint.llm.graph import connected_components
+from segmint.llm import jaccard
 from segmint.llm.jaccard import Powers, linked_groups, link_near_duplicates, pairs_of_parts
 from segmint.llm.repeats import LENGTH, remove_repeats, repeated_starts, suffix_order
 from segmint.llm.search import Best, Queries, postings, search, search_batch, word_hashes
@@ -86,6 +87,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert link_near_duplicates(table(spark, several)).count() == 5
 
 
+def test_texts_hashed_together_keep_their_own_shingles(monkeypatch):
+    texts = [t or "" for _, t in built_documents()] + ["", "end", "start here", "x"]
+    data, offsets = np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in texts)])
+    alone = [next(jaccard.shingle_sets(d := np.frombuffer(t.encode(), np.uint8), np.array([0, len(d)]), Powers())) for t in texts]
+    assert [len(s) for s in alone] == [len(shingles(t)) for t in texts]
+    for stretch in (1, 5_000, 1 << 20):
+        monkeypatch.setattr(jaccard, "STRETCH", stretch)
+        calls = list(jaccard.word_hashes(data, offsets, Powers()))
+        assert stretch == 1 or len(calls) < len(texts) / 2
+        assert all(map(np.array_equal, jaccard.shingle_sets(data, offsets, Powers()), alone))
+
+
 def test_links_reach_through_a_chain():
     sets = [np.arange(k, k + 100, dtype=np.uint64) for k in range(0, 60, 10)] + [np.arange(900, 1000, dtype=np.uint64)]
     ids = np.arange(10, 17)
