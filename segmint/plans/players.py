@@ -14,6 +14,8 @@ from .rewards import rewards_job
 from .segmentation import AMOUNT
 
 DAY_MICROS = 24 * 3600 * 1_000_000
+#: Spins that one task sorts into sessions, on average.
+TASK_SPINS = 200_000
 
 
 def play_sessions(spins: DataFrame, spin_rewards: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -27,7 +29,7 @@ def play_sessions(spins: DataFrame, spin_rewards: DataFrame, gap_minutes: int =
     played = spins.select("user_id", "ts", "event_id", F.lit(1).cast("long").alias("spins"), F.col("bet").alias("wager"), nothing.alias("rewards"))
     won = spin_rewards.select("user_id", "ts", "event_id", nothing.alias("spins"), nothing.alias("wager"), F.lit(1).cast("long").alias("rewards"))
     return sessions(played.unionByName(won), "user_id", "ts", gap_minutes * 60, ["spins", "wager", "rewards"],
-                    copies_by=["event_id", "rewards"])
+                    copies_by=["event_id", "rewards"], tasks=max(16, spins.count() // TASK_SPINS))
 
 
 def play_around_purchases(purchases: DataFrame, spins: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from segmint.operators.windows import sessions
+from segmint.plans import players
 from segmint.plans.players import play_around_purchases, play_sessions
 from segmint.plans.propensity import purchase_propensity
 from segmint.sources.tables import Warehouse
@@ -37,6 +38,14 @@ def test_sessions_by_hand(spark):
     assert play_sessions(spins.limit(0), won.limit(0)).collect() == []
 
 
+def test_tasks_grow_in_number_with_the_spins(spark, monkeypatch):
+    monkeypatch.setattr(players, "TASK_SPINS", 2)
+    spins = spark.range(100).selectExpr("id AS event_id", "id % 60 AS user_id", "timestamp_ntz'2025-09-01 10:00:00' AS ts", "1L AS bet")
+    found = play_sessions(spins, spins.limit(0))
+    assert found.rdd.getNumPartitions() == 50
+    assert found.count() == 60
+
+
 def test_sessions_of_a_user_with_many_events(spark):
     rng = random.Random(2)
     rows, at = [], {u: START for u in range(31)}
