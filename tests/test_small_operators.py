@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from segmint.operators import facts as fact_tables
 from segmint.operators.aggregates import active_totals, order_report, profile_columns
 from segmint.operators.calibration import allocate_budget, level_to_class_max, rescale_to_target
-from segmint.operators.facts import union_events
+from segmint.operators.facts import dealt, dedupe_events, tasks_for, union_events
 from segmint.operators.joins import interval_join, price_lookup
 from segmint.operators.windows import running_totals
 
@@ -35,6 +36,12 @@ def test_active_totals(spark):
     assert sorted(tuple(r) for r in active_totals(df, "u", "bet", 2).collect()) == [(3, 3, 10)]
 
 
+def test_running_totals_of_several_columns(spark):
+    df = spark.createDataFrame([(1, 1, 5, 1), (1, 2, 7, 0), (2, 1, 1, 4)], "u int, day int, a long, b long")
+    got = running_totals(df, ["u"], "day", {"a": "all_a", "b": "all_b"})
+    assert {(r.u, r.day): (r.all_a, r.all_b) for r in got.collect()} == {(1, 1): (5, 1), (1, 2): (12, 1), (2, 1): (1, 4)}
+
+
 def test_running_totals(spark):
     d = dt.date(2025, 9, 1)
     df = spark.createDataFrame(
@@ -45,6 +52,16 @@ def test_running_totals(spark):
     assert run[(1, d + dt.timedelta(days=3))] == 10 and run[(2, d)] == 7
 
 
+def test_tasks_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(fact_tables, "TASK_ROWS", 10)
+    events = spark.range(400).selectExpr("id % 300 AS event_id", "id % 300 AS bet")
+    assert tasks_for(events.limit(50)) is None and tasks_for(events) == 40
+    once = dedupe_events(events, tasks=tasks_for(events))
+    assert once.rdd.getNumPartitions() == 40
+    assert sorted(r.event_id for r in once.collect()) == list(range(300))
+    assert dealt(events, "bet").rdd.getNumPartitions() == 40 and dealt(events.limit(50), "bet").count() == 50
+
+
 def test_interval_join(spark):
     facts = spark.createDataFrame([(1, dt.date(2025, 1, 5)), (1, dt.date(2025, 3, 1)), (2, dt.date(2025, 1, 1))],
                                   "user_id long, day date")
