@@ -54,14 +54,19 @@ def derive_thresholds(rules: DataFrame, pool: DataFrame, cfg: PromotionSettings
 
 
 def cumulative_medals(grants: DataFrame) -> DataFrame:
-    """Running medal total per user and figure over the user's reward days, in date order."""
-    long = grants.select(
-        "user_id", "day",
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("item_id"), F.col(f"medals_{i}").alias("medals")) for i in ITEMS
-        ])).alias("_m"),
-    ).select("user_id", F.col("_m.item_id").cast("int").alias("item_id"), "day", F.col("_m.medals").alias("medals"))
-    return running_totals(long, ["user_id", "item_id"], "day", "medals")
+    """Running medal total per user and figure over the user's reward days, in date order.
+
+    All figures are added up in one pass over a user's days and become rows of
+    their own afterwards, so no row is sorted once per figure.
+    """
+    medals = grants.select("user_id", "day", *[f"medals_{i}" for i in ITEMS])
+    totals = running_totals(medals, ["user_id"], "day", {f"medals_{i}": f"total_{i}" for i in ITEMS})
+    figures = F.array(*[
+        F.struct(F.lit(i).alias("item_id"), F.col(f"medals_{i}").alias("medals"), F.col(f"total_{i}").alias("total")) for i in ITEMS
+    ])
+    return totals.select("user_id", "day", F.explode(figures).alias("_m")).select(
+        "user_id", F.col("_m.item_id").cast("int").alias("item_id"), "day", "_m.medals", "_m.total"
+    )
 
 
 def progression(cumulative: DataFrame, segments: DataFrame, units: DataFrame,
