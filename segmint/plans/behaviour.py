@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, PromotionSettings
-from ..operators.facts import dedupe_events
+from ..operators.facts import dealt, dedupe_events
 from ..sources.sinks import stage
 from ..sources.tables import Warehouse, scan_period
 from .segmentation import stored_segments
@@ -27,7 +27,9 @@ def behaviour_segments(snapshots: DataFrame, spin_totals: DataFrame, purchases:
     cal, spark = cfg.calendar, snapshots.sparkSession
     history = (cal.history_start, cal.history_end)
     paid = dedupe_events(scan_period(purchases.where("status = 1"), *history)).groupBy("user_id").agg(F.sum("amount").alias("revenue"))
-    played = scan_period(spin_totals, *history).distinct().groupBy("user_id").agg(F.sum("bet_total").alias("wager"))
+    # Dealt out before any grouping: a task that reads a large file would else keep all its rows in memory.
+    totals = scan_period(spin_totals, *history)
+    played = dealt(totals, *totals.columns).distinct().groupBy("user_id").agg(F.sum("bet_total").alias("wager"))
     users = snapshots.where(F.col("day") == F.lit(cal.snapshot_day)).dropDuplicates(["user_id"]).select("user_id", "level", "login_recency")
     users = users.join(paid, "user_id", "left").join(played, "user_id", "left").join(segments.select("user_id", "segment"), "user_id", "left")
     users = stage(users.withColumns({
