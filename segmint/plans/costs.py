@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_SETTINGS, PromotionSettings
+from ..operators.facts import dedupe_events, tasks_for
 from ..sources.schemas import MEDAL_VALUES
 from ..sources.sinks import materialize, table_path
 from ..sources.tables import Warehouse, scan_period
@@ -47,7 +48,8 @@ def token_cost(ledger: DataFrame, token_settings: DataFrame) -> DataFrame:
 def paid_wager(spins: DataFrame, segments: DataFrame, cfg: PromotionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Wager of paid promotion spins per segment and day; users without a segment count as segment 1."""
     cal = cfg.calendar
-    paid = scan_period(spins, cal.promo_start, cal.promo_end).where("bet > 0").dropDuplicates(["event_id"])
+    paid = scan_period(spins, cal.promo_start, cal.promo_end).where("bet > 0")
+    paid = dedupe_events(paid, tasks=tasks_for(paid))
     # Per user and day first, so a busy account sends few rows to the join.
     daily = paid.groupBy("user_id", "day").agg(F.sum("bet").alias("bet"))
     return daily.join(segments.select("user_id", "segment"), "user_id", "left").groupBy(

@@ -94,11 +94,12 @@ def odds_scenarios(wh: Warehouse, segments: DataFrame, medal_values: DataFrame,
     """Cost and finished figures per segment if all hit rates were multiplied by each of ``factors``.
 
     Rewards that don't depend on spin odds are made once. Spins that lose even
-    at the lowest factor are dropped once, so the scenarios share one scan.
+    at the lowest factor are dropped once, and the others get their segment, so
+    a scenario only compares their draws with its odds.
     """
     likely = Rewards(wh, replace(cfg, hit_factor=min(factors)), segments=segments)
     spins = scan_period(wh.spins.select(*SPIN_COLUMNS), cfg.calendar.promo_start, cfg.calendar.promo_end)
-    spins = stage(dedupe_events(likely.possible_winners(spins)).select(*SPIN_COLUMNS), "likely-winners")
+    spins = stage(likely.likely_spins(spins, likely.hot_spin_users, likely.spin_tasks), "likely-winners")
     others = {n: stage(getattr(likely, n), f"scenario-{n}") for n in ("bonus_rewards", "level_rewards", "purchase_rewards")}
     grants = Tokens(wh, cfg, rewards=likely)
     bought, ranked = (stage(t, "scenario-tokens") for t in (grants.purchase_tokens, grants.rankup_tokens))
@@ -107,8 +108,9 @@ def odds_scenarios(wh: Warehouse, segments: DataFrame, medal_values: DataFrame,
     scenarios = None
     for factor in factors:
         rewards = Rewards(wh, replace(cfg, hit_factor=factor), segments=segments)
-        won = stage(rewards.spin_rewards_of(spins, likely.hot_spin_users), "scenario-spin-rewards")
-        ledger = stage(rewards.ledger_of(others["bonus_rewards"], others["level_rewards"], won, others["purchase_rewards"]), "scenario-ledger")
+        won = stage(rewards.winners_of(spins), "scenario-spin-rewards")
+        # Numbering the rewards stores them, so the ledger needs no second copy.
+        ledger = rewards.ledger_of(others["bonus_rewards"], others["level_rewards"], won, others["purchase_rewards"])
         tokens = grants.ledger_of(bought, grants.spin_tokens_of(won), ranked)
         cost = segment_reward_cost(medal_cost(ledger, medal_values), token_cost(tokens, wh.token_settings), wager)
         totals = cost.groupBy("segment").agg(*[F.sum(c).alias(c) for c in ("medal_coins", "token_coins", "wager")])

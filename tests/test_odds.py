@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmint.config import DEFAULT_SETTINGS
 from segmint.plans.behaviour import MEASURES, behaviour_segments, run_behaviour_segments
 from segmint.plans.costs import run_segment_reward_cost
 from segmint.plans.odds import odds_scenarios, tune_spin_odds
+from segmint.plans.rewards import Rewards
 from segmint.plans.segmentation import stored_segments
 from segmint.plans.sql import statement
 from segmint.sources.schemas import MEDAL_VALUES, schema_of
@@ -73,3 +77,16 @@ def test_grouping_few_users(spark, odd_dir):
         users = spark.createDataFrame([(-u, dt.date(2025, 9, 1), 10 * u) for u in range(n)], "user_id long, day date, level int")
         got = behaviour_segments(users.withColumn("login_recency", F.lit(None).cast("int")), wh.spin_totals, wh.purchases, segments).collect()
         assert len(got) == n == len({r["cluster"] for r in got})
+
+
+def test_likely_spins_hold_the_winners_of_all_factors(spark):
+    levels = spark.createDataFrame([(20, 1.0, 1, 1)], schema_of("levels"))
+    odds = spark.createDataFrame([("spin", 1, 2, 0.0, 1e9, 4.0, 0.25, 0.25, 0.25, 0.25)], schema_of("reward_odds"))
+    segments = spark.createDataFrame([(1, 2)], "user_id long, segment int")
+    spins = spark.range(500).selectExpr(
+        "id AS event_id", "id % 2 AS user_id", "timestamp_ntz'2025-09-01 10:00:00' AS ts", "date'2025-09-01' AS day", "20 AS level", "100L AS bet")
+    low, high = (Rewards(SimpleNamespace(levels=levels, reward_odds=odds), replace(DEFAULT_SETTINGS, hit_factor=f), segments=segments) for f in (0.5, 2.0))
+    likely = low.likely_spins(spins.union(spins))
+    won = [sorted(tuple(r) for r in rewards.winners_of(likely).collect()) for rewards in (low, high)]
+    assert won == [sorted(tuple(r) for r in rewards.spin_rewards_of(spins).collect()) for rewards in (low, high)]
+    assert 0 < len(won[1]) < len(won[0]) < 500
